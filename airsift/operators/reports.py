@@ -24,7 +24,8 @@ def is_valid() -> Column:
 
 
 def _ts(value: datetime.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A zone-less timestamp literal; going through text keeps the session zone out of it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def breaches(readings: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:

@@ -122,3 +122,28 @@ MONITOR_EVENTS = T.StructType(
         T.StructField("message", T.StringType()),
     ]
 )
+
+# Per (poll, site) decided ok with a numeric value: the history behind new-breach alerts.
+SITE_POLL_VALUES = T.StructType(
+    [
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("first_fetch", T.TimestampNTZType()),
+        T.StructField("pm2_5", T.DoubleType()),
+        T.StructField("breached", T.BooleanType()),
+    ]
+)
+
+LIVE_READINGS = LIVE_SNAPSHOT
+
+DATA_QUALITY = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("total_readings", T.LongType()),
+        T.StructField("missing_count", T.LongType()),
+        T.StructField("pct_missing", T.DoubleType()),
+        T.StructField("outlier_count", T.LongType()),
+        T.StructField("pct_outlier", T.DoubleType()),
+    ]
+)

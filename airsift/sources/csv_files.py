@@ -57,13 +57,15 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def write_csv(spark: SparkSession, df: DataFrame, root: str, single_file: bool = False) -> int:
+def write_csv(
+    spark: SparkSession, df: DataFrame, root: str, single_file: bool = False, version: int | None = None
+) -> int:
     """Replace the CSV output stored at ``root`` with ``df``; returns the commit version.
 
     ``single_file`` writes one file, for small per-site reports read by desktop tools.
     """
     out = df.coalesce(1) if single_file else df
-    return store.commit(spark, root, out, mode=store.REPLACE, fmt="csv", options=CSV_OPTIONS)
+    return store.commit(spark, root, out, mode=store.REPLACE, fmt="csv", options=CSV_OPTIONS, version=version)
 
 
 def read_written_csv(spark: SparkSession, root: str, schema) -> DataFrame:

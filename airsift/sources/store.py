@@ -2,12 +2,13 @@
 
 A stored table is a folder::
 
-    <root>/data/<version>-<token>/   data files written by one commit
-    <root>/_commits/<version>/       one JSON row describing that commit
+    <root>/data/<version>-<token>/      data files written by one commit
+    <root>/_commits/<version>-<token>/  one JSON row describing that commit
 
-A commit's data is written first; the commit row is written last, with ``errorifexists``, so a
-reader sees either the whole commit or none of it, and two writers racing for the same version
-cannot both succeed. ``replace`` commits start a new file set and ``append`` commits add to it.
+A commit's data is written first and its commit row last, so a reader sees either the whole
+commit or none of it; a job that dies half-way leaves only folders no commit row refers to.
+Each table has one writer at a time (one job, or one streaming query whose batch ids are the
+versions). ``replace`` commits start a new file set and ``append`` commits add to it.
 Nothing is ever deleted or overwritten: a failed job leaves at most an unreferenced data folder,
 and the table keeps its last committed content. Existing Parquet data can be adopted as the
 first version without copying it.
@@ -59,7 +60,12 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
 
 
 def has_version(spark: SparkSession, root: str, version: int) -> bool:
-    return any(r.version == version for r in commit_log(spark, root))
+    """Whether ``version`` is committed; reads only that version's commit rows."""
+    try:
+        rows = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits/{_version_name(version)}-*").collect()
+    except AnalysisException:
+        return False
+    return any(r.version == version for r in rows)
 
 
 def commit_info(spark: SparkSession, root: str, version: int | None = None) -> dict | None:
@@ -74,8 +80,11 @@ def commit_info(spark: SparkSession, root: str, version: int | None = None) -> d
 
 def current_folders(spark: SparkSession, root: str) -> tuple[str | None, list[str]]:
     """Format and data folders that make up the table's current content."""
-    fmt, folders = None, []
+    fmt, folders, seen = None, [], set()
     for row in commit_log(spark, root):
+        if row.version in seen:
+            continue
+        seen.add(row.version)
         if row.mode == REPLACE:
             folders = list(row.folders)
         else:
@@ -102,7 +111,7 @@ def _write_commit(
         spark.createDataFrame([row], COMMIT_SCHEMA)
         .coalesce(1)
         .write.mode("errorifexists")
-        .json(f"{root}/_commits/{_version_name(version)}")
+        .json(f"{root}/_commits/{_version_name(version)}-{uuid.uuid4().hex[:12]}")
     )
 
 

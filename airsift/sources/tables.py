@@ -15,6 +15,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def landed_glob(tables_dir: str, name: str) -> str:
+    """A one-name glob for a table's dataset, so a streaming file source lists exactly it.
+
+    The streaming file source takes folders or globs, not a single file path.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
