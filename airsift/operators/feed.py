@@ -119,12 +119,13 @@ def resolve_attempts(responses: DataFrame, max_attempts: int = settings.MAX_ATTE
     and the decision is made with array functions on it. Columns: poll_id, city, outcome,
     attempt (null when exhausted), attempts, fetched_at, reading_time, pm2_5, value_is_number.
     """
-    classified = classify_responses(responses.filter(F.col("attempt").between(1, max_attempts)))
+    classified = classify_responses(responses)
     record = F.struct(
         "attempt", "retryable", "outcome", "fetched_at", "reading_time", "pm2_5", "value_is_number"
     )
-    grouped = classified.groupBy("poll_id", "city").agg(F.array_sort(F.collect_set(record)).alias("_tries"))
-    tries = F.col("_tries")
+    grouped = classified.groupBy("poll_id", "city").agg(F.array_sort(F.collect_set(record)).alias("_all"))
+    # Later attempts than max_attempts are ignored; a site with none of the first ones is exhausted.
+    tries = F.filter(F.col("_all"), lambda r: r["attempt"].between(1, max_attempts))
     finals = F.filter(tries, lambda r: ~r["retryable"])
     decided = F.get(finals, 0)
     attempts = F.when(

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from airsift import settings
 from airsift.operators import reports
 from airsift.session import scratch_path
-from airsift.sources import csv_files, store
+from airsift.sources import csv_files
 from airsift.sources.tables import read_readings
 
 EXPORT_SUMMARY = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())])
@@ -32,25 +31,18 @@ def export_job(
 ) -> DataFrame:
     """Replace the four CSV exports under ``out_dir`` and return their row counts.
 
-    Rows are counted while they are written (an observed metric), not by a second pass. The
-    per-site reports are small and written as one file each; breaches keep their partitions,
-    whose file order follows the sort.
+    The input is cached once for the four reports. Each count is taken from the export as
+    written (a scan of the output, not of the input), so it is exactly what a reader will see.
+    The per-site reports are small and written as one file each; breaches keep their
+    partitions, whose file order follows the sort.
     """
     persisted = readings.persist()
     counts = []
-    exports = dashboard_reports(persisted, anchor)
-    # Next version of every export, looked up before any observed write starts.
-    versions = {}
-    for name in exports:
-        latest = store.latest_version(spark, f"{out_dir}/{name}")
-        versions[name] = 0 if latest is None else latest + 1
     try:
-        for name, report in exports.items():
-            observed = Observation(f"export_{name}")
-            tracked = report.observe(observed, F.count(F.lit(1)).alias("rows"))
+        for name, report in dashboard_reports(persisted, anchor).items():
             root = f"{out_dir}/{name}"
-            csv_files.write_csv(spark, tracked, root, single_file=name != "breaches", version=versions[name])
-            counts.append((name, int(observed.get["rows"])))
+            csv_files.write_csv(spark, report, root, single_file=name != "breaches")
+            counts.append((name, csv_files.read_written_csv(spark, root, report.schema).count()))
     finally:
         persisted.unpersist()
     return spark.createDataFrame(counts, EXPORT_SUMMARY)
