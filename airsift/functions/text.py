@@ -7,30 +7,27 @@ from pyspark.sql import functions as F
 # (no-break space, em space, ideographic space, ...).
 OUTER_SPACE = r"^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$"
 
-# Splits text into maximal runs of letters and runs of everything else.
-LETTER_OR_OTHER_RUNS = r"(\p{L}+|\P{L}+)"
-
 
 def strip_outer_space(c: Column) -> Column:
     """Remove leading and trailing white space, tabs and no-break spaces included."""
     return F.regexp_replace(c, OUTER_SPACE, "")
 
 
+# Marks a word start for ``initcap``; inserted after every non-letter and removed afterwards.
+_MARK = "\u0001 "
+
+
 def title_case_letter_runs(c: Column) -> Column:
     """Upper-case the first letter of every run of letters and lower-case the rest.
 
-    Unlike ``initcap``, a run starts after any non-letter, so ``pimpri-chinchwad`` becomes
-    ``Pimpri-Chinchwad`` and ``sector 9a`` becomes ``Sector 9A``; non-letters are kept as they are.
+    ``initcap`` alone starts words only after spaces and gives ``Pimpri-chinchwad``. Here a
+    marker ending in a space is put after every non-letter, so each run of letters starts a
+    word for ``initcap``, and the markers are taken out again: ``pimpri-chinchwad`` becomes
+    ``Pimpri-Chinchwad`` and ``sector 9a`` becomes ``Sector 9A``. Everything stays in
+    generated code; no per-row lambdas.
     """
-    runs = F.regexp_extract_all(c, F.lit(LETTER_OR_OTHER_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda run: F.when(
-            run.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
-        ).otherwise(run),
-    )
-    return F.array_join(cased, "")
+    marked = F.regexp_replace(c, r"(\P{L})", "$1" + _MARK)
+    return F.replace(F.initcap(marked), F.lit(_MARK), F.lit(""))
 
 
 def clean_site_name(c: Column) -> Column:

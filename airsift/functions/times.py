@@ -29,23 +29,47 @@ def _make(year: Column, month: Column, day: Column, hour: Column, minute: Column
     )
 
 
-def _year_first(c: Column) -> Column:
-    p = F.split(c, r"[- :]")
-    return F.when(c.rlike(YEAR_FIRST), _make(p[0], p[1], p[2], p[3], p[4], p[5]))
+# Separators of both typed layouts; splitting on them gives the numeric fields in order.
+_SEPARATORS = r"[-/ :]"
+_YEAR_FIRST_KIND, _DAY_FIRST_KIND = 1, 2
 
 
-def _day_first(c: Column) -> Column:
-    p = F.split(c, r"[/ :]")
-    return F.when(c.rlike(DAY_FIRST), _make(p[2], p[1], p[0], p[3], p[4], F.lit(0)))
+def mixed_timestamp_parts(c: Column) -> tuple[Column, Column]:
+    """The fields of a typed time and which layout it has (1 year-first, 2 day-first, else null)."""
+    kind = F.when(c.rlike(YEAR_FIRST), F.lit(_YEAR_FIRST_KIND)).when(c.rlike(DAY_FIRST), F.lit(_DAY_FIRST_KIND))
+    return F.split(c, _SEPARATORS), kind
+
+
+def timestamp_from_parts(parts: Column, kind: Column) -> Column:
+    """Build the time from :func:`mixed_timestamp_parts`; null for an unknown layout or date."""
+    year_first = kind == _YEAR_FIRST_KIND
+    year = F.when(year_first, parts[0]).otherwise(parts[2])
+    day = F.when(year_first, parts[2]).otherwise(parts[0])
+    second = F.when(year_first, parts[5]).otherwise(F.lit("0"))
+    return F.when(kind.isNotNull(), _make(year, parts[1], day, parts[3], parts[4], second.cast("int")))
 
 
 def parse_mixed_timestamp(c: Column) -> Column:
     """Parse ``yyyy-M-d H:m:s``, else day-first ``d/M/yyyy H:m``, else null.
 
     Month-first text such as ``07/13/2026`` reads as day 7 of month 13 and so gives null, as do
-    date-only text, a ``T`` separator and words such as ``unknown``.
+    date-only text, a ``T`` separator and words such as ``unknown``. Over a large table prefer
+    :func:`with_mixed_timestamp`, which splits each value once.
+    """
+    parts, kind = mixed_timestamp_parts(c)
+    return timestamp_from_parts(parts, kind)
+
+
+def with_mixed_timestamp(df, column: str):
+    """Replace text ``column`` of ``df`` by its parsed time, splitting each value only once.
+
+    The fields and layout are materialized as columns first, so the split is not repeated for
+    every field inside the conditional expressions.
     """
-    return F.coalesce(_year_first(c), _day_first(c))
+    parts, kind = mixed_timestamp_parts(F.col(column))
+    staged = df.withColumn("_time_parts", parts).withColumn("_time_kind", kind)
+    parsed = timestamp_from_parts(F.col("_time_parts"), F.col("_time_kind"))
+    return staged.withColumn(column, parsed).drop("_time_parts", "_time_kind")
 
 
 def parse_feed_hour(c: Column) -> Column:

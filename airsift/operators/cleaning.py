@@ -8,12 +8,12 @@ the city column do not skew it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airsift import settings
 from airsift.functions.text import clean_site_name
-from airsift.functions.times import parse_mixed_timestamp
+from airsift.functions.times import with_mixed_timestamp
 from airsift.functions.values import coerce_pm25, is_missing, is_outlier
 
 CLEANED_COLUMNS = ["reading_id", "city", "reading_time", "pm2_5", "is_missing", "is_outlier"]
@@ -26,7 +26,7 @@ def normalize_names(df: DataFrame, column: str = "city") -> DataFrame:
 
 def parse_timestamps(df: DataFrame, column: str = "reading_time") -> DataFrame:
     """Year-first with seconds, else day-first, else null; the row is always kept."""
-    return df.withColumn(column, parse_mixed_timestamp(F.col(column)))
+    return with_mixed_timestamp(df, column)
 
 
 def standardize_values(
@@ -41,20 +41,16 @@ def standardize_values(
     )
 
 
-def mark_first_per_id(df: DataFrame, key: str = "reading_id", order: str = "ingest_seq") -> DataFrame:
-    """Add ``_first``: true on the row of each ``key`` that is earliest in ``order``."""
-    first = Window.partitionBy(key).orderBy(F.col(order).asc())
-    return df.withColumn("_first", F.row_number().over(first) == 1)
-
-
 def keep_first_per_id(df: DataFrame, key: str = "reading_id", order: str = "ingest_seq") -> DataFrame:
     """One row per ``key``: the one earliest in ``order``, whatever its quality.
 
-    Filtering a ``row_number`` window lets Spark trim each key to its first row before and
-    after the shuffle (a group limit); groups are never collected.
+    A ``min_by`` aggregate: each task keeps only the earliest row per key before the shuffle
+    (map-side partial aggregation), so repeated lines cost nothing downstream, and a key never
+    gathers more than one row in any buffer.
     """
-    first = Window.partitionBy(key).orderBy(F.col(order).asc())
-    return df.withColumn("_rank", F.row_number().over(first)).filter("_rank = 1").drop("_rank")
+    others = [c for c in df.columns if c != key]
+    first = F.min_by(F.struct(*others), F.col(order)).alias("_first")
+    return df.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
 def clean_readings(
@@ -76,15 +72,19 @@ def clean_readings(
 def cleaning_summary(raw: DataFrame, outlier_threshold: float = settings.OUTLIER_THRESHOLD) -> DataFrame:
     """Repeated ids removed, rows kept, and kept rows flagged missing or outlier.
 
-    One pass: every raw row is marked first-or-repeat and all four counts are one aggregate.
+    One aggregate over the raw rows (only counted) and the cleaned rows together, so the raw
+    count needs no column data and no second job.
     """
-    marked = standardize_values(mark_first_per_id(raw), outlier_threshold=outlier_threshold)
-    first = F.col("_first")
-    counts = marked.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(first).alias("cleaned_rows"),
-        F.count_if(first & F.col("is_missing")).alias("missing_count"),
-        F.count_if(first & F.col("is_outlier")).alias("outlier_count"),
+    cleaned = clean_readings(raw, outlier_threshold=outlier_threshold)
+    raw_side = raw.select(
+        F.lit(1).alias("_raw"), F.lit(None).cast("boolean").alias("is_missing"), F.lit(None).cast("boolean").alias("is_outlier")
+    )
+    kept_side = cleaned.select(F.lit(0).alias("_raw"), "is_missing", "is_outlier")
+    counts = raw_side.unionByName(kept_side).agg(
+        F.count_if(F.col("_raw") == 1).alias("raw_rows"),
+        F.count_if(F.col("_raw") == 0).alias("cleaned_rows"),
+        F.count_if(F.col("is_missing")).alias("missing_count"),
+        F.count_if(F.col("is_outlier")).alias("outlier_count"),
     )
     return counts.select(
         (F.col("raw_rows") - F.col("cleaned_rows")).alias("duplicates_removed"),

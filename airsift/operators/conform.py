@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from airsift import schemas, settings
 from airsift.functions.times import parse_feed_hour
 from airsift.functions.values import coerce_pm25, is_outlier
-from airsift.operators.ids import dense_ids
-
-_ORDER_LIVE, _ORDER_DIRTY = 0, 1
-
+from airsift.operators.ids import number_in_order
 
 def _flags(value: Column, outlier_threshold: float) -> list[Column]:
     return [
@@ -68,35 +65,37 @@ def conform_cleaned(cleaned: DataFrame) -> DataFrame:
     )
 
 
+REQUIRED = ("city", "source_reading_id")
+
+
 def assign_ids(
     live: DataFrame | None,
     dirty: DataFrame | None,
     live_order: list[str] | None = None,
-    start: int | Column = 1,
+    start: int = 1,
+    dirty_bounds: tuple[int, int] | None = None,
+    required: tuple[str, ...] = REQUIRED,
 ) -> DataFrame:
     """Union live and dirty rows (no de-duplication across sources) and number them densely.
 
-    Live rows come first in ``live_order``, then dirty rows by their line position ``ingest_seq``.
+    Live rows come first in ``live_order``, then dirty rows by their line position ``ingest_seq``
+    (``dirty_bounds`` may give its range, e.g. from the raw table). Required columns are checked
+    for nulls while rows are counted, so a bad row fails the job before anything is written.
     """
-    parts, order = [], ["_source_order"]
+    parts, next_id = [], start
     if live is not None:
-        key_live = F.struct(*[F.col(c).cast("long") for c in live_order or ["source_reading_id"]])
-        parts.append(
-            live.select(*schemas.READINGS_COLUMNS[1:], F.lit(_ORDER_LIVE).alias("_source_order"), key_live.alias("_live_key"))
+        numbered, n = number_in_order(
+            live, [F.col(c) for c in live_order or ["source_reading_id"]], start=next_id, required=required
         )
-        order.append("_live_key")
+        parts.append(numbered.select(*schemas.READINGS_COLUMNS))
+        next_id += n
     if dirty is not None:
-        parts.append(
-            dirty.select(
-                *schemas.READINGS_COLUMNS[1:], F.lit(_ORDER_DIRTY).alias("_source_order"), F.col("ingest_seq").alias("_dirty_key")
-            )
-        )
-        order.append("_dirty_key")
-    both = parts[0]
+        numbered, _ = number_in_order(dirty, [F.col("ingest_seq")], start=next_id, required=required, bounds=dirty_bounds)
+        parts.append(numbered.select(*schemas.READINGS_COLUMNS))
+    table = parts[0]
     for part in parts[1:]:
-        both = both.unionByName(part, allowMissingColumns=True)
-    numbered = dense_ids(both, order, start=start)
-    return numbered.select(*schemas.READINGS_COLUMNS)
+        table = table.unionByName(part)
+    return table
 
 
 def validate_required(table: DataFrame, required: tuple[str, ...] = ("city", "source_reading_id")) -> None:

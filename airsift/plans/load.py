@@ -32,13 +32,20 @@ def _cleaned_rows(raw: DataFrame) -> DataFrame:
     return conform.conform_cleaned(cleaning.clean_readings(raw, keep_order=True))
 
 
+def _line_bounds(raw: DataFrame) -> tuple[int, int] | None:
+    """Range of the raw line positions (one column scan), when they are integers."""
+    if raw.schema["ingest_seq"].dataType.typeName() not in ("long", "integer"):
+        return None
+    return raw.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()[:]
+
+
 def build_from_staged(live_staged: DataFrame, raw: DataFrame, sites: DataFrame) -> DataFrame:
     """The whole table from one staged live snapshot and the messy readings.
 
     Live rows are numbered 1..n in registry order and come first; dirty rows follow in line order.
     """
     live = conform.conform_live(conform.number_live_rows(live_staged, sites))
-    return conform.assign_ids(live, _cleaned_rows(raw), live_order=["source_reading_id"])
+    return conform.assign_ids(live, _cleaned_rows(raw), ["source_reading_id"], dirty_bounds=_line_bounds(raw))
 
 
 def build_from_responses(responses: DataFrame, raw: DataFrame, sites: DataFrame) -> DataFrame:
@@ -50,12 +57,17 @@ def build_from_responses(responses: DataFrame, raw: DataFrame, sites: DataFrame)
     snapshot = feed.extract_live(responses)
     numbered = conform.number_live_rows(snapshot.drop("fetched_at"), sites, group=["poll_id"])
     live = conform.conform_live(numbered.withColumnRenamed("poll_id", "poll_rank"))
-    return conform.assign_ids(live, _cleaned_rows(raw), live_order=["poll_rank", "source_reading_id"])
+    return conform.assign_ids(
+        live, _cleaned_rows(raw), ["poll_rank", "source_reading_id"], dirty_bounds=_line_bounds(raw)
+    )
 
 
 def replace_table(spark: SparkSession, table: DataFrame, root: str) -> DataFrame:
-    """Validate, then atomically replace the stored table at ``root`` with ``table``."""
-    conform.validate_required(table)
+    """Atomically replace the stored table at ``root`` with ``table``.
+
+    ``table`` comes from :func:`conform.assign_ids`, which has already failed the job if a
+    required column holds a null, so nothing is written for a bad input.
+    """
     store.commit(spark, root, table.select(*schemas.READINGS_COLUMNS), mode=store.REPLACE)
     return read_stored(spark, root)
 
@@ -68,8 +80,8 @@ def ingest_job(spark: SparkSession, responses: DataFrame, raw: DataFrame, sites:
     return replace_table(spark, build_from_responses(responses, raw, sites), root)
 
 
-def _next_id(current: DataFrame):
-    return F.lit((current.agg(F.max("id")).first()[0] or 0) + 1).cast("long")
+def _next_id(current: DataFrame) -> int:
+    return (current.agg(F.max("id")).first()[0] or 0) + 1
 
 
 def append_cleaned_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
@@ -80,8 +92,7 @@ def append_cleaned_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
     """
     current = read_stored(spark, root)
     rows = _cleaned_rows(raw)
-    new = conform.assign_ids(None, rows, start=_next_id(current))
-    conform.validate_required(new)
+    new = conform.assign_ids(None, rows, start=_next_id(current), dirty_bounds=_line_bounds(raw))
     store.commit(spark, root, new, mode=store.APPEND)
     return read_stored(spark, root)
 
@@ -118,7 +129,7 @@ def upsert_dirty_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     )
     existing_dirty = current.filter(is_dirty).select(F.col("source_reading_id").alias("_rid"))
     inserts = batch.join(existing_dirty, batch["source_reading_id"] == existing_dirty["_rid"], "left_anti")
-    inserted = conform.assign_ids(None, inserts, start=_next_id(current))
+    inserted = conform.assign_ids(None, inserts, start=_next_id(current), dirty_bounds=_line_bounds(raw))
     store.commit(spark, root, merged.unionByName(inserted), mode=store.REPLACE)
     return read_stored(spark, root)
 

@@ -96,9 +96,7 @@ def poll_history_stream(
         order = feed.poll_order(batch).select("poll_id", "poll_rank")
         numbered = conform.number_live_rows(snapshot, sites, group=["poll_id"]).join(order, "poll_id")
         live = conform.conform_live(numbered)
-        table = conform.assign_ids(live, None, ["poll_rank", "source_reading_id"], start=next_id(batch_id))
-        conform.validate_required(table)
-        return table
+        return conform.assign_ids(live, None, ["poll_rank", "source_reading_id"], start=next_id(batch_id))
 
     def info(result: DataFrame, batch_id: int) -> dict:
         top = result.agg(F.max("id")).first()[0]
