@@ -53,6 +53,14 @@ def keep_first_per_id(df: DataFrame, key: str = "reading_id", order: str = "inge
     return df.groupBy(key).agg(first).select(key, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
+def standardize_readings(
+    kept: DataFrame, outlier_threshold: float = settings.OUTLIER_THRESHOLD, keep_order: bool = False
+) -> DataFrame:
+    """The per-row part of cleaning, for rows already reduced to one per reading id."""
+    cleaned = standardize_values(parse_timestamps(normalize_names(kept)), outlier_threshold=outlier_threshold)
+    return cleaned.select(*(CLEANED_COLUMNS + (["ingest_seq"] if keep_order else [])))
+
+
 def clean_readings(
     raw: DataFrame,
     outlier_threshold: float = settings.OUTLIER_THRESHOLD,
@@ -63,10 +71,7 @@ def clean_readings(
     ``raw`` has ``ingest_seq`` (line order), ``reading_id`` and text ``city``, ``reading_time``
     and ``pm2_5``. With ``keep_order`` the line position is kept as ``ingest_seq`` for numbering.
     """
-    kept = keep_first_per_id(raw)
-    cleaned = standardize_values(parse_timestamps(normalize_names(kept)), outlier_threshold=outlier_threshold)
-    columns = CLEANED_COLUMNS + (["ingest_seq"] if keep_order else [])
-    return cleaned.select(*columns)
+    return standardize_readings(keep_first_per_id(raw), outlier_threshold, keep_order)
 
 
 def cleaning_summary(raw: DataFrame, outlier_threshold: float = settings.OUTLIER_THRESHOLD) -> DataFrame:

@@ -119,13 +119,14 @@ def clean_readings_stream(
 
     Lines land in line order. Within a batch the first line per id wins; an id already kept
     by an earlier batch (it is in the cleaned output) is dropped, even with a better value.
+    Only the id column of the output is read for that check.
     """
 
     def cleaned(batch: DataFrame, batch_id: int) -> DataFrame:
         first = cleaning.keep_first_per_id(batch)
         seen = store.read_table(spark, out_root, schemas.CLEANED_READINGS).select("reading_id")
         fresh = first.join(seen, "reading_id", "left_anti")
-        return cleaning.clean_readings(fresh)
+        return cleaning.standardize_readings(fresh)
 
     run = commit_each_batch(out_root, cleaned)
     stream = landed_files(spark, landed, schemas.RAW_READINGS, max_files=max_files)
