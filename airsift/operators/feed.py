@@ -123,9 +123,12 @@ def resolve_attempts(responses: DataFrame, max_attempts: int = settings.MAX_ATTE
     record = F.struct(
         "attempt", "retryable", "outcome", "fetched_at", "reading_time", "pm2_5", "value_is_number"
     )
-    grouped = classified.groupBy("poll_id", "city").agg(F.array_sort(F.collect_set(record)).alias("_all"))
-    # Later attempts than max_attempts are ignored; a site with none of the first ones is exhausted.
-    tries = F.filter(F.col("_all"), lambda r: r["attempt"].between(1, max_attempts))
+    # Only the first attempts enter the set (collect_set skips the nulls), so a group holds at
+    # most max_attempts records however often a site was retried or its poll file re-landed;
+    # a site with no early attempt still gets its row, as exhausted.
+    counted = F.when(F.col("attempt").between(1, max_attempts), record)
+    grouped = classified.groupBy("poll_id", "city").agg(F.array_sort(F.collect_set(counted)).alias("_tries"))
+    tries = F.col("_tries")
     finals = F.filter(tries, lambda r: ~r["retryable"])
     decided = F.get(finals, 0)
     attempts = F.when(
