@@ -170,3 +170,24 @@ def poll_order(responses: DataFrame) -> DataFrame:
     polls = responses.groupBy("poll_id").agg(F.min("fetched_at").alias("first_fetch"))
     order = Window.orderBy("first_fetch", "poll_id")
     return polls.withColumn("poll_rank", F.row_number().over(order).cast("long"))
+
+
+def poll_landing_delays(responses: DataFrame) -> DataFrame:
+    """Per poll: its fetch span, when its file landed, how late, and how many copies landed.
+
+    A re-landed file repeats its rows exactly, so the copies are the largest number of identical
+    rows for one (site, attempt) of the poll. One aggregate per key, then one per poll.
+    """
+    per_key = responses.groupBy("poll_id", "city", "attempt").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min("fetched_at").alias("_fetched"),
+        F.max("landed_at").alias("_landed"),
+    )
+    polls = per_key.groupBy("poll_id").agg(
+        F.min("_fetched").alias("first_fetch"),
+        F.max("_fetched").alias("last_fetch"),
+        F.max("_landed").alias("landed_at"),
+        F.max("_copies").alias("copies"),
+    )
+    delay = F.timestamp_diff("MICROSECOND", F.col("last_fetch"), F.col("landed_at")).cast("double") / F.lit(6e7)
+    return polls.select("poll_id", "first_fetch", "last_fetch", "landed_at", delay.alias("delay_minutes"), "copies")

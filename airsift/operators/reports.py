@@ -267,3 +267,18 @@ def site_scorecard(readings: DataFrame, sites: DataFrame, anchor: datetime.datet
         F.coalesce(F.col("outlier_count"), F.lit(0).cast("long")).alias("outlier_count"),
         means.percentage(missing, total).alias("pct_missing"),
     ).orderBy("site_order")
+
+
+def site_hourly_profile(readings: DataFrame) -> DataFrame:
+    """Mean valid PM2.5 per city and hour of day (0-23): the daily pollution cycle of each site.
+
+    Rows without a time or value are left out; means are exact and rounded half up to one decimal.
+    """
+    rows = valid_readings(readings).filter(F.col("reading_time").isNotNull() & F.col("pm2_5").isNotNull())
+    hourly = rows.groupBy("city", F.hour("reading_time").alias("hour")).agg(
+        means.exact_sum(F.col("pm2_5")).alias("total"),
+        means.exact_count(F.col("pm2_5")).alias("readings"),
+    )
+    return hourly.select(
+        "city", "hour", means.rounded_mean(F.col("total"), F.col("readings")).alias("avg_pm2_5"), "readings"
+    )

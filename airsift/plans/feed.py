@@ -51,6 +51,28 @@ def future_live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stale_live_readings(spark: SparkSession, tables_dir: str, max_hours_behind: float = 3.0) -> DataFrame:
+    """Live readings whose latest hour is more than ``max_hours_behind`` hours before the fetch.
+
+    The feed's newest value can lag the clock when a sensor stops reporting; such a value is
+    old news presented as the current reading. Unparsable hours are left out.
+    """
+    live = feed.extract_live(read_responses(spark, tables_dir))
+    hour = parse_feed_hour(F.col("reading_time"))
+    behind = F.timestamp_diff("MICROSECOND", F.col("_hour"), F.col("fetched_at")).cast("double") / F.lit(3.6e9)
+    return (
+        live.withColumn("_hour", hour)
+        .withColumn("hours_behind", behind)
+        .filter(F.col("hours_behind") > F.lit(float(max_hours_behind)))
+        .select("poll_id", "city", F.col("_hour").alias("reading_time"), "fetched_at", "hours_behind", "pm2_5")
+    )
+
+
+def poll_landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each poll's file landed after its last fetch, and how many copies landed."""
+    return feed.poll_landing_delays(read_responses(spark, tables_dir))
+
+
 def site_outage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of consecutive polls in which a registry site gave no reading."""
     return polls.site_outage_runs(read_responses(spark, tables_dir), read_sites(spark, tables_dir))

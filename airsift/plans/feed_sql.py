@@ -168,3 +168,22 @@ NEW_BREACH_ALERTS = f"""WITH {RESOLVED_CTE}, {POLLS_CTE}, vals AS (
 SELECT poll_id, city, pm2_5, 15.0::DOUBLE AS threshold FROM judged WHERE breached AND NOT coalesce(before, false)"""
 
 STREAM_LIVE_READINGS = EXTRACT_LIVE
+
+STALE_LIVE_READINGS = f"""WITH {RESOLVED_CTE}, hours AS (
+  SELECT poll_id, city,
+         CASE WHEN regexp_matches(reading_time, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}$')
+              THEN try_strptime(reading_time, '%Y-%m-%dT%H:%M') END AS hour,
+         fetched_at, pm2_5
+  FROM live
+)
+SELECT poll_id, city, hour AS reading_time, fetched_at,
+       date_diff('microsecond', hour, fetched_at) / 3600000000.0 AS hours_behind, pm2_5
+FROM hours WHERE date_diff('microsecond', hour, fetched_at) / 3600000000.0 > 3.0"""
+
+POLL_LANDING_DELAYS = """WITH per_key AS (
+  SELECT poll_id, city, attempt, count(*) AS copies, min(fetched_at) AS fetched, max(landed_at) AS landed
+  FROM responses GROUP BY poll_id, city, attempt
+)
+SELECT poll_id, min(fetched) AS first_fetch, max(fetched) AS last_fetch, max(landed) AS landed_at,
+       date_diff('microsecond', max(fetched), max(landed)) / 60000000.0 AS delay_minutes, max(copies) AS copies
+FROM per_key GROUP BY poll_id"""

@@ -67,3 +67,7 @@ def weekly_means_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.site_scorecard(read_readings(spark, tables_dir), read_sites(spark, tables_dir))
+
+
+def site_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.site_hourly_profile(read_readings(spark, tables_dir))

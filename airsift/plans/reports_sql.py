@@ -139,3 +139,10 @@ LEFT JOIN ranked r ON r.city = s.city
 LEFT JOIN trend t ON t.city = s.city
 LEFT JOIN q ON q.city = s.city
 ORDER BY s.site_order"""
+
+SITE_HOURLY_PROFILE = f"""WITH hours AS (
+  SELECT city, CAST(hour(reading_time) AS INTEGER) AS hour, sum({exact('pm2_5')}) AS total, count(*) AS readings
+  FROM readings WHERE {VALID} AND reading_time IS NOT NULL AND pm2_5 IS NOT NULL
+  GROUP BY city, hour(reading_time)
+)
+SELECT city, hour, {half_up_mean('total', 'readings')} AS avg_pm2_5, readings FROM hours"""

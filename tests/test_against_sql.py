@@ -35,6 +35,9 @@ CASES = {
     "breach_summary_by_site": (reports.breach_summary_by_site, reports_sql.BREACH_SUMMARY_BY_SITE),
     "weekly_means_series": (reports.weekly_means_series, reports_sql.WEEKLY_MEANS_SERIES),
     "site_scorecard": (reports.site_scorecard, reports_sql.SITE_SCORECARD),
+    "site_hourly_profile": (reports.site_hourly_profile, reports_sql.SITE_HOURLY_PROFILE),
+    "stale_live_readings": (feed.stale_live_readings, feed_sql.STALE_LIVE_READINGS),
+    "poll_landing_delays": (feed.poll_landing_delays, feed_sql.POLL_LANDING_DELAYS),
     "classify_responses": (feed.classify_responses, feed_sql.CLASSIFY_RESPONSES),
     "resolve_attempts": (feed.resolve_attempts, feed_sql.RESOLVE_ATTEMPTS),
     "extract_live": (feed.extract_live, feed_sql.EXTRACT_LIVE),
