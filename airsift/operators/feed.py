@@ -149,6 +149,18 @@ def resolve_attempts(responses: DataFrame, max_attempts: int = settings.MAX_ATTE
     )
 
 
+def resolved_table(responses: DataFrame, max_attempts: int = settings.MAX_ATTEMPTS) -> DataFrame:
+    """:func:`resolve_attempts`, checkpointed to the shared folder.
+
+    Reports that use the resolved sites several times (alerts, warnings, counts) read this
+    small table, one row per (poll, site) without bodies, instead of parsing every body again.
+    """
+    from airsift.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(responses.sparkSession)
+    return resolve_attempts(responses, max_attempts).checkpoint(eager=True)
+
+
 def live_snapshot(resolved: DataFrame) -> DataFrame:
     """One reading per site decided ``ok``, stamped with the deciding attempt's fetch time."""
     return resolved.filter(F.col("outcome") == "ok").select(

@@ -59,7 +59,7 @@ def monitor_events(
     ``value_text`` (the value as written in the body) and ``line_order`` (warnings first, then
     alerts or OK, each in registry order) for rendering log lines.
     """
-    resolved = feed.resolve_attempts(responses)
+    resolved = feed.resolved_table(responses)
     registry = sites.select("city", "site_order")
     if poll_ids is None:
         poll_ids = responses.select("poll_id").distinct()

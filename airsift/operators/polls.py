@@ -24,20 +24,36 @@ def _expand_ranges(ranges: DataFrame) -> DataFrame:
     return starts.withColumn("poll_rank", F.explode(F.sequence("_chunk", last))).drop("_chunk", "start", "end")
 
 
+def _range(start, end):
+    return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"))
+
+
 def _absent_pairs(present: DataFrame, registry: DataFrame, n_polls: int) -> DataFrame:
     """(city, site_order, poll_rank) for every registry site missing from a poll.
 
-    ``present`` holds (city, site_order, poll_rank) for registry sites with rows in a poll.
+    ``present`` holds (city, site_order, poll_rank) for registry sites with rows in a poll. One
+    window pass gives each present poll the gap after it (up to the next present poll, or to
+    the last poll) and, for a site's first present poll, the gap before it.
     """
     by_site = Window.partitionBy("city").orderBy("poll_rank")
-    previous = F.coalesce(F.lag("poll_rank").over(by_site), F.lit(0).cast("long"))
-    inner = present.select("city", "site_order", (previous + 1).alias("start"), (F.col("poll_rank") - 1).alias("end"))
-    tail = present.groupBy("city", "site_order").agg((F.max("poll_rank") + 1).alias("start"))
-    tail = tail.withColumn("end", F.lit(n_polls).cast("long"))
+    rank = F.col("poll_rank")
+    following = F.coalesce(F.lead("poll_rank").over(by_site), F.lit(n_polls + 1).cast("long"))
+    first = F.lag("poll_rank").over(by_site).isNull()
+    gaps = present.select(
+        "city",
+        "site_order",
+        F.array(
+            F.when(first, _range(F.lit(1), rank - 1)),
+            _range(rank + 1, following - 1),
+        ).alias("_gaps"),
+    )
+    ranges = gaps.select("city", "site_order", F.explode("_gaps").alias("_gap")).select(
+        "city", "site_order", "_gap.start", "_gap.end"
+    )
     never = registry.join(present.select("city").distinct(), "city", "left_anti").select(
         "city", "site_order", F.lit(1).cast("long").alias("start"), F.lit(n_polls).cast("long").alias("end")
     )
-    ranges = inner.unionByName(tail).unionByName(never).filter(F.col("start") <= F.col("end"))
+    ranges = ranges.unionByName(never).filter(F.col("start").isNotNull() & (F.col("start") <= F.col("end")))
     return _expand_ranges(ranges)
 
 
@@ -48,7 +64,7 @@ def failed_sites(responses: DataFrame, sites: DataFrame, resolved: DataFrame | N
     Response rows for cities outside the registry are ignored.
     """
     if resolved is None:
-        resolved = feed.resolve_attempts(responses)
+        resolved = feed.resolved_table(responses)
     polls = feed.poll_order(responses)
     registry = sites.select("city", "site_order")
     present = resolved.join(registry, "city").join(polls.select("poll_id", "poll_rank"), "poll_id")
@@ -68,7 +84,7 @@ def fetch_summary(responses: DataFrame, sites: DataFrame) -> DataFrame:
 
     The names list per poll is bounded by the registry size.
     """
-    resolved = feed.resolve_attempts(responses)
+    resolved = feed.resolved_table(responses)
     registry = sites.select("city", "site_order")
     polls = responses.select("poll_id").distinct()
     succeeded = (
