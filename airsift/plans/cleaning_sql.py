@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cleaning jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the cleaning jobs return.
 
 Tables are views named after the input tables. The SQL restates the cleaning rules directly,
 with DuckDB's own functions, so it checks the Spark jobs rather than mirroring them.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the feed and monitor jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the feed and monitor jobs return.
 
 Outcomes are decided by DuckDB's own JSON functions: a body is a JSON object when it is valid
 JSON of type OBJECT; the hourly arrays are aligned at their ends and scanned from the end for

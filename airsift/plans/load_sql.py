@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table-building jobs return."""
+"""Expected-result SQL (DuckDB dialect) stating what the table-building jobs return."""
 
 from airsift.plans.cleaning_sql import CLEANED_CTE, parse_value
 from airsift.plans.feed_sql import POLLS_CTE, RESOLVED_CTE

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the report jobs return.
 
 Means are exact over values taken to six decimals and rounded half up in integer arithmetic,
 which is what the reports promise; plain ``round(avg(x), 1)`` on doubles can land on the wrong

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference SQL result computed by DuckDB.
+"""Comparing a Spark result with a expected-result SQL result computed by DuckDB.
 
 Rows are compared as multisets of exact values (timestamps, doubles and text as they are).
 When ``ordered`` is set, the order of the sort keys is compared too.

@@ -1,10 +1,10 @@
-"""Every query with reference SQL returns exactly the rows DuckDB computes from that SQL."""
+"""Every query with expected-result SQL returns exactly the rows DuckDB computes from that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-import oracle
+import sql_check
 from airsift.plans import (
     cleaning,
     cleaning_sql,
@@ -66,17 +66,17 @@ ORDERED = {"breaches", "site_ranking", "site_ranking_export", "data_quality", "s
 
 @pytest.fixture(scope="module")
 def duck(small_dir):
-    return oracle.duck_connection(small_dir)
+    return sql_check.duck_connection(small_dir)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, small_dir, duck, name):
+def test_query_matches_expected_sql(spark, small_dir, duck, name):
     job, sql = CASES[name]
     result = job(spark, small_dir)
-    columns, rows = oracle.rows_of_spark(result)
-    sql_columns, sql_rows = oracle.rows_of_sql(duck, sql)
+    columns, rows = sql_check.rows_of_spark(result)
+    sql_columns, sql_rows = sql_check.rows_of_sql(duck, sql)
     assert columns == sql_columns
-    assert not oracle.differences(rows, sql_rows)
+    assert not sql_check.differences(rows, sql_rows)
     if name in ORDERED and name != "breaches":
         assert rows == sql_rows
     if name == "breaches":
