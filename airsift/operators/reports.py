@@ -282,3 +282,60 @@ def site_hourly_profile(readings: DataFrame) -> DataFrame:
     return hourly.select(
         "city", "hour", means.rounded_mean(F.col("total"), F.col("readings")).alias("avg_pm2_5"), "readings"
     )
+
+
+_EPOCH = datetime.datetime(1970, 1, 1)
+_HOUR_MICROS = 3600 * 1_000_000
+
+
+def _hourly_means(readings: DataFrame) -> DataFrame:
+    """One row per city and clock hour with a valid value: hour index, hour start, mean in tenths."""
+    rows = valid_readings(readings).filter(F.col("reading_time").isNotNull() & F.col("pm2_5").isNotNull())
+    micros = F.timestamp_diff("MICROSECOND", _ts(_EPOCH), F.col("reading_time"))
+    hour_index = ((micros - F.pmod(micros, F.lit(_HOUR_MICROS))) / F.lit(_HOUR_MICROS)).cast("long")
+    hourly = rows.groupBy("city", hour_index.alias("hour_index")).agg(
+        means.exact_sum(F.col("pm2_5")).alias("total"),
+        means.exact_count(F.col("pm2_5")).alias("n"),
+    )
+    hour_start = _ts(_EPOCH) + F.make_dt_interval(F.lit(0), F.col("hour_index").cast("int"))
+    return hourly.select(
+        "city", "hour_index", hour_start.alias("hour"), means.mean_tenths(F.col("total"), F.col("n")).alias("tenths")
+    )
+
+
+def breach_episodes(readings: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
+    """Per city, runs of consecutive clock hours whose mean valid PM2.5 is above ``threshold``.
+
+    Hourly means are exact and rounded half up to one decimal before the comparison. The
+    islands window holds one row per breached hour of one city, so it grows with the time span,
+    not with the number of readings.
+    """
+    hourly = _hourly_means(readings).filter(means.tenths_to_double(F.col("tenths")) > F.lit(threshold))
+    by_city = Window.partitionBy("city").orderBy("hour_index")
+    island = F.col("hour_index") - F.row_number().over(by_city)
+    runs = hourly.withColumn("_island", island).groupBy("city", "_island").agg(
+        F.min("hour").alias("start_hour"),
+        F.max("hour").alias("end_hour"),
+        F.count(F.lit(1)).alias("hours"),
+        F.max("tenths").alias("_peak"),
+    )
+    return runs.select("city", "start_hour", "end_hour", "hours", means.tenths_to_double(F.col("_peak")).alias("peak_pm2_5"))
+
+
+def site_data_gaps(readings: DataFrame, min_hours: int = 24) -> DataFrame:
+    """Per city, stretches of at least ``min_hours`` consecutive clock hours with no valid reading.
+
+    Only gaps between two hours that do have a reading count; the window holds one row per
+    covered hour of one city.
+    """
+    hourly = _hourly_means(readings)
+    by_city = Window.partitionBy("city").orderBy("hour_index")
+    previous = F.lag("hour_index").over(by_city)
+    gaps = hourly.withColumn("_previous", previous).withColumn("missing_hours", F.col("hour_index") - F.col("_previous") - 1)
+    gaps = gaps.filter(F.col("missing_hours") >= F.lit(min_hours))
+    return gaps.select(
+        "city",
+        (_ts(_EPOCH) + F.make_dt_interval(F.lit(0), (F.col("_previous") + 1).cast("int"))).alias("gap_start"),
+        (_ts(_EPOCH) + F.make_dt_interval(F.lit(0), (F.col("hour_index") - 1).cast("int"))).alias("gap_end"),
+        F.col("missing_hours").cast("long").alias("missing_hours"),
+    )

@@ -71,3 +71,11 @@ def site_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.site_hourly_profile(read_readings(spark, tables_dir))
+
+
+def breach_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.breach_episodes(read_readings(spark, tables_dir))
+
+
+def site_data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.site_data_gaps(read_readings(spark, tables_dir))

@@ -146,3 +146,25 @@ SITE_HOURLY_PROFILE = f"""WITH hours AS (
   GROUP BY city, hour(reading_time)
 )
 SELECT city, hour, {half_up_mean('total', 'readings')} AS avg_pm2_5, readings FROM hours"""
+
+HOURLY_CTE = f"""hourly AS (
+  SELECT city, date_trunc('hour', reading_time) AS hour,
+         {half_up_mean(f"sum({exact('pm2_5')})", "count(*)")} AS mean
+  FROM readings WHERE {VALID} AND reading_time IS NOT NULL AND pm2_5 IS NOT NULL
+  GROUP BY city, date_trunc('hour', reading_time)
+)"""
+
+BREACH_EPISODES = f"""WITH {HOURLY_CTE}, hot AS (
+  SELECT city, hour, mean,
+         date_diff('hour', TIMESTAMP '1970-01-01', hour) - row_number() OVER (PARTITION BY city ORDER BY hour) AS island
+  FROM hourly WHERE mean > 15.0
+)
+SELECT city, min(hour) AS start_hour, max(hour) AS end_hour, count(*) AS hours, max(mean) AS peak_pm2_5
+FROM hot GROUP BY city, island"""
+
+SITE_DATA_GAPS = f"""WITH {HOURLY_CTE}, stepped AS (
+  SELECT city, hour, lag(hour) OVER (PARTITION BY city ORDER BY hour) AS previous FROM hourly
+)
+SELECT city, previous + INTERVAL 1 HOUR AS gap_start, hour - INTERVAL 1 HOUR AS gap_end,
+       date_diff('hour', previous, hour) - 1 AS missing_hours
+FROM stepped WHERE date_diff('hour', previous, hour) - 1 >= 24"""

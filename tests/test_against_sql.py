@@ -36,6 +36,8 @@ CASES = {
     "weekly_means_series": (reports.weekly_means_series, reports_sql.WEEKLY_MEANS_SERIES),
     "site_scorecard": (reports.site_scorecard, reports_sql.SITE_SCORECARD),
     "site_hourly_profile": (reports.site_hourly_profile, reports_sql.SITE_HOURLY_PROFILE),
+    "breach_episodes": (reports.breach_episodes, reports_sql.BREACH_EPISODES),
+    "site_data_gaps": (reports.site_data_gaps, reports_sql.SITE_DATA_GAPS),
     "stale_live_readings": (feed.stale_live_readings, feed_sql.STALE_LIVE_READINGS),
     "poll_landing_delays": (feed.poll_landing_delays, feed_sql.POLL_LANDING_DELAYS),
     "classify_responses": (feed.classify_responses, feed_sql.CLASSIFY_RESPONSES),
