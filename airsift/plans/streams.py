@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airsift import schemas
-from airsift.plans.load import adopt_readings, read_stored
+from airsift.plans.load import adopt_readings
 from airsift.session import scratch_path
 from airsift.sources import store
-from airsift.sources.tables import landed_glob, read_sites, table_path
+from airsift.sources.tables import landed_glob, read_sites
 from airsift.streaming import jobs
 
 
@@ -51,9 +51,7 @@ def append_poll_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, landed_glob(tables_dir, "responses"), read_sites(spark, tables_dir), root, f"{run}/checkpoint", trigger=None
     )
     _drain(query)
-    return read_stored(spark, root).filter("source = 'live'").join(
-        spark.read.schema(schemas.READINGS).parquet(table_path(tables_dir, "readings")).select("id"), "id", "left_anti"
-    )
+    return store.read_since(spark, root, schemas.READINGS, first_version=1)
 
 
 def new_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

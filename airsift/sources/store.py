@@ -93,6 +93,24 @@ def current_folders(spark: SparkSession, root: str) -> tuple[str | None, list[st
     return fmt, folders
 
 
+def read_since(
+    spark: SparkSession, root: str, schema: T.StructType, first_version: int, options: dict | None = None
+) -> DataFrame:
+    """Rows appended by the commits from ``first_version`` on (all of them must be appends)."""
+    fmt, folders, seen = None, [], set()
+    for row in commit_log(spark, root):
+        if row.version < first_version or row.version in seen:
+            continue
+        if row.mode != APPEND:
+            raise ValueError(f"version {row.version} of {root} replaced the table")
+        seen.add(row.version)
+        fmt = row.format
+        folders.extend(row.folders)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).options(**(options or {})).load(folders)
+
+
 def read_table(
     spark: SparkSession, root: str, schema: T.StructType, options: dict | None = None
 ) -> DataFrame:
