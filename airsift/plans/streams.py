@@ -25,10 +25,21 @@ def _drain(query: StreamingQuery) -> None:
 
 
 def monitor_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monitor events of every landed poll, as appended to the event log."""
+    """Monitor events of every landed poll, as appended to the event log.
+
+    The run also appends the events' log lines to a text log beside the event log and echoes
+    them to the console.
+    """
     run = scratch_path(spark, "monitor")
     query = jobs.monitor_stream(
-        spark, landed_glob(tables_dir, "responses"), read_sites(spark, tables_dir), f"{run}/events", f"{run}/checkpoint", trigger=None
+        spark,
+        landed_glob(tables_dir, "responses"),
+        read_sites(spark, tables_dir),
+        f"{run}/events",
+        f"{run}/checkpoint",
+        trigger=None,
+        echo=True,
+        lines_root=f"{run}/lines",
     )
     _drain(query)
     return store.read_table(spark, f"{run}/events", schemas.MONITOR_EVENTS)

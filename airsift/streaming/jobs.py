@@ -25,9 +25,12 @@ def _start(stream: DataFrame, run, checkpoint: str, trigger: str | None, name: s
     return writer.start()
 
 
-def _echo_lines(limit: int = 1000):
+def _echo_lines():
+    """Print each committed event's log line on the driver's console, as the monitor's echo."""
+
     def echo(events: DataFrame) -> None:
-        events.select("message").show(limit, truncate=False)
+        for row in events.select("message").toLocalIterator():
+            print(row["message"])
 
     return echo
 
@@ -41,20 +44,35 @@ def monitor_stream(
     threshold: float = settings.BREACH_THRESHOLD,
     trigger: str | None = settings.POLL_INTERVAL,
     echo: bool = False,
+    lines_root: str | None = None,
 ) -> StreamingQuery:
     """Turn landed polls into monitor events, appended to the event log at ``log_root``.
 
     Each micro-batch holds whole polls (a poll lands as one file), possibly several, and a poll
-    landing late is handled like any other; a repeated landing adds nothing.
+    landing late is handled like any other; a repeated landing adds nothing. With
+    ``lines_root`` the events' log lines are also appended there as text, one file per batch,
+    warnings before alerts or OK within each poll; with ``echo`` they are shown on the console.
     """
 
     def events(batch: DataFrame, batch_id: int) -> DataFrame:
-        return monitor.monitor_events(batch, sites, threshold).select(*monitor.EVENT_COLUMNS)
+        full = monitor.monitor_events(batch, sites, threshold)
+        if lines_root is not None and not store.has_version(spark, lines_root, batch_id):
+            order = feed.poll_order(batch)
+            lines = monitor.monitor_log_lines(full, order).select("line").coalesce(1)
+            store.commit(spark, lines_root, lines, mode=store.APPEND, fmt="text", version=batch_id)
+        return full.select(*monitor.EVENT_COLUMNS)
 
     run = commit_each_batch(log_root, events, echo=_echo_lines() if echo else None)
     return _start(landed_responses(spark, landed), run, checkpoint, trigger, "monitor")
 
 
+def read_log_lines(spark: SparkSession, lines_root: str) -> DataFrame:
+    """The monitor's text log, as lines."""
+    from pyspark.sql import types as T
+
+    return store.read_table(spark, lines_root, T.StructType([T.StructField("value", T.StringType())]))
+
+
 def live_readings_stream(
     spark: SparkSession, landed: str, out_root: str, checkpoint: str, trigger: str | None = settings.POLL_INTERVAL
 ) -> StreamingQuery:

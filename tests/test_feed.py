@@ -124,3 +124,15 @@ def test_successes_plus_failures_equal_the_registry(spark, medium_dir):
     summary = polls.fetch_summary(read_responses(spark, medium_dir), sites).collect()
     n = sites.count()
     assert summary and all(r.succeeded + r.failed == n for r in summary)
+
+
+def test_monitor_cycle_for_a_poll_with_no_rows(spark):
+    from airsift.plans.feed import monitor_once_job
+
+    sites = spark.createDataFrame([(1, "a", 0.0, 0.0), (2, "b", 0.0, 0.0)], schemas.SITES)
+    rows = [response(1, "a", 1, body(["t1"], [40.0]))]
+    events = monitor_once_job(spark, frame(spark, rows), sites, poll_id=99, echo=False).collect()
+    got = sorted((e.level, e.city, e.sites_reporting) for e in events)
+    assert got == [("OK", None, 0), ("WARNING", "a", 0), ("WARNING", "b", 0)]
+    latest = monitor_once_job(spark, frame(spark, rows), sites, echo=False).collect()
+    assert sorted((e.level, e.city, e.pm2_5) for e in latest) == [("ALERT", "a", 40.0), ("WARNING", "b", None)]

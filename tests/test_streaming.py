@@ -51,7 +51,11 @@ def test_monitor_stream_equals_batch_and_replays_add_nothing(spark, scratch):
     log, checkpoint = f"{scratch}/events", f"{scratch}/checkpoint"
     for poll in (1, 2):
         land(spark, landing, f"poll-{poll}", poll_rows(poll, POLLS[poll]))
-    jobs.monitor_stream(spark, f"{landing}/*", sites, log, checkpoint, trigger=None).awaitTermination()
+    lines_root = f"{scratch}/lines"
+    jobs.monitor_stream(spark, f"{landing}/*", sites, log, checkpoint, trigger=None, lines_root=lines_root).awaitTermination()
+    first_lines = [r.value for r in jobs.read_log_lines(spark, lines_root).collect()]
+    assert first_lines[0] == "WARNING — could not fetch a reading for c this poll"
+    assert "ALERT — a PM2.5 = 40.0 exceeds 15.0 µg/m³ threshold" in first_lines
     # Poll 1 lands a second time, poll 4 lands late (after poll 5), then a restart drains the rest.
     land(spark, landing, "poll-1-again", poll_rows(1, POLLS[1]))
     for poll in (3, 5, 4):
