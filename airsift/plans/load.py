@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airsift import schemas
 from airsift.operators import cleaning, conform, feed, reports
-from airsift.session import scratch_path
+from airsift.session import scratch_path, stage
 from airsift.sources import store
 from airsift.sources.tables import (
     read_live_staged,
@@ -29,7 +29,8 @@ def read_stored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cleaned_rows(raw: DataFrame) -> DataFrame:
-    return conform.conform_cleaned(cleaning.clean_readings(raw, keep_order=True))
+    """The conformed dirty rows, cleaned once and staged, since numbering passes over them twice."""
+    return stage(conform.conform_cleaned(cleaning.clean_readings(raw, keep_order=True)), "cleaned-rows")
 
 
 def _line_bounds(raw: DataFrame) -> tuple[int, int] | None:
@@ -54,7 +55,7 @@ def build_from_responses(responses: DataFrame, raw: DataFrame, sites: DataFrame)
     Every poll's successful sites become live rows, numbered per poll in registry order; ids run
     over live rows by poll id then registry order, then dirty rows in line order.
     """
-    snapshot = feed.extract_live(responses)
+    snapshot = stage(feed.extract_live(responses), "live-rows")
     numbered = conform.number_live_rows(snapshot.drop("fetched_at"), sites, group=["poll_id"])
     live = conform.conform_live(numbered.withColumnRenamed("poll_id", "poll_rank"))
     return conform.assign_ids(

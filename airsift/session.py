@@ -58,3 +58,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/airsift/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, name: str):
+    """Write ``df`` once as a Parquet table under the shared folder and return it read back.
+
+    Used where a job passes over the same derived rows more than once: the rows are computed a
+    single time, later passes read columnar files, and a lost executor never forces the
+    upstream work (scans, shuffles, parsing) to run again.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
