@@ -92,8 +92,13 @@ def assign_ids(
     if dirty is not None:
         numbered, _ = number_in_order(dirty, [F.col("ingest_seq")], start=next_id, required=required, bounds=dirty_bounds)
         parts.append(numbered.select(*schemas.READINGS_COLUMNS))
-    table = parts[0]
-    for part in parts[1:]:
+    return union_sources(*parts)
+
+
+def union_sources(*tables: DataFrame) -> DataFrame:
+    """Bag union of conformed tables by column name; nothing is de-duplicated across sources."""
+    table = tables[0]
+    for part in tables[1:]:
         table = table.unionByName(part)
     return table
 

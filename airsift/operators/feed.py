@@ -30,7 +30,15 @@ def distinct_attempts(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["poll_id", "city", "attempt"])
 
 
-def _with_latest_aligned(df: DataFrame, times: Column, texts: Column, types: Column) -> DataFrame:
+def parse_payload(body: Column) -> tuple[Column, Column]:
+    """The body's two parses: as an object whose ``hourly`` is a variant (with a corrupt-record
+    field set for anything that is not a JSON object), and as the hourly arrays in text form.
+    A missing key gives a null array; other keys are ignored."""
+    obj = F.from_json(body, OBJECT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    return obj, F.from_json(body, ARRAYS_SCHEMA)
+
+
+def latest_non_null(df: DataFrame, times: Column, texts: Column, types: Column) -> DataFrame:
     """Add ``_latest``: the last position holding a non-null value, arrays aligned at their ends.
 
     ``_latest`` is a struct (t, v, ty) or null; positions present in only one array are ignored.
@@ -61,8 +69,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     absent, null or empty; ``all_null`` if no aligned position holds a value; else ``ok``.
     Adds ``reading_time``, ``pm2_5`` (the value's JSON text) and ``value_is_number``.
     """
-    obj = F.from_json(F.col("body"), OBJECT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    arrays = F.from_json(F.col("body"), ARRAYS_SCHEMA)
+    obj, arrays = parse_payload(F.col("body"))
     # Each step is its own column so the parsed body and the array scan are computed once per
     # row rather than once per reference.
     df = responses.select(
@@ -80,7 +87,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         (_empty(times) | _empty(texts)).alias("_no_data"),
         F.coalesce(value_types, F.array().cast("array<string>")).alias("_types"),
     )
-    df = _with_latest_aligned(df, times, texts, F.col("_types")).drop("_obj", "_arr", "_types")
+    df = latest_non_null(df, times, texts, F.col("_types")).drop("_obj", "_arr", "_types")
     error = F.col("transport_error")
     outcome = (
         F.when(error.isNotNull(), error)

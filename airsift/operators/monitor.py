@@ -47,28 +47,17 @@ def _value(resolved: DataFrame) -> Column:
     return F.when(F.col("value_is_number"), F.col("pm2_5").try_cast("double"))
 
 
-def monitor_events(
-    responses: DataFrame,
-    sites: DataFrame,
-    threshold: float = settings.BREACH_THRESHOLD,
-    poll_ids: DataFrame | None = None,
-) -> DataFrame:
-    """All monitor events of the polls in ``responses`` (or of ``poll_ids``, one column poll_id).
+def breach_alerts(resolved: DataFrame, sites: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
+    """One ALERT per site decided ok whose value is a JSON number above ``threshold``, every poll.
 
-    Columns: poll_id, level, city, pm2_5, threshold, sites_reporting, message, plus
-    ``value_text`` (the value as written in the body) and ``line_order`` (warnings first, then
-    alerts or OK, each in registry order) for rendering log lines.
+    Repeats across polls are deliberate and outliers are not excluded; a non-numeric value
+    raises nothing.
     """
-    resolved = feed.resolved_table(responses)
-    registry = sites.select("city", "site_order")
-    if poll_ids is None:
-        poll_ids = responses.select("poll_id").distinct()
     ok = resolved.filter(F.col("outcome") == "ok")
-    reporting = ok.groupBy("poll_id").agg(F.count(F.lit(1)).alias("sites_reporting"))
     value = _value(ok)
-    alerts = (
+    return (
         ok.filter(value > F.lit(threshold))
-        .join(registry, "city", "left")
+        .join(sites.select("city", "site_order"), "city", "left")
         .select(
             "poll_id",
             F.lit(ALERT).alias("level"),
@@ -78,7 +67,11 @@ def monitor_events(
             _line_order(1, F.col("site_order"), F.col("city")),
         )
     )
-    warnings = polls.failed_sites(responses, sites, resolved).select(
+
+
+def missing_site_warnings(responses: DataFrame, sites: DataFrame, resolved: DataFrame) -> DataFrame:
+    """One WARNING per registry site without a reading in a poll, absent sites included."""
+    return polls.failed_sites(responses, sites, resolved).select(
         "poll_id",
         F.lit(WARNING).alias("level"),
         "city",
@@ -86,7 +79,11 @@ def monitor_events(
         F.lit(None).cast("string").alias("value_text"),
         _line_order(0, F.col("site_order"), F.col("city")),
     )
-    quiet = poll_ids.join(alerts.select("poll_id"), "poll_id", "left_anti").select(
+
+
+def all_clear(poll_ids: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One OK per poll without an alert, even when every site failed."""
+    return poll_ids.join(alerts.select("poll_id"), "poll_id", "left_anti").select(
         "poll_id",
         F.lit(OK).alias("level"),
         F.lit(None).cast("string").alias("city"),
@@ -94,7 +91,29 @@ def monitor_events(
         F.lit(None).cast("string").alias("value_text"),
         _line_order(1, F.lit(None).cast("int"), F.lit(None).cast("string")),
     )
-    events = alerts.unionByName(warnings).unionByName(quiet).join(reporting, "poll_id", "left")
+
+
+def monitor_events(
+    responses: DataFrame,
+    sites: DataFrame,
+    threshold: float = settings.BREACH_THRESHOLD,
+    poll_ids: DataFrame | None = None,
+) -> DataFrame:
+    """All monitor events of the polls in ``responses`` (or of ``poll_ids``, one column poll_id).
+
+    Columns: poll_id, level, city, pm2_5, threshold, sites_reporting, message, plus
+    ``value_text`` (the value as written in the body) and ``line_order`` (warnings first, then
+    alerts or OK, each in registry order) for rendering log lines.
+    """
+    resolved = feed.resolved_table(responses)
+    if poll_ids is None:
+        poll_ids = responses.select("poll_id").distinct()
+    reporting = (
+        resolved.filter(F.col("outcome") == "ok").groupBy("poll_id").agg(F.count(F.lit(1)).alias("sites_reporting"))
+    )
+    alerts = breach_alerts(resolved, sites, threshold)
+    warnings = missing_site_warnings(responses, sites, resolved)
+    events = alerts.unionByName(warnings).unionByName(all_clear(poll_ids, alerts)).join(reporting, "poll_id", "left")
     return events.select(
         F.col("poll_id").cast("long"),
         "level",
