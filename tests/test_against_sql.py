@@ -71,6 +71,13 @@ def duck(small_dir):
     return sql_check.duck_connection(small_dir)
 
 
+# DuckDB type names and the Spark types they must come out as.
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+    "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean", "DATE": "date",
+}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_expected_sql(spark, small_dir, duck, name):
     job, sql = CASES[name]
@@ -78,26 +85,11 @@ def test_query_matches_expected_sql(spark, small_dir, duck, name):
     columns, rows = sql_check.rows_of_spark(result)
     sql_columns, sql_rows = sql_check.rows_of_sql(duck, sql)
     assert columns == sql_columns
+    spark_types = [f.dataType.simpleString() for f in result.schema.fields]
+    assert spark_types == [DUCK_TO_SPARK.get(str(t), str(t)) for t in duck.sql(sql).types]
     assert not sql_check.differences(rows, sql_rows)
     if name in ORDERED and name != "breaches":
         assert rows == sql_rows
     if name == "breaches":
         values = [r[2] for r in rows]
         assert values == sorted(values, reverse=True)
-
-
-def test_result_types_match_sql(spark, small_dir, duck):
-    """Spark and DuckDB agree on the kind of every column (integer, real, text, time, flag)."""
-    kinds = {
-        "BIGINT": "int", "INTEGER": "int", "HUGEINT": "int", "DOUBLE": "real", "VARCHAR": "text",
-        "TIMESTAMP": "time", "BOOLEAN": "flag", "DATE": "date", "DECIMAL": "real",
-    }
-    spark_kinds = {
-        "bigint": "int", "int": "int", "double": "real", "string": "text", "timestamp_ntz": "time",
-        "boolean": "flag", "date": "date",
-    }
-    for name in ("site_ranking", "data_quality", "clean_dirty_readings", "weekly_means_series"):
-        job, sql = CASES[name]
-        spark_types = [spark_kinds[f.dataType.simpleString()] for f in job(spark, small_dir).schema.fields]
-        duck_types = [kinds[str(t).split("(")[0]] for t in duck.sql(sql).types]
-        assert spark_types == duck_types, name

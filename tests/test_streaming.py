@@ -67,10 +67,8 @@ def test_monitor_stream_equals_batch_and_replays_add_nothing(spark, scratch):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     alerts = sorted((r.poll_id, r.city) for r in streamed.filter("level = 'ALERT'").collect())
     assert alerts == [(1, "a"), (2, "a"), (2, "b"), (5, "a"), (5, "b"), (5, "c")]
-    quiet = streamed.filter("level = 'OK'").collect()
-    assert [(r.poll_id, r.sites_reporting) for r in quiet] == [(3, 0), (4, 3)] or sorted(
-        (r.poll_id, r.sites_reporting) for r in quiet
-    ) == [(3, 0), (4, 3)]
+    quiet = sorted((r.poll_id, r.sites_reporting) for r in streamed.filter("level = 'OK'").collect())
+    assert quiet == [(3, 0), (4, 3)]
 
 
 def test_new_breach_history_judges_late_polls_in_poll_order(spark, scratch):
