@@ -55,15 +55,24 @@ def monitor_stream(
     warnings before alerts or OK within each poll; with ``echo`` they are shown on the console.
     """
 
+    cached: dict[int, DataFrame] = {}
+
     def events(batch: DataFrame, batch_id: int) -> DataFrame:
-        full = monitor.monitor_events(batch, sites, threshold)
+        # Events are computed once per batch and cached for both logs.
+        full = monitor.monitor_events(batch, sites, threshold).persist()
+        cached[batch_id] = full
         if lines_root is not None and not store.has_version(spark, lines_root, batch_id):
             order = feed.poll_order(batch)
             lines = monitor.monitor_log_lines(full, order).select("line").coalesce(1)
             store.commit(spark, lines_root, lines, mode=store.APPEND, fmt="text", version=batch_id)
         return full.select(*monitor.EVENT_COLUMNS)
 
-    run = commit_each_batch(log_root, events, echo=_echo_lines() if echo else None)
+    def release(batch_id: int) -> None:
+        done = cached.pop(batch_id, None)
+        if done is not None:
+            done.unpersist()
+
+    run = commit_each_batch(log_root, events, echo=_echo_lines() if echo else None, after=release)
     return _start(landed_responses(spark, landed), run, checkpoint, trigger, "monitor")
 
 

@@ -21,18 +21,22 @@ def commit_each_batch(
     info: Callable[[DataFrame, int], dict] | None = None,
     echo: Callable[[DataFrame], None] | None = None,
     version_offset: int = 0,
+    after: Callable[[int], None] | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function committing ``compute(batch, batch_id)`` to the table at ``root``.
 
     Batch ``b`` becomes version ``b + version_offset`` (an offset leaves room for versions the
     table had before the stream started). The batch is persisted while it is used, since
-    computing it may take several actions.
+    computing it may take several actions; ``after(batch_id)`` runs once the batch is done, to
+    release anything ``compute`` cached.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + version_offset
-        if store.has_version(spark, root, version):
+        # A batch with no rows (for example one Spark runs only to advance a watermark) adds
+        # nothing; skipping it costs no correctness, since a replay of it is empty too.
+        if store.has_version(spark, root, version) or batch.isEmpty():
             return
         batch = batch.persist()
         try:
@@ -50,5 +54,7 @@ def commit_each_batch(
                 result.unpersist()
         finally:
             batch.unpersist()
+            if after is not None:
+                after(batch_id)
 
     return run
