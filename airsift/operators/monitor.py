@@ -202,15 +202,16 @@ def site_poll_values(responses: DataFrame, poll_rank: DataFrame, threshold: floa
 
 
 def new_breach_alerts(values: DataFrame, sites: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
-    """Alerts only where a registry site newly crosses the threshold, judged in poll order.
+    """Alerts only where a site newly crosses the threshold, judged in poll order.
 
-    ``values`` is :func:`site_poll_values`. A breach is new unless the site's latest earlier poll
+    ``values`` is :func:`site_poll_values`: every site decided ok with a numeric value, the
+    same sites the monitor alerts on. A breach is new unless the site's latest earlier poll
     with a numeric reading also breached; polls where it failed neither reset nor continue a
-    breach. The lag window holds one row per poll of one site.
+    breach. The lag window holds one row per poll of one site. ``sites`` is accepted for
+    symmetry with the other monitor reports; alerts are not limited to the registry.
     """
-    registered = values.join(sites.select("city"), "city", "left_semi")
     by_site = Window.partitionBy("city").orderBy("poll_rank")
     before = F.lag("breached").over(by_site)
-    flagged = registered.withColumn("_before", before)
+    flagged = values.withColumn("_before", before)
     new = flagged.filter(F.col("breached") & ~F.coalesce(F.col("_before"), F.lit(False)))
     return new.select("poll_id", "city", "pm2_5", F.lit(float(threshold)).alias("threshold"))

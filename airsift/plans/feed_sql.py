@@ -161,7 +161,7 @@ FROM sites s ORDER BY s.site_order"""
 NEW_BREACH_ALERTS = f"""WITH {RESOLVED_CTE}, {POLLS_CTE}, vals AS (
   SELECT r.poll_id, r.city, p.poll_rank, CAST(r.pm2_5 AS DOUBLE) AS pm2_5, CAST(r.pm2_5 AS DOUBLE) > 15.0 AS breached
   FROM resolved r JOIN polls p ON p.poll_id = r.poll_id
-  WHERE r.outcome = 'ok' AND r.value_is_number AND r.city IN (SELECT city FROM sites)
+  WHERE r.outcome = 'ok' AND r.value_is_number
 ), judged AS (
   SELECT *, lag(breached) OVER (PARTITION BY city ORDER BY poll_rank) AS before FROM vals
 )
