@@ -140,17 +140,22 @@ def adopt_readings(spark: SparkSession, tables_dir: str, root: str) -> None:
     store.adopt(spark, root, [table_path(tables_dir, "readings")])
 
 
-def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the readings table from the staged live snapshot and the messy readings file."""
+def load_readings_job(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Rebuild the readings table at ``root`` from a tables folder's staged snapshot and raw readings."""
     return load_staged_job(
         spark,
         read_live_staged(spark, tables_dir),
         read_raw_readings(spark, tables_dir),
         read_sites(spark, tables_dir),
-        scratch_path(spark, "readings"),
+        root,
     )
 
 
+def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the readings table from the staged live snapshot and the messy readings file."""
+    return load_readings_job(spark, tables_dir, scratch_path(spark, "readings"))
+
+
 def ingest_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the readings table straight from landed responses and the messy readings file."""
     return ingest_job(
