@@ -31,20 +31,17 @@ def export_job(
 ) -> DataFrame:
     """Replace the four CSV exports under ``out_dir`` and return their row counts.
 
-    The input is cached once for the four reports. Each count is taken from the export as
-    written (a scan of the output, not of the input), so it is exactly what a reader will see.
+    Each report is its own scan of the table with only its columns and filter, which costs less
+    than caching the whole table for all four. Each count is taken from the export as written
+    (a scan of the output, not of the input), so it is exactly what a reader will see.
     The per-site reports are small and written as one file each; breaches keep their
     partitions, whose file order follows the sort.
     """
-    persisted = readings.persist()
     counts = []
-    try:
-        for name, report in dashboard_reports(persisted, anchor).items():
-            root = f"{out_dir}/{name}"
-            csv_files.write_csv(spark, report, root, single_file=name != "breaches")
-            counts.append((name, csv_files.read_written_csv(spark, root, report.schema).count()))
-    finally:
-        persisted.unpersist()
+    for name, report in dashboard_reports(readings, anchor).items():
+        root = f"{out_dir}/{name}"
+        csv_files.write_csv(spark, report, root, single_file=name != "breaches")
+        counts.append((name, csv_files.read_written_csv(spark, root, report.schema).count()))
     return spark.createDataFrame(counts, EXPORT_SUMMARY)
 
 
