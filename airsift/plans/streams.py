@@ -17,6 +17,11 @@ from airsift.sources.tables import landed_glob, read_sites
 from airsift.streaming import jobs
 
 
+def _small_state(spark: SparkSession) -> int:
+    """State partitions for these drain-and-stop runs: the session's count, at most 16."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 16)
+
+
 def _drain(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -40,6 +45,7 @@ def monitor_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
         trigger=None,
         echo=True,
         lines_root=f"{run}/lines",
+        partitions=_small_state(spark),
     )
     _drain(query)
     return store.read_table(spark, f"{run}/events", schemas.MONITOR_EVENTS)
@@ -48,7 +54,7 @@ def monitor_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest reading per site for each landed poll, as the stream appended them."""
     run = scratch_path(spark, "live")
-    query = jobs.live_readings_stream(spark, landed_glob(tables_dir, "responses"), f"{run}/live", f"{run}/checkpoint", trigger=None)
+    query = jobs.live_readings_stream(spark, landed_glob(tables_dir, "responses"), f"{run}/live", f"{run}/checkpoint", trigger=None, partitions=_small_state(spark))
     _drain(query)
     return store.read_table(spark, f"{run}/live", schemas.LIVE_READINGS)
 
@@ -59,7 +65,8 @@ def append_poll_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{run}/readings"
     adopt_readings(spark, tables_dir, root)
     query = jobs.poll_history_stream(
-        spark, landed_glob(tables_dir, "responses"), read_sites(spark, tables_dir), root, f"{run}/checkpoint", trigger=None
+        spark, landed_glob(tables_dir, "responses"), read_sites(spark, tables_dir), root, f"{run}/checkpoint", trigger=None,
+        partitions=_small_state(spark),
     )
     _drain(query)
     return store.read_since(spark, root, schemas.READINGS, first_version=1)
@@ -69,7 +76,7 @@ def new_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New-breach alerts over every landed poll, from the per-site history the stream keeps."""
     run = scratch_path(spark, "breaches")
     sites = read_sites(spark, tables_dir)
-    query = jobs.site_values_stream(spark, landed_glob(tables_dir, "responses"), f"{run}/history", f"{run}/checkpoint", trigger=None)
+    query = jobs.site_values_stream(spark, landed_glob(tables_dir, "responses"), f"{run}/history", f"{run}/checkpoint", trigger=None, partitions=_small_state(spark))
     _drain(query)
     return jobs.new_breaches_from_history(spark, f"{run}/history", sites)
 
@@ -77,7 +84,7 @@ def new_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows as the cleaning stream appended them."""
     run = scratch_path(spark, "cleaned")
-    query = jobs.clean_readings_stream(spark, landed_glob(tables_dir, "raw_readings"), f"{run}/cleaned", f"{run}/checkpoint", trigger=None)
+    query = jobs.clean_readings_stream(spark, landed_glob(tables_dir, "raw_readings"), f"{run}/cleaned", f"{run}/checkpoint", trigger=None, partitions=_small_state(spark))
     _drain(query)
     return store.read_table(spark, f"{run}/cleaned", schemas.CLEANED_READINGS)
 
@@ -85,7 +92,7 @@ def stream_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality counts as last published by the streaming aggregation."""
     run = scratch_path(spark, "quality")
-    query = jobs.data_quality_stream(spark, landed_glob(tables_dir, "readings"), f"{run}/quality", f"{run}/checkpoint", trigger=None)
+    query = jobs.data_quality_stream(spark, landed_glob(tables_dir, "readings"), f"{run}/quality", f"{run}/checkpoint", trigger=None, partitions=_small_state(spark))
     _drain(query)
     return store.read_table(spark, f"{run}/quality", schemas.DATA_QUALITY)
 

@@ -8,6 +8,8 @@ operators as the batch jobs, and commits each batch exactly once to a store tabl
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +22,34 @@ from airsift.streaming.sinks import commit_each_batch
 from airsift.streaming.sources import landed_files, landed_responses
 
 
-def _start(stream: DataFrame, run, checkpoint: str, trigger: str | None, name: str) -> StreamingQuery:
+@contextlib.contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streaming queries with ``n`` partitions for their state.
+
+    A query fixes its state partitions when it first starts (they are kept in its checkpoint)
+    and plans with a copy of the session taken at start, so the setting is applied only around
+    ``start()``. Small states (poll keys, per-city counts) need few partitions; every partition
+    costs a state-store task in every micro-batch.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(
+    stream: DataFrame, run, checkpoint: str, trigger: str | None, name: str, partitions: int | None = None
+) -> StreamingQuery:
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(run)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def _echo_lines():
@@ -46,6 +72,7 @@ def monitor_stream(
     trigger: str | None = settings.POLL_INTERVAL,
     echo: bool = False,
     lines_root: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Turn landed polls into monitor events, appended to the event log at ``log_root``.
 
@@ -73,7 +100,7 @@ def monitor_stream(
             done.unpersist()
 
     run = commit_each_batch(log_root, events, echo=_echo_lines() if echo else None, after=release)
-    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "monitor")
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "monitor", partitions)
 
 
 def read_log_lines(spark: SparkSession, lines_root: str) -> DataFrame:
@@ -82,7 +109,8 @@ def read_log_lines(spark: SparkSession, lines_root: str) -> DataFrame:
 
 
 def live_readings_stream(
-    spark: SparkSession, landed: str, out_root: str, checkpoint: str, trigger: str | None = settings.POLL_INTERVAL
+    spark: SparkSession, landed: str, out_root: str, checkpoint: str, trigger: str | None = settings.POLL_INTERVAL,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """The latest reading per site for each landed poll, appended to ``out_root``."""
 
@@ -90,7 +118,7 @@ def live_readings_stream(
         return feed.extract_live(batch)
 
     run = commit_each_batch(out_root, latest)
-    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "live_readings")
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "live_readings", partitions)
 
 
 def poll_history_stream(
@@ -100,6 +128,7 @@ def poll_history_stream(
     readings_root: str,
     checkpoint: str,
     trigger: str | None = settings.POLL_INTERVAL,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every landed poll's successful sites to the stored readings table as live rows.
 
@@ -130,7 +159,7 @@ def poll_history_stream(
         return {"max_id": top if top is not None else previous.get("max_id")}
 
     run = commit_each_batch(readings_root, rows, info=info, version_offset=offset)
-    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "poll_history")
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "poll_history", partitions)
 
 
 def clean_readings_stream(
@@ -140,6 +169,7 @@ def clean_readings_stream(
     checkpoint: str,
     trigger: str | None = settings.POLL_INTERVAL,
     max_files: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Clean raw reading lines as their files land, keeping the first line per reading id.
 
@@ -156,7 +186,7 @@ def clean_readings_stream(
 
     run = commit_each_batch(out_root, cleaned)
     stream = landed_files(spark, landed, schemas.RAW_READINGS, max_files=max_files)
-    return _start(stream, run, checkpoint, trigger, "clean_readings")
+    return _start(stream, run, checkpoint, trigger, "clean_readings", partitions)
 
 
 def data_quality_stream(
@@ -166,6 +196,7 @@ def data_quality_stream(
     checkpoint: str,
     trigger: str | None = settings.POLL_INTERVAL,
     max_files: int | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-city, per-source quality counts current as readings files are appended.
 
@@ -186,7 +217,8 @@ def data_quality_stream(
         .foreachBatch(run)
     )
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def site_values_stream(
@@ -196,6 +228,7 @@ def site_values_stream(
     checkpoint: str,
     threshold: float = settings.BREACH_THRESHOLD,
     trigger: str | None = settings.POLL_INTERVAL,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the per-site history of numeric readings across polls (the state of new-breach alerts).
 
@@ -212,7 +245,7 @@ def site_values_stream(
         )
 
     run = commit_each_batch(history_root, values)
-    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "site_values")
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "site_values", partitions)
 
 
 def new_breaches_from_history(spark: SparkSession, history_root: str, sites: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
