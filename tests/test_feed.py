@@ -136,3 +136,10 @@ def test_monitor_cycle_for_a_poll_with_no_rows(spark):
     assert got == [("OK", None, 0), ("WARNING", "a", 0), ("WARNING", "b", 0)]
     latest = monitor_once_job(spark, frame(spark, rows), sites, echo=False).collect()
     assert sorted((e.level, e.city, e.pm2_5) for e in latest) == [("ALERT", "a", 40.0), ("WARNING", "b", None)]
+
+
+def test_site_with_only_late_attempts_is_exhausted(spark):
+    rows = [response(1, "a", 4, body(["t1"], [20.0])), response(1, "b", 1, body(["t1"], [20.0]))]
+    resolved = {r.city: (r.outcome, r.attempt, r.attempts) for r in feed.resolve_attempts(frame(spark, rows)).collect()}
+    assert resolved == {"a": ("exhausted", None, 0), "b": ("ok", 1, 1)}
+    assert {r.city for r in feed.extract_live(frame(spark, rows)).collect()} == {"b"}
