@@ -8,6 +8,9 @@ Subpackages:
   monitor events).
 - ``plans``: complete jobs over a folder of input tables.
 - ``streaming``: Structured Streaming forms of the feed, cleaning and monitor jobs.
+
+``python -m airsift`` runs the jobs from the command line (extract, clean, load, export,
+report, monitor).
 """
 
 __version__ = "0.1.0"
