@@ -131,3 +131,21 @@ def test_quality_stream_matches_batch_counts(spark, scratch, small_dir):
     batch = reports.data_quality(table)
     assert sorted(streamed.collect()) == sorted(batch.collect())
     assert streamed.agg(F.sum("total_readings")).first()[0] == table.count()
+
+
+def test_restart_without_new_files_changes_nothing(spark, scratch, small_dir):
+    from airsift.sources.tables import read_readings
+
+    landing = f"{scratch}/landing"
+    read_readings(spark, small_dir).write.parquet(f"{landing}/part-0")
+    for _ in range(2):
+        jobs.data_quality_stream(spark, f"{landing}/*", f"{scratch}/q", f"{scratch}/cp", trigger=None).awaitTermination()
+    counts = store.read_table(spark, f"{scratch}/q", schemas.DATA_QUALITY)
+    assert counts.agg(F.sum("total_readings")).first()[0] == read_readings(spark, small_dir).count()
+
+    sites = sites_frame(spark)
+    land(spark, f"{scratch}/polls", "poll-1", poll_rows(1, POLLS[1]))
+    for _ in range(2):
+        jobs.monitor_stream(spark, f"{scratch}/polls/*", sites, f"{scratch}/events", f"{scratch}/cp2", trigger=None).awaitTermination()
+    events = store.read_table(spark, f"{scratch}/events", schemas.MONITOR_EVENTS)
+    assert events.count() == monitor.monitor_events(spark.createDataFrame(poll_rows(1, POLLS[1]), schemas.RESPONSES), sites).count()
