@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from itertools import islice
+from types import ModuleType
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +60,13 @@ def order_buckets(df: DataFrame, key: str, buckets: int) -> Column:
         return F.lit(0)
     array = F.array(*[F.lit(int(b)).cast("long") for b in sorted(set(bounds))])
     return F.size(F.filter(array, lambda b: b <= F.col(key)))
+
+
+def worker_cache(name: str, max_entries: int) -> dict:
+    """A dict that a Python worker keeps from task to task; the older half goes when it has ``max_entries``."""
+    kept = sys.modules.setdefault("airsift_worker_caches", ModuleType("airsift_worker_caches"))
+    cache = kept.__dict__.setdefault(name, {})
+    if len(cache) >= max_entries:
+        for key in list(islice(cache, len(cache) // 2)):
+            del cache[key]
+    return cache

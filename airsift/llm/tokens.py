@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 from itertools import chain
 
 import numpy as np
 
-# Words kept in a worker's cache before it starts anew.
-CACHE_WORDS = 500_000
+from airsift.llm.common import worker_cache
+
+# Words whose ids a worker keeps.
+CACHE_WORDS = 1_000_000
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -32,17 +35,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content)
-        self.cache: dict[str, bytes] = {}
+        self.name = f"tokens-{zlib.crc32(content.encode())}"
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text, closed with ``end_id``; a null text is empty."""
         words = [(text or "").split() for text in texts]
-        if len(self.cache) > CACHE_WORDS:
-            self.cache.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.cache))
+        cache = worker_cache(self.name, CACHE_WORDS)
+        new = list(set(chain.from_iterable(words)).difference(cache))
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.cache[word] = np.array(found.ids, dtype="<u4").tobytes()
+                cache[word] = np.array(found.ids, dtype="<u4").tobytes()
         end = np.array([end_id], dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, w)) + end, dtype="<u4") for w in words]
+        return [np.frombuffer(b"".join(map(cache.__getitem__, w)) + end, dtype="<u4") for w in words]
