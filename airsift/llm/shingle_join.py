@@ -26,7 +26,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airsift.llm.common import bound_batches, read_table, small_side
+from airsift.llm.common import bound_batches, read_table, small_side, worker_cache
 from airsift.llm.components import components
 from airsift.session import stage
 
@@ -36,7 +36,7 @@ MIN_PERCENT = 75
 MEETINGS = 4
 # The sketch has this many slices of this many counts, whatever the size of the corpus.
 SLICES, SLICE = 32, 1 << 16
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 _SHIFT = np.uint64(29)
@@ -46,7 +46,7 @@ class Shingler:
     """Turns texts into sorted arrays of distinct 64-bit shingle hashes."""
 
     def __init__(self, words: int = WORDS):
-        self.words, self.cache = words, {}
+        self.words = words
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Shingles of lower-cased words; a text with fewer words is one shingle, one without words has none."""
@@ -55,9 +55,7 @@ class Shingler:
         words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         if not words:
             return np.zeros(0, dtype=np.uint64)
-        if len(self.cache) > CACHE_WORDS:
-            self.cache.clear()
-        cache = self.cache
+        cache = worker_cache("word-hashes", CACHE_WORDS)
         for word in set(words).difference(cache):
             cache[word] = xxhash.xxh64_intdigest(word)
         hashes = np.fromiter(map(cache.__getitem__, words), dtype=np.uint64, count=len(words))
@@ -142,27 +140,32 @@ def distances(docs: DataFrame, pairs: DataFrame, words: int = WORDS) -> DataFram
     return both.withColumn("_m", measure("_a", "_b")).select(*pairs.columns, "_m.common", "_m.union")
 
 
-def rare_shingles(docs: DataFrame, regions: DataFrame, counts: np.ndarray, min_percent: int, words: int = WORDS) -> DataFrame:
-    """Rows (shingle, region): of each set, as many of its rarest shingles as a linked set cannot all lack."""
+def rare_shingles(docs: DataFrame, roles: DataFrame, counts: np.ndarray, min_percent: int, words: int = WORDS) -> DataFrame:
+    """Rows (shingle, member, joined): of each set, as many of its rarest shingles as a linked set cannot all lack.
+
+    ``roles`` gives the component that a doc_id is known to belong to, by default itself, and which are mere copies.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
-            keys, owners = [], []
-            for region, text in zip(batch.column("region").to_pylist(), batch.column("text").to_pylist()):
+            keys, owners, groups = [], [], []
+            for member, joined, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "joined", "text"))):
                 found = shingler(text)
                 # A linked set shares at least this many; of the others and one more, it shares one.
                 least = -(-len(found) * min_percent // 100)
                 rarest = np.lexsort((found, shared.value[_slot(found)]))[: len(found) - least + 1]
                 keys.append(found[rarest].view(np.int64))
-                owners.append(np.full(len(rarest), region))
-            columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (keys, owners)]
-            yield pa.RecordBatch.from_arrays(columns, ["shingle", "region"])
+                owners.append(np.full(len(rarest), member))
+                groups.append(np.full(len(rarest), joined))
+            columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (keys, owners, groups)]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "member", "joined"])
 
-    placed = docs.select("doc_id", "text").join(small_side(regions), "doc_id", "left")
+    placed = docs.select("doc_id", "text").join(small_side(roles), "doc_id", "left")
     kept = placed.where("text IS NOT NULL AND doc_id IS NOT NULL AND NOT coalesce(copy, false)")
-    return kept.select(F.coalesce("region", "doc_id").alias("region"), "text").mapInArrow(compute, "shingle long, region long")
+    placed = kept.select("doc_id", F.coalesce("joined", "doc_id").alias("joined"), "text")
+    return placed.mapInArrow(compute, "shingle long, member long, joined long")
 
 
 def linked_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, words: int = WORDS) -> DataFrame:
@@ -193,41 +196,47 @@ def linked_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, words: int
     away = 1 - F.col("common") / F.col("union")
     centres = first.join(first.select(F.col("a").alias("b")).distinct(), "b", "left_anti")
     members = stage(centres.groupBy("a").agg(F.min(F.struct(away, "b")).alias("m")).select(F.col("a").alias("doc_id"), F.col("m.b").alias("region"), F.col("m.col1").alias("away")), "region-members")
+    joined = components(first.select("a", "b")).toDF("doc_id", "joined")
     reps = nodes.select(F.col("rep").alias("doc_id")).distinct()
     copies = known.select("doc_id").distinct().join(reps, "doc_id", "left_anti")
-    roles = members.select("doc_id", "region", F.lit(False).alias("copy")).unionAll(copies.select("doc_id", F.lit(None).cast("long"), F.lit(True)))
+    roles = joined.withColumn("copy", F.lit(False)).unionAll(copies.select("doc_id", "doc_id", F.lit(True)))
 
-    # Pairs of regions that share a rare shingle, and are near enough by the sizes of their pivots.
+    # Pairs of regions, not connected yet, that share a rare shingle and are near enough by the sizes of their pivots.
     rare = rare_shingles(docs, stage(roles, "region-roles"), counts, min_percent, words)
     group = Window.partitionBy("shingle")
-    shared = rare.withColumns({"lo": F.min("region").over(group), "hi": F.max("region").over(group)}).where("lo < hi").select("shingle", "region").distinct()
+    shared = rare.withColumns({"lo": F.min("joined").over(group), "hi": F.max("joined").over(group)}).where("lo < hi")
+    shared = shared.select("shingle", "member", "joined").distinct().join(members.withColumnRenamed("doc_id", "member"), "member", "left")
+    shared = shared.withColumns({"region": F.coalesce("region", "member"), "away": F.coalesce("away", F.lit(0.0))})
     radius = members.groupBy("region").agg(F.max("away").alias("radius"))
     sizes = nodes.groupBy(F.col("rep").alias("region")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
     regions = sizes.join(radius, "region", "left").withColumn("radius", F.coalesce("radius", F.lit(0.0)))
     shared = stage(shared.join(regions, "region"), "shared-shingles")
-    p, q = shared.alias("p"), shared.alias("q")
+    by_region = shared.drop("member", "away").distinct()
+    p, q = by_region.alias("p"), by_region.alias("q")
     reach = F.lit(near + 1e-9) + F.col("p.radius") + F.col("q.radius")
     fits = (F.col("p.least") >= (1 - reach) * F.col("q.most")) | (F.col("p.least") >= F.col("q.least"))
     fits = fits & ((F.col("q.least") >= (1 - reach) * F.col("p.most")) | (F.col("q.least") >= F.col("p.least")))
-    pairs = p.join(q, (F.col("p.shingle") == F.col("q.shingle")) & (F.col("p.region") < F.col("q.region")) & fits)
+    pairs = p.join(q, (F.col("p.shingle") == F.col("q.shingle")) & (F.col("p.region") < F.col("q.region")) & (F.col("p.joined") != F.col("q.joined")) & fits)
     pairs = pairs.select(F.col("q.region").alias("a"), F.col("p.region").alias("b"), (F.col("p.radius") + F.col("q.radius")).alias("radii")).distinct()
     second = stage(distances(docs, stage(pairs, "region-pairs"), words), "region-distances")
 
-    # Regions that touch without linked pivots: members near the border, by the triangle inequality.
-    touching = second.where((100 * F.col("common") < min_percent * F.col("union")) & (F.col("radii") > 0) & (away <= near + 1e-9 + F.col("radii")))
-    own = members.unionAll(members.select("region", "region", F.lit(0.0)).distinct())
-    inside = touching.select("a", "b", away.alias("gap"))
-    one = own.select(F.col("region").alias("a"), F.col("doc_id").alias("x"), F.col("away").alias("dx"))
-    two = own.select(F.col("region").alias("b"), F.col("doc_id").alias("y"), F.col("away").alias("dy"))
-    borders = inside.join(one, "a", "left").join(two, "b", "left").withColumns(
-        {"x": F.coalesce("x", "a"), "y": F.coalesce("y", "b"), "dx": F.coalesce("dx", F.lit(0.0)), "dy": F.coalesce("dy", F.lit(0.0))}
-    )
-    borders = borders.where((F.col("dx") + F.col("dy") > 0) & (F.col("dx") + F.col("dy") + near + 1e-9 >= F.col("gap")))
-    third = distances(docs, stage(borders.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "border-pairs"), words)
-
     twice = known.join(nodes.select("same", "rep"), "same").groupBy("doc_id").agg(F.min("rep").alias("a"), F.max("rep").alias("b")).where("a < b")
-    links = first.select("a", "b").unionAll(linked(second).select("a", "b")).unionAll(linked(third).select("a", "b")).unionAll(twice.select("a", "b"))
-    groups = components(links)
+    groups = components(first.select("a", "b").unionAll(linked(second).select("a", "b")).unionAll(twice.select("a", "b")))
+
+    # Regions that touch, but are not yet connected: members that share a rare shingle and lie near enough to the border
+    # by the triangle inequality. Pivots were measured before.
+    group_of = groups.select(F.col("id").alias("a"), F.col("component_id").alias("_a"))
+    apart = second.join(group_of, "a", "left").join(group_of.toDF("b", "_b"), "b", "left").where("NOT coalesce(_a, a) <=> coalesce(_b, b)")
+    touching = apart.where((F.col("radii") > 0) & (away <= near + 1e-9 + F.col("radii"))).select("a", "b", away.alias("gap"))
+    x, y = shared.alias("x"), shared.alias("y")
+    apart = (F.col("x.region") > F.col("y.region")) & (F.col("x.joined") != F.col("y.joined")) & (F.col("x.away") + F.col("y.away") > 0)
+    meet = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart)
+    meet = meet.select(F.col("x.region").alias("a"), F.col("y.region").alias("b"), F.col("x.member").alias("x"), F.col("y.member").alias("y"), (F.col("x.away") + F.col("y.away")).alias("inside"))
+    borders = meet.distinct().join(touching, ["a", "b"]).where(F.col("inside") + near + 1e-9 >= F.col("gap"))
+    borders = stage(borders.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "border-pairs")
+    third = stage(linked(distances(docs, borders, words)), "border-links")
+    if not third.isEmpty():
+        groups = components(groups.toDF("a", "b").unionAll(third.select("a", "b")))
     found = nodes.select("same", "rep").join(groups, F.col("rep") == F.col("id"), "left").select("same", F.coalesce("component_id", "rep").alias("_group"))
     placed = sets.select("doc_id", F.col("n").alias("n_shingles"), "same").join(found, "same", "left")
     return placed.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id")).alias("component_id"))
