@@ -123,7 +123,8 @@ def fit(rows: DataFrame, features: int = FEATURES, ridge: float = RIDGE) -> Qual
     """
     values = rows.select(F.posexplode("stats").alias("i", "v")).groupBy("i").agg(F.avg("v"), F.stddev_pop("v")).collect()
     if not values:
-        return QualityModel(np.zeros(1), np.ones(1), 1)
+        size = len(text_statistics(None))
+        return QualityModel(np.zeros(size), np.ones(size), 1)
     _, mean, scale = map(np.array, zip(*sorted(values)))
     model = QualityModel(mean, np.maximum(scale, 1e-3), features)
     size = features + 2
