@@ -76,3 +76,9 @@ def parse_feed_hour(c: Column) -> Column:
     """Parse the feed's ``yyyy-MM-ddTHH:mm`` hour stamp, else null."""
     p = F.split(c, r"[-T:]")
     return F.when(c.rlike(FEED_HOUR), _make(p[0], p[1], p[2], p[3], p[4], F.lit(0)))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one zone-less time to another, whatever clock changes the session's zone has."""
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airsift import settings
+from airsift.functions.times import micros_between
 
 # The body as an object whose ``hourly`` member is kept as a variant; parsing fails (and the
 # corrupt-record field is set) for anything that is not a JSON object.
@@ -34,8 +35,8 @@ def parse_payload(body: Column) -> tuple[Column, Column]:
     """The body's two parses: as an object whose ``hourly`` is a variant (with a corrupt-record
     field set for anything that is not a JSON object), and as the hourly arrays in text form.
     A missing key gives a null array; other keys are ignored."""
-    obj = F.from_json(body, OBJECT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    return obj, F.from_json(body, ARRAYS_SCHEMA)
+    obj = F.from_json(body, OBJECT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    return obj, F.from_json(body, ARRAYS_SCHEMA, {"allowSingleQuotes": "false"})
 
 
 def latest_non_null(df: DataFrame, times: Column, texts: Column, types: Column) -> DataFrame:
@@ -208,5 +209,5 @@ def poll_landing_delays(responses: DataFrame) -> DataFrame:
         F.max("_landed").alias("landed_at"),
         F.max("_copies").alias("copies"),
     )
-    delay = F.timestamp_diff("MICROSECOND", F.col("last_fetch"), F.col("landed_at")).cast("double") / F.lit(6e7)
+    delay = micros_between(F.col("last_fetch"), F.col("landed_at")).cast("double") / F.lit(6e7)
     return polls.select("poll_id", "first_fetch", "last_fetch", "landed_at", delay.alias("delay_minutes"), "copies")

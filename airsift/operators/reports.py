@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airsift import settings
 from airsift.functions import means
+from airsift.functions.times import micros_between
 
 
 def is_valid() -> Column:
@@ -29,11 +30,14 @@ def _ts(value: datetime.datetime) -> Column:
 
 
 def breaches(readings: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
-    """Every reading strictly above ``threshold``, highest first; outliers are included."""
+    """Every reading strictly above ``threshold``, highest first; outliers are included.
+
+    Equal values go by site and time, so that a frequent value is sorted by more than one task.
+    """
     return (
         readings.filter(F.col("pm2_5") > F.lit(threshold))
         .select("city", "reading_time", "pm2_5", "is_outlier", "source")
-        .orderBy(F.col("pm2_5").desc())
+        .orderBy(F.col("pm2_5").desc(), "city", "reading_time")
     )
 
 
@@ -216,7 +220,7 @@ def weekly_means_series(readings: DataFrame, anchor: datetime.datetime = setting
     rows = valid_readings(readings).filter(F.col("reading_time").isNotNull() & F.col("pm2_5").isNotNull())
     anchor_ts = _ts(anchor)
     week_micros = F.lit(7 * 24 * 3600 * 1_000_000)
-    offset = F.timestamp_diff("MICROSECOND", anchor_ts, F.col("reading_time"))
+    offset = micros_between(anchor_ts, F.col("reading_time"))
     # Floor division on integers: subtract the (non-negative) remainder, then divide exactly.
     week_index = ((offset - F.pmod(offset, week_micros)) / week_micros).cast("long")
     weekly = rows.groupBy("city", week_index.alias("week")).agg(
@@ -291,7 +295,7 @@ _HOUR_MICROS = 3600 * 1_000_000
 def _hourly_means(readings: DataFrame) -> DataFrame:
     """One row per city and clock hour with a valid value: hour index, hour start, mean in tenths."""
     rows = valid_readings(readings).filter(F.col("reading_time").isNotNull() & F.col("pm2_5").isNotNull())
-    micros = F.timestamp_diff("MICROSECOND", _ts(_EPOCH), F.col("reading_time"))
+    micros = micros_between(_ts(_EPOCH), F.col("reading_time"))
     hour_index = ((micros - F.pmod(micros, F.lit(_HOUR_MICROS))) / F.lit(_HOUR_MICROS)).cast("long")
     hourly = rows.groupBy("city", hour_index.alias("hour_index")).agg(
         means.exact_sum(F.col("pm2_5")).alias("total"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift import schemas, settings
-from airsift.functions.times import parse_feed_hour
+from airsift.functions.times import micros_between, parse_feed_hour
 from airsift.operators import feed, monitor, polls
 from airsift.sources import csv_files, store
 from airsift.sources.tables import read_responses, read_sites
@@ -43,7 +43,7 @@ def future_live_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live readings stamped after their fetch: a forecast hour taken as the current value."""
     live = feed.extract_live(read_responses(spark, tables_dir))
     hour = parse_feed_hour(F.col("reading_time"))
-    ahead = F.timestamp_diff("MICROSECOND", F.col("fetched_at"), F.col("_hour")).cast("double") / F.lit(3.6e9)
+    ahead = micros_between(F.col("fetched_at"), F.col("_hour")).cast("double") / F.lit(3.6e9)
     return (
         live.withColumn("_hour", hour)
         .filter(F.col("_hour") > F.col("fetched_at"))
@@ -59,7 +59,7 @@ def stale_live_readings(spark: SparkSession, tables_dir: str, max_hours_behind:
     """
     live = feed.extract_live(read_responses(spark, tables_dir))
     hour = parse_feed_hour(F.col("reading_time"))
-    behind = F.timestamp_diff("MICROSECOND", F.col("_hour"), F.col("fetched_at")).cast("double") / F.lit(3.6e9)
+    behind = micros_between(F.col("_hour"), F.col("fetched_at")).cast("double") / F.lit(3.6e9)
     return (
         live.withColumn("_hour", hour)
         .withColumn("hours_behind", behind)

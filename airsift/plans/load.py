@@ -118,7 +118,9 @@ def upsert_dirty_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     )
     is_dirty = F.col("source") == F.lit("dirty")
     matched = F.col("_rid").isNotNull()
-    merged = current.join(incoming, is_dirty & (F.col("source_reading_id") == F.col("_rid")), "left").select(
+    # Live rows never match; they pass by the join, as many of them share few ids.
+    others = current.filter(~F.coalesce(is_dirty, F.lit(False)))
+    merged = current.filter(is_dirty).join(incoming, F.col("source_reading_id") == F.col("_rid"), "left").select(
         "id",
         "source_reading_id",
         F.when(matched, F.col("_city")).otherwise(F.col("city")).alias("city"),
@@ -131,7 +133,7 @@ def upsert_dirty_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     existing_dirty = current.filter(is_dirty).select(F.col("source_reading_id").alias("_rid"))
     inserts = batch.join(existing_dirty, batch["source_reading_id"] == existing_dirty["_rid"], "left_anti")
     inserted = conform.assign_ids(None, inserts, start=_next_id(current), dirty_bounds=_line_bounds(raw))
-    store.commit(spark, root, merged.unionByName(inserted), mode=store.REPLACE)
+    store.commit(spark, root, merged.unionByName(others).unionByName(inserted), mode=store.REPLACE)
     return read_stored(spark, root)
 
 

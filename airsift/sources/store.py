@@ -7,8 +7,8 @@ A stored table is a folder::
 
 A commit's data is written first and its commit row last, so a reader sees either the whole
 commit or none of it; a job that dies half-way leaves only folders no commit row refers to.
-Each table has one writer at a time (one job, or one streaming query whose batch ids are the
-versions). ``replace`` commits start a new file set and ``append`` commits add to it.
+Each table has one writer at a time. A streaming batch is told by the stream and batch id in its
+commit's ``info``, not by its version, so other jobs may commit in between. ``replace`` commits start a new file set and ``append`` commits add to it.
 Nothing is ever deleted or overwritten: a failed job leaves at most an unreferenced data folder,
 and the table keeps its last committed content. Existing Parquet data can be adopted as the
 first version without copying it.
@@ -40,6 +40,12 @@ REPLACE = "replace"
 APPEND = "append"
 
 
+def _ignore_missing(error: AnalysisException) -> None:
+    """A table without commits has no commit folder yet; any other failure is one."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def _version_name(version: int) -> str:
     return f"{version:020d}"
 
@@ -49,7 +55,8 @@ def commit_log(spark: SparkSession, root: str) -> list:
     try:
         log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits/*")
         rows = log.collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        _ignore_missing(error)
         return []
     return sorted(rows, key=lambda r: r.version)
 
@@ -63,7 +70,8 @@ def has_version(spark: SparkSession, root: str, version: int) -> bool:
     """Whether ``version`` is committed; reads only that version's commit rows."""
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits/{_version_name(version)}-*").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        _ignore_missing(error)
         return False
     return any(r.version == version for r in rows)
 
@@ -78,6 +86,11 @@ def commit_info(spark: SparkSession, root: str, version: int | None = None) -> d
     return json.loads(log[-1].info)
 
 
+def commit_infos(spark: SparkSession, root: str) -> list[dict]:
+    """The ``info`` payloads of all commits that have one, oldest first."""
+    return [json.loads(r.info) for r in commit_log(spark, root) if r.info]
+
+
 def current_folders(spark: SparkSession, root: str) -> tuple[str | None, list[str]]:
     """Format and data folders that make up the table's current content."""
     fmt, folders, seen = None, [], set()
@@ -145,8 +158,8 @@ def commit(
 ) -> int:
     """Write ``df`` as a new commit and return its version.
 
-    ``version`` defaults to one past the latest; passing it explicitly (for example a streaming
-    batch id) makes the call idempotent together with :func:`has_version`.
+    ``version`` defaults to one past the latest; passing it explicitly makes the call idempotent
+    together with :func:`has_version`.
     """
     if mode not in (REPLACE, APPEND):
         raise ValueError(f"unknown commit mode {mode!r}")

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airsift import schemas, settings
 from airsift.operators import cleaning, conform, feed, monitor, reports
 from airsift.sources import store
-from airsift.streaming.sinks import commit_each_batch
+from airsift.streaming.sinks import commit_each_batch, is_committed
 from airsift.streaming.sources import landed_files, landed_responses
 
 
@@ -28,8 +28,8 @@ def state_partitions(spark: SparkSession, n: int | None):
 
     A query fixes its state partitions when it first starts (they are kept in its checkpoint)
     and plans with a copy of the session taken at start, so the setting is applied only around
-    ``start()``. Small states (poll keys, per-city counts) need few partitions; every partition
-    costs a state-store task in every micro-batch.
+    ``start()``. It holds for all shuffles of the query, so it is meant for queries whose only large
+    shuffle is that of a small state, such as counts per city.
     """
     if n is None:
         yield
@@ -44,12 +44,11 @@ def state_partitions(spark: SparkSession, n: int | None):
 
 
 def _start(
-    stream: DataFrame, run, checkpoint: str, trigger: str | None, name: str, partitions: int | None = None
+    stream: DataFrame, run, checkpoint: str, trigger: str | None, name: str
 ) -> StreamingQuery:
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(run)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
-    with state_partitions(stream.sparkSession, partitions):
-        return writer.start()
+    return writer.start()
 
 
 def _echo_lines():
@@ -72,7 +71,6 @@ def monitor_stream(
     trigger: str | None = settings.POLL_INTERVAL,
     echo: bool = False,
     lines_root: str | None = None,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Turn landed polls into monitor events, appended to the event log at ``log_root``.
 
@@ -88,10 +86,10 @@ def monitor_stream(
         # Events are computed once per batch and cached for both logs.
         full = monitor.monitor_events(batch, sites, threshold).persist()
         cached[batch_id] = full
-        if lines_root is not None and not store.has_version(spark, lines_root, batch_id):
+        if lines_root is not None and not is_committed(store.commit_infos(spark, lines_root), checkpoint, batch_id):
             order = feed.poll_order(batch)
             lines = monitor.monitor_log_lines(full, order).select("line").coalesce(1)
-            store.commit(spark, lines_root, lines, mode=store.APPEND, fmt="text", version=batch_id)
+            store.commit(spark, lines_root, lines, mode=store.APPEND, fmt="text", info={"stream": checkpoint, "batch": batch_id})
         return full.select(*monitor.EVENT_COLUMNS)
 
     def release(batch_id: int) -> None:
@@ -99,8 +97,8 @@ def monitor_stream(
         if done is not None:
             done.unpersist()
 
-    run = commit_each_batch(log_root, events, echo=_echo_lines() if echo else None, after=release)
-    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "monitor", partitions)
+    run = commit_each_batch(log_root, checkpoint, events, polls=True, echo=_echo_lines() if echo else None, after=release)
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "monitor")
 
 
 def read_log_lines(spark: SparkSession, lines_root: str) -> DataFrame:
@@ -110,15 +108,14 @@ def read_log_lines(spark: SparkSession, lines_root: str) -> DataFrame:
 
 def live_readings_stream(
     spark: SparkSession, landed: str, out_root: str, checkpoint: str, trigger: str | None = settings.POLL_INTERVAL,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """The latest reading per site for each landed poll, appended to ``out_root``."""
 
     def latest(batch: DataFrame, batch_id: int) -> DataFrame:
         return feed.extract_live(batch)
 
-    run = commit_each_batch(out_root, latest)
-    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "live_readings", partitions)
+    run = commit_each_batch(out_root, checkpoint, latest, polls=True)
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "live_readings")
 
 
 def poll_history_stream(
@@ -128,7 +125,6 @@ def poll_history_stream(
     readings_root: str,
     checkpoint: str,
     trigger: str | None = settings.POLL_INTERVAL,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every landed poll's successful sites to the stored readings table as live rows.
 
@@ -136,12 +132,10 @@ def poll_history_stream(
     id, in poll order (earliest fetch, then poll id) and then registry order. The running largest
     id travels in each commit's info, so the table is scanned for it only once.
     """
-    base = store.latest_version(spark, readings_root)
-    offset = 0 if base is None else base + 1
 
     def next_id(batch_id: int) -> int:
         info = store.commit_info(spark, readings_root)
-        if info and "max_id" in info:
+        if info and info.get("max_id") is not None:
             return info["max_id"] + 1
         current = store.read_table(spark, readings_root, schemas.READINGS)
         return (current.agg(F.max("id")).first()[0] or 0) + 1
@@ -155,11 +149,11 @@ def poll_history_stream(
 
     def info(result: DataFrame, batch_id: int) -> dict:
         top = result.agg(F.max("id")).first()[0]
-        previous = store.commit_info(spark, readings_root) or {}
-        return {"max_id": top if top is not None else previous.get("max_id")}
+        # A batch in which every site failed adds no row; the table's largest id goes on.
+        return {"max_id": top if top is not None else next_id(batch_id) - 1}
 
-    run = commit_each_batch(readings_root, rows, info=info, version_offset=offset)
-    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "poll_history", partitions)
+    run = commit_each_batch(readings_root, checkpoint, rows, info=info, polls=True)
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "poll_history")
 
 
 def clean_readings_stream(
@@ -169,7 +163,6 @@ def clean_readings_stream(
     checkpoint: str,
     trigger: str | None = settings.POLL_INTERVAL,
     max_files: int | None = None,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Clean raw reading lines as their files land, keeping the first line per reading id.
 
@@ -184,9 +177,9 @@ def clean_readings_stream(
         fresh = first.join(seen, "reading_id", "left_anti")
         return cleaning.standardize_readings(fresh)
 
-    run = commit_each_batch(out_root, cleaned)
+    run = commit_each_batch(out_root, checkpoint, cleaned)
     stream = landed_files(spark, landed, schemas.RAW_READINGS, max_files=max_files)
-    return _start(stream, run, checkpoint, trigger, "clean_readings", partitions)
+    return _start(stream, run, checkpoint, trigger, "clean_readings")
 
 
 def data_quality_stream(
@@ -209,7 +202,7 @@ def data_quality_stream(
     def publish(batch: DataFrame, batch_id: int) -> DataFrame:
         return reports.with_quality_percentages(batch)
 
-    run = commit_each_batch(out_root, publish, mode=store.REPLACE)
+    run = commit_each_batch(out_root, checkpoint, publish, mode=store.REPLACE)
     writer = (
         counts.writeStream.queryName("data_quality")
         .outputMode("complete")
@@ -228,7 +221,6 @@ def site_values_stream(
     checkpoint: str,
     threshold: float = settings.BREACH_THRESHOLD,
     trigger: str | None = settings.POLL_INTERVAL,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the per-site history of numeric readings across polls (the state of new-breach alerts).
 
@@ -244,8 +236,8 @@ def site_values_stream(
             "poll_id", "city", "first_fetch", value.alias("pm2_5"), (value > F.lit(threshold)).alias("breached")
         )
 
-    run = commit_each_batch(history_root, values)
-    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "site_values", partitions)
+    run = commit_each_batch(history_root, checkpoint, values, polls=True)
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "site_values")
 
 
 def new_breaches_from_history(spark: SparkSession, history_root: str, sites: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:

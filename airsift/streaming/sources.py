@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airsift import schemas
 
-# How long after a poll file lands a second copy of it may still arrive and be recognised.
-DEFAULT_DUPLICATE_WINDOW = "7 days"
+# Poll files read in one micro-batch, so that a backlog does not make one huge batch.
+MAX_POLL_FILES = 500
 
 
 def landed_files(spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
@@ -19,20 +18,10 @@ def landed_files(spark: SparkSession, path: str, schema, fmt: str = "parquet", m
     return reader.load(path)
 
 
-def landed_responses(
-    spark: SparkSession, path: str, duplicate_window: str = DEFAULT_DUPLICATE_WINDOW, max_files: int | None = None
-) -> DataFrame:
-    """Landed feed responses, with repeated landings of a poll file dropped.
+def landed_responses(spark: SparkSession, path: str, max_files: int = MAX_POLL_FILES) -> DataFrame:
+    """Landed feed responses, at most ``max_files`` polls in a micro-batch.
 
-    A poll file lands atomically, so each micro-batch holds whole polls. A second landing of the
-    same file repeats its rows exactly, landing time included; those rows are dropped by their
-    (poll, site, attempt) key. The key state is kept for ``duplicate_window`` past each landing
-    time, so it does not grow with the history.
+    A poll file lands atomically, so each micro-batch holds whole polls. A file may land again at any
+    time; the sinks tell polls that they have handled by id, so no landing time makes a poll too late.
     """
-    stream = landed_files(spark, path, schemas.RESPONSES, max_files=max_files)
-    return (
-        stream.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-        .withWatermark("_landed", duplicate_window)
-        .dropDuplicatesWithinWatermark(["poll_id", "city", "attempt"])
-        .drop("_landed")
-    )
+    return landed_files(spark, path, schemas.RESPONSES, max_files=max_files)

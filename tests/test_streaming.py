@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from airsift import schemas
@@ -149,3 +151,40 @@ def test_restart_without_new_files_changes_nothing(spark, scratch, small_dir):
         jobs.monitor_stream(spark, f"{scratch}/polls/*", sites, f"{scratch}/events", f"{scratch}/cp2", trigger=None).awaitTermination()
     events = store.read_table(spark, f"{scratch}/events", schemas.MONITOR_EVENTS)
     assert events.count() == monitor.monitor_events(spark.createDataFrame(poll_rows(1, POLLS[1]), schemas.RESPONSES), sites).count()
+
+
+def test_first_landing_after_a_month_counts_and_relanding_does_not(spark, scratch):
+    landing, sites = f"{scratch}/landing", sites_frame(spark)
+    run = lambda: jobs.monitor_stream(spark, f"{landing}/*", sites, f"{scratch}/events", f"{scratch}/cp", trigger=None).awaitTermination()
+    land(spark, landing, "poll-1000", poll_rows(1000, POLLS[1]))
+    run()
+    land(spark, landing, "poll-1", poll_rows(1, POLLS[2]))
+    run()
+    land(spark, landing, "poll-1-again", poll_rows(1, POLLS[2], hours_late=2000))
+    run()
+    events = store.read_table(spark, f"{scratch}/events", schemas.MONITOR_EVENTS)
+    assert sorted(r.city for r in events.filter("poll_id = 1 AND level = 'ALERT'").collect()) == ["a", "b"]
+
+
+def test_poll_history_survives_outage_crash_and_other_writers(spark, scratch, monkeypatch):
+    landing, sites, table = f"{scratch}/landing", sites_frame(spark), f"{scratch}/readings"
+    run = lambda: jobs.poll_history_stream(spark, f"{landing}/*", sites, table, f"{scratch}/cp", trigger=None).awaitTermination()
+    commit = store.commit
+
+    def commit_and_die(*args, **kwargs):
+        commit(*args, **kwargs)
+        raise RuntimeError("the driver is lost between the table commit and the checkpoint")
+
+    commit(spark, table, spark.createDataFrame([(41, 1, "a", None, 1.0, 0, 0, "dirty")], schemas.READINGS))
+    land(spark, landing, "poll-3", poll_rows(3, POLLS[3]))
+    run()
+    land(spark, landing, "poll-4", poll_rows(4, POLLS[4]))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(store, "commit", commit_and_die)
+        run()
+    commit(spark, table, spark.createDataFrame([(99, 2, "b", None, 1.0, 0, 0, "dirty")], schemas.READINGS), mode=store.APPEND)
+    run()
+    land(spark, landing, "poll-2", poll_rows(2, POLLS[2]))
+    run()
+    rows = store.read_table(spark, table, schemas.READINGS).orderBy("id").collect()
+    assert [(r.id, r.city) for r in rows] == [(41, "a"), (42, "a"), (43, "b"), (44, "c"), (99, "b"), (100, "a"), (101, "b")]

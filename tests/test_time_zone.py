@@ -45,3 +45,21 @@ def test_wall_clock_inside_a_spring_forward_gap_is_kept(new_york):
     row = df.select(parse_mixed_timestamp(F.col("t")).alias("t"), parse_feed_hour(F.col("h")).alias("h")).first()
     assert row.t == datetime.datetime(2026, 3, 8, 2, 30)
     assert row.h == datetime.datetime(2026, 3, 8, 2, 0)
+
+
+def test_hours_across_a_clock_change(spark):
+    """New York has no 02:00 on 8 March 2026; zone-less readings go on from hour to hour."""
+    import datetime
+
+    from airsift import schemas
+    from airsift.operators import reports
+
+    hours = [datetime.datetime(2026, 3, 8, h) for h in (1, 2, 3)]
+    rows = [(i, i, "a", t, 20.0, 0, 0, "dirty") for i, t in enumerate(hours)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = reports.breach_episodes(spark.createDataFrame(rows, schemas.READINGS)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert len(found) == 1 and 3 in tuple(found[0])
