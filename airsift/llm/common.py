@@ -63,10 +63,14 @@ def order_buckets(df: DataFrame, key: str, buckets: int) -> Column:
 
 
 def worker_cache(name: str, max_entries: int) -> dict:
-    """A dict that a Python worker keeps from task to task; the older half goes when it has ``max_entries``."""
-    kept = sys.modules.setdefault("airsift_worker_caches", ModuleType("airsift_worker_caches"))
-    cache = kept.__dict__.setdefault(name, {})
-    if len(cache) >= max_entries:
-        for key in list(islice(cache, len(cache) // 2)):
-            del cache[key]
-    return cache
+    """A dict that a Python worker keeps from task to task; the older half goes when it has ``max_entries``.
+
+    A worker keeps one such dict: asking for another name drops the one before.
+    """
+    kept = sys.modules.setdefault("airsift_worker_cache", ModuleType("airsift_worker_cache"))
+    if getattr(kept, "owner", None) != name:
+        kept.owner, kept.cache = name, {}
+    if len(kept.cache) >= max_entries:
+        for key in list(islice(kept.cache, len(kept.cache) // 2)):
+            del kept.cache[key]
+    return kept.cache

@@ -36,7 +36,7 @@ MIN_PERCENT = 75
 MEETINGS = 4
 # The sketch has this many slices of this many counts, whatever the size of the corpus.
 SLICES, SLICE = 32, 1 << 16
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 _SHIFT = np.uint64(29)

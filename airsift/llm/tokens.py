@@ -11,7 +11,7 @@ import numpy as np
 from airsift.llm.common import worker_cache
 
 # Words whose ids a worker keeps.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
