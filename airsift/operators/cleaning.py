@@ -74,13 +74,16 @@ def clean_readings(
     return standardize_readings(keep_first_per_id(raw), outlier_threshold, keep_order)
 
 
-def cleaning_summary(raw: DataFrame, outlier_threshold: float = settings.OUTLIER_THRESHOLD) -> DataFrame:
+def cleaning_summary(
+    raw: DataFrame, outlier_threshold: float = settings.OUTLIER_THRESHOLD, cleaned: DataFrame | None = None
+) -> DataFrame:
     """Repeated ids removed, rows kept, and kept rows flagged missing or outlier.
 
     One aggregate over the raw rows (only counted) and the cleaned rows together, so the raw
-    count needs no column data and no second job.
+    count needs no column data and no second job. ``cleaned`` may give the cleaned rows, if they are at hand.
     """
-    cleaned = clean_readings(raw, outlier_threshold=outlier_threshold)
+    if cleaned is None:
+        cleaned = clean_readings(raw, outlier_threshold=outlier_threshold)
     raw_side = raw.select(
         F.lit(1).alias("_raw"), F.lit(None).cast("boolean").alias("is_missing"), F.lit(None).cast("boolean").alias("is_outlier")
     )

@@ -39,6 +39,11 @@ def parse_payload(body: Column) -> tuple[Column, Column]:
     return obj, F.from_json(body, ARRAYS_SCHEMA, {"allowSingleQuotes": "false"})
 
 
+def _is_one_value(body: Column) -> Column:
+    """Whether nothing follows the body's first JSON value; the parser alone would ignore it."""
+    return F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})) == 1
+
+
 def latest_non_null(df: DataFrame, times: Column, texts: Column, types: Column) -> DataFrame:
     """Add ``_latest``: the last position holding a non-null value, arrays aligned at their ends.
 
@@ -75,7 +80,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     # row rather than once per reference.
     df = responses.select(
         "poll_id", "city", "attempt", "fetched_at", "transport_error", "http_status",
-        obj.alias("_obj"), arrays.alias("_arr"),
+        obj.alias("_obj"), arrays.alias("_arr"), _is_one_value(F.col("body")).alias("_one"),
     )
     value_types = F.transform(
         F.try_variant_get(F.col("_obj.hourly"), "$.pm2_5", "array<variant>"),
@@ -84,7 +89,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     times, texts = F.col("_arr.hourly.time"), F.col("_arr.hourly.pm2_5")
     df = df.select(
         "*",
-        (F.col("_obj").isNotNull() & F.col("_obj._corrupt").isNull()).alias("_is_object"),
+        (F.col("_obj").isNotNull() & F.col("_obj._corrupt").isNull() & F.coalesce("_one", F.lit(False))).alias("_is_object"),
         (_empty(times) | _empty(texts)).alias("_no_data"),
         F.coalesce(value_types, F.array().cast("array<string>")).alias("_types"),
     )
@@ -192,6 +197,22 @@ def poll_order(responses: DataFrame) -> DataFrame:
     return polls.withColumn("poll_rank", F.row_number().over(order).cast("long"))
 
 
+def poll_places(responses: DataFrame) -> DataFrame:
+    """Every poll with its place in poll order, for sorting and comparing polls.
+
+    As :func:`poll_order`, but ``poll_rank`` is the sort key itself, (first_fetch, poll_id), not a position: no
+    window over all polls is needed.
+    """
+    polls = responses.groupBy("poll_id").agg(F.min("fetched_at").alias("first_fetch"))
+    return polls.withColumn("poll_rank", F.struct("first_fetch", "poll_id"))
+
+
+def latest_poll(responses: DataFrame) -> int | None:
+    """Id of the last poll in poll order; None without responses."""
+    last = poll_places(responses).orderBy(F.desc("poll_rank")).first()
+    return last["poll_id"] if last else None
+
+
 def poll_landing_delays(responses: DataFrame) -> DataFrame:
     """Per poll: its fetch span, when its file landed, how late, and how many copies landed.
 

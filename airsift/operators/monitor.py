@@ -192,23 +192,14 @@ def alert_counts_by_site(events: DataFrame, sites: DataFrame, poll_rank: DataFra
     )
 
 
-def site_poll_values(responses: DataFrame, poll_rank: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
-    """Per (poll, site) decided ok with a numeric value: the value, whether it breached, poll rank."""
-    ok = feed.resolve_attempts(responses).filter((F.col("outcome") == "ok") & F.col("value_is_number"))
-    value = F.col("pm2_5").try_cast("double")
-    return ok.join(poll_rank.select("poll_id", "poll_rank"), "poll_id").select(
-        "poll_id", "city", "poll_rank", value.alias("pm2_5"), (value > F.lit(threshold)).alias("breached")
-    )
-
-
-def new_breach_alerts(values: DataFrame, sites: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
+def new_breach_alerts(values: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
     """Alerts only where a site newly crosses the threshold, judged in poll order.
 
-    ``values`` is :func:`site_poll_values`: every site decided ok with a numeric value, the
-    same sites the monitor alerts on. A breach is new unless the site's latest earlier poll
+    ``values`` holds every site decided ok with a numeric value, the same sites the monitor
+    alerts on, with the poll's place in poll order as ``poll_rank``. A breach is new unless the site's latest earlier poll
     with a numeric reading also breached; polls where it failed neither reset nor continue a
-    breach. The lag window holds one row per poll of one site. ``sites`` is accepted for
-    symmetry with the other monitor reports; alerts are not limited to the registry.
+    breach. The lag window holds one row per poll of one site. Alerts are not limited to
+    the registry.
     """
     by_site = Window.partitionBy("city").orderBy("poll_rank")
     before = F.lag("breached").over(by_site)

@@ -79,12 +79,13 @@ def failed_sites(responses: DataFrame, sites: DataFrame, resolved: DataFrame | N
     return not_ok.unionByName(absent)
 
 
-def fetch_summary(responses: DataFrame, sites: DataFrame) -> DataFrame:
+def fetch_summary(responses: DataFrame, sites: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Per poll: registry sites that succeeded and failed, failed names in registry order.
 
     The names list per poll is bounded by the registry size.
     """
-    resolved = feed.resolved_table(responses)
+    if resolved is None:
+        resolved = feed.resolved_table(responses)
     registry = sites.select("city", "site_order")
     polls = responses.select("poll_id").distinct()
     succeeded = (

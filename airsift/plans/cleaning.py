@@ -3,13 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airsift.operators import cleaning
+from airsift.session import scratch_path, stage
 from airsift.sources import csv_files
 from airsift.sources.tables import read_raw_readings
 
 
 def clean_dirty_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One cleaned, flagged row per reading id of the messy readings table."""
-    return cleaning.clean_readings(read_raw_readings(spark, tables_dir))
+    """One cleaned, flagged row per reading id of the messy readings table.
+
+    The run also writes the rows as CSV and prints what cleaning removed and flagged.
+    """
+    raw = read_raw_readings(spark, tables_dir)
+    cleaned = write_cleaned(spark, raw, scratch_path(spark, "cleaned-csv"))
+    n = cleaning.cleaning_summary(raw, cleaned=cleaned).first()
+    print(f"removed {n['duplicates_removed']} repeated ids, kept {n['cleaned_rows']} rows: {n['missing_count']} missing, {n['outlier_count']} outliers")
+    return cleaned
+
+
+def write_cleaned(spark: SparkSession, raw: DataFrame, output_root: str) -> DataFrame:
+    """Clean ``raw`` once, replace the cleaned CSV output at ``output_root`` and return the rows."""
+    cleaned = stage(cleaning.clean_readings(raw), "cleaned")
+    csv_files.write_csv(spark, cleaned, output_root)
+    return cleaned
 
 
 def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,5 +38,4 @@ def clean_file(spark: SparkSession, raw_csv_path: str, output_root: str) -> Data
     Returns the cleaning summary of this run.
     """
     raw = csv_files.read_raw_csv(spark, raw_csv_path)
-    csv_files.write_csv(spark, cleaning.clean_readings(raw), output_root)
-    return cleaning.cleaning_summary(raw)
+    return cleaning.cleaning_summary(raw, cleaned=write_cleaned(spark, raw, output_root))

@@ -20,7 +20,8 @@ def dashboard_reports(readings: DataFrame, anchor: datetime.datetime = settings.
     """The four exported reports, keyed by export name."""
     return {
         "breaches": reports.breaches(readings),
-        "trend": reports.trend_labels(readings, anchor),
+        # Its aggregate runs spread out, not in the one task that writes the file.
+        "trend": reports.trend_labels(readings, anchor).repartition(1),
         "ranking": reports.site_ranking_export(readings),
         "data_quality": reports.data_quality(readings),
     }

@@ -1,4 +1,8 @@
-"""Feed and monitor jobs over the landed responses of a tables folder."""
+"""Feed and monitor jobs over the landed responses of a tables folder.
+
+The ``*_job`` functions take explicit paths for what they write; the two-argument functions run the same job
+with a new folder under the session's shared folder.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from airsift import schemas, settings
 from airsift.functions.times import micros_between, parse_feed_hour
 from airsift.operators import feed, monitor, polls
+from airsift.session import scratch_path
 from airsift.sources import csv_files, store
 from airsift.sources.tables import read_responses, read_sites
 
@@ -24,8 +29,31 @@ def resolve_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest reading per site and poll, for sites that succeeded."""
-    return feed.extract_live(read_responses(spark, tables_dir))
+    """The latest reading per site and poll, for sites that succeeded.
+
+    The run also stages the live snapshot and a report of failed sites, and prints what it counted.
+    """
+    return extract_live_job(spark, read_responses(spark, tables_dir), read_sites(spark, tables_dir), scratch_path(spark, "live"))
+
+
+def extract_live_job(spark: SparkSession, responses: DataFrame, sites: DataFrame, root: str) -> DataFrame:
+    """Live readings of all polls; the latest poll's are staged as CSV at ``root``/snapshot.
+
+    If no site succeeded in the latest poll, the staged snapshot stays as it was. ``root``/report is replaced with
+    the registry sites that succeeded and failed per poll, the failed ones by name.
+    """
+    resolved = feed.resolved_table(responses)
+    live = feed.live_snapshot(resolved)
+    wrote = _stage_snapshot(spark, live, feed.latest_poll(responses), f"{root}/snapshot")
+    store.commit(spark, f"{root}/report", polls.fetch_summary(responses, sites, resolved))
+    report = store.read_table(spark, f"{root}/report", schemas.FETCH_SUMMARY)
+    n = report.agg(F.count("*").alias("polls"), F.sum("succeeded").alias("ok"), F.sum("failed").alias("failed")).first()
+    print(f"{n['polls']} polls: {n['ok'] or 0} readings, {n['failed'] or 0} failures; snapshot {'written' if wrote else 'kept'}")
+    return live
+
+
+def _stage_snapshot(spark: SparkSession, live: DataFrame, poll_id: int | None, root: str) -> bool:
+    return csv_files.write_live_snapshot(spark, live.filter(F.col("poll_id") == F.lit(poll_id)).drop("poll_id"), root)
 
 
 def failed_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,12 +106,6 @@ def site_outage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polls.site_outage_runs(read_responses(spark, tables_dir), read_sites(spark, tables_dir))
 
 
-def monitor_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every monitor event of every landed poll (the batch form of the monitor)."""
-    events = monitor.monitor_events(read_responses(spark, tables_dir), read_sites(spark, tables_dir))
-    return events.select(*monitor.EVENT_COLUMNS)
-
-
 def monitor_once_job(
     spark: SparkSession,
     responses: DataFrame,
@@ -99,8 +121,7 @@ def monitor_once_job(
     are printed on the driver.
     """
     if poll_id is None:
-        latest = feed.poll_order(responses).orderBy(F.col("poll_rank").desc()).select("poll_id").first()
-        poll_id = latest["poll_id"] if latest else None
+        poll_id = feed.latest_poll(responses)
     if poll_id is None:
         return spark.createDataFrame([], schemas.MONITOR_EVENTS)
     rows = responses.filter(F.col("poll_id") == F.lit(poll_id))
@@ -109,7 +130,8 @@ def monitor_once_job(
     else:
         events = monitor.monitor_events(rows, sites, threshold).select(*monitor.EVENT_COLUMNS)
     if log_root is not None:
-        store.commit(spark, log_root, events, mode=store.APPEND)
+        version = store.commit(spark, log_root, events, mode=store.APPEND)
+        events = store.read_since(spark, log_root, schemas.MONITOR_EVENTS, version)
     if echo:
         for line in events.select("message").toLocalIterator():
             print(line["message"])
@@ -117,15 +139,31 @@ def monitor_once_job(
 
 
 def monitor_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monitor events of the latest poll."""
-    return monitor_once_job(spark, read_responses(spark, tables_dir), read_sites(spark, tables_dir), echo=False)
+    """The monitor events of the latest poll, as appended to an event log and echoed."""
+    log_root = scratch_path(spark, "monitor-events")
+    return monitor_once_job(spark, read_responses(spark, tables_dir), read_sites(spark, tables_dir), log_root=log_root)
 
 
 def monitor_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every monitor event as its log line, in log order."""
-    responses = read_responses(spark, tables_dir)
-    events = monitor.monitor_events(responses, read_sites(spark, tables_dir))
-    return monitor.monitor_log_lines(events, feed.poll_order(responses))
+    """Every monitor event as its log line, in log order, as appended to a text log and echoed."""
+    lines_root = scratch_path(spark, "monitor-lines")
+    return monitor_log_lines_job(spark, read_responses(spark, tables_dir), read_sites(spark, tables_dir), lines_root)
+
+
+def monitor_log_lines_job(
+    spark: SparkSession, responses: DataFrame, sites: DataFrame, lines_root: str, echo: bool = True
+) -> DataFrame:
+    """Append the log lines of all polls in ``responses`` to the text log at ``lines_root``.
+
+    The log's files follow the order of the lines. With ``echo`` the lines are printed on the driver, one partition
+    of them at a time.
+    """
+    lines = monitor.monitor_log_lines(monitor.monitor_events(responses, sites), feed.poll_places(responses))
+    store.commit(spark, lines_root, lines.select("line"), mode=store.APPEND, fmt="text")
+    if echo:
+        for row in lines.select("line").toLocalIterator():
+            print(row["line"])
+    return lines
 
 
 def alert_counts_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,20 +171,10 @@ def alert_counts_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = read_responses(spark, tables_dir)
     sites = read_sites(spark, tables_dir)
     events = monitor.monitor_events(responses, sites)
-    return monitor.alert_counts_by_site(events, sites, feed.poll_order(responses))
-
-
-def new_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts only where a site newly crosses the threshold, in poll order (batch form)."""
-    responses = read_responses(spark, tables_dir)
-    values = monitor.site_poll_values(responses, feed.poll_order(responses))
-    return monitor.new_breach_alerts(values, read_sites(spark, tables_dir))
+    return monitor.alert_counts_by_site(events, sites, feed.poll_places(responses))
 
 
 def write_live_snapshot_job(spark: SparkSession, responses: DataFrame, root: str) -> bool:
     """Stage the live snapshot of the latest poll as CSV, only if a site succeeded."""
-    latest = feed.poll_order(responses).orderBy(F.col("poll_rank").desc()).select("poll_id").first()
-    if latest is None:
-        return False
-    snapshot = feed.extract_live(responses.filter(F.col("poll_id") == F.lit(latest["poll_id"])))
-    return csv_files.write_live_snapshot(spark, snapshot.drop("poll_id"), root)
+    poll_id = feed.latest_poll(responses)
+    return _stage_snapshot(spark, feed.extract_live(responses.filter(F.col("poll_id") == F.lit(poll_id))), poll_id, root)

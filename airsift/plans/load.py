@@ -153,20 +153,27 @@ def load_readings_job(spark: SparkSession, tables_dir: str, root: str) -> DataFr
     )
 
 
+def _report_load(table: DataFrame) -> DataFrame:
+    n = reports.load_summary(table).first()
+    print(f"loaded {n['live_rows']} live and {n['dirty_rows']} dirty rows, {n['total_rows']} in total")
+    return table
+
+
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the readings table from the staged live snapshot and the messy readings file."""
-    return load_readings_job(spark, tables_dir, scratch_path(spark, "readings"))
+    return _report_load(load_readings_job(spark, tables_dir, scratch_path(spark, "readings")))
 
 
 def ingest_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the readings table straight from landed responses and the messy readings file."""
-    return ingest_job(
+    table = ingest_job(
         spark,
         read_responses(spark, tables_dir),
         read_raw_readings(spark, tables_dir),
         read_sites(spark, tables_dir),
         scratch_path(spark, "readings"),
     )
+    return _report_load(table)
 
 
 def append_cleaned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,8 +188,3 @@ def upsert_dirty_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "readings")
     adopt_readings(spark, tables_dir, root)
     return upsert_dirty_job(spark, read_raw_readings(spark, tables_dir), root)
-
-
-def load_summary_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per source and in total of a freshly loaded table."""
-    return reports.load_summary(load_readings(spark, tables_dir))

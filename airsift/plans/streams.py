@@ -66,12 +66,14 @@ def append_poll_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New-breach alerts over every landed poll, from the per-site history the stream keeps."""
+    """New-breach alerts over every landed poll, from the per-site history the stream keeps.
+
+    The stream also appends each alert to an event log beside that history.
+    """
     run = scratch_path(spark, "breaches")
-    sites = read_sites(spark, tables_dir)
-    query = jobs.site_values_stream(spark, landed_glob(tables_dir, "responses"), f"{run}/history", f"{run}/checkpoint", trigger=None)
+    query = jobs.site_values_stream(spark, landed_glob(tables_dir, "responses"), f"{run}/history", f"{run}/checkpoint", trigger=None, alerts_root=f"{run}/alerts")
     _drain(query)
-    return jobs.new_breaches_from_history(spark, f"{run}/history", sites)
+    return jobs.new_breaches_from_history(spark, f"{run}/history")
 
 
 def stream_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

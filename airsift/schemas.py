@@ -147,3 +147,21 @@ DATA_QUALITY = T.StructType(
         T.StructField("pct_outlier", T.DoubleType()),
     ]
 )
+
+FETCH_SUMMARY = T.StructType(
+    [
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("succeeded", T.LongType()),
+        T.StructField("failed", T.LongType()),
+        T.StructField("failed_sites", T.StringType()),
+    ]
+)
+
+BREACH_ALERTS = T.StructType(
+    [
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("pm2_5", T.DoubleType()),
+        T.StructField("threshold", T.DoubleType()),
+    ]
+)

@@ -87,7 +87,7 @@ def monitor_stream(
         full = monitor.monitor_events(batch, sites, threshold).persist()
         cached[batch_id] = full
         if lines_root is not None and not is_committed(store.commit_infos(spark, lines_root), checkpoint, batch_id):
-            order = feed.poll_order(batch)
+            order = feed.poll_places(batch)
             lines = monitor.monitor_log_lines(full, order).select("line").coalesce(1)
             store.commit(spark, lines_root, lines, mode=store.APPEND, fmt="text", info={"stream": checkpoint, "batch": batch_id})
         return full.select(*monitor.EVENT_COLUMNS)
@@ -221,11 +221,13 @@ def site_values_stream(
     checkpoint: str,
     threshold: float = settings.BREACH_THRESHOLD,
     trigger: str | None = settings.POLL_INTERVAL,
+    alerts_root: str | None = None,
 ) -> StreamingQuery:
     """Keep the per-site history of numeric readings across polls (the state of new-breach alerts).
 
     Each landed poll adds, per site decided ok with a numeric value, its value, whether it
-    breached, and the poll's earliest fetch time (its place in poll order).
+    breached, and the poll's earliest fetch time (its place in poll order). With ``alerts_root`` the
+    new breaches that it shows are appended to that event log.
     """
 
     def values(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -236,12 +238,32 @@ def site_values_stream(
             "poll_id", "city", "first_fetch", value.alias("pm2_5"), (value > F.lit(threshold)).alias("breached")
         )
 
-    run = commit_each_batch(history_root, checkpoint, values, polls=True)
+    def log(_: DataFrame) -> None:
+        log_new_breaches(spark, history_root, alerts_root, threshold)
+
+    if alerts_root is not None:
+        # A run that ended between its last history commit and the log left alerts to add.
+        log_new_breaches(spark, history_root, alerts_root, threshold)
+    run = commit_each_batch(history_root, checkpoint, values, polls=True, echo=log if alerts_root is not None else None)
     return _start(landed_responses(spark, landed), run, checkpoint, trigger, "site_values")
 
 
-def new_breaches_from_history(spark: SparkSession, history_root: str, sites: DataFrame, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
+def log_new_breaches(
+    spark: SparkSession, history_root: str, alerts_root: str, threshold: float = settings.BREACH_THRESHOLD
+) -> None:
+    """Append the new-breach alerts that the log at ``alerts_root`` doesn't hold yet.
+
+    Nothing is taken back: an alert stays in the log if a late poll shows that the breach was not new.
+    """
+    logged = store.read_table(spark, alerts_root, schemas.BREACH_ALERTS).select("poll_id", "city")
+    alerts = new_breaches_from_history(spark, history_root, threshold).join(logged, ["poll_id", "city"], "left_anti").persist()
+    if not alerts.isEmpty():
+        store.commit(spark, alerts_root, alerts, mode=store.APPEND)
+    alerts.unpersist()
+
+
+def new_breaches_from_history(spark: SparkSession, history_root: str, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
     """New-breach alerts over the kept history, judged in poll order (late polls included)."""
     history = store.read_table(spark, history_root, schemas.SITE_POLL_VALUES)
     ranked = history.withColumn("poll_rank", F.struct("first_fetch", "poll_id"))
-    return monitor.new_breach_alerts(ranked, sites, threshold)
+    return monitor.new_breach_alerts(ranked, threshold)

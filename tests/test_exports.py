@@ -8,7 +8,8 @@ import json
 
 from airsift import schemas
 from airsift.plans import export
-from airsift.plans.feed import write_live_snapshot_job
+from airsift.plans.cleaning import write_cleaned
+from airsift.plans.feed import extract_live_job, monitor_log_lines_job, monitor_once_job, write_live_snapshot_job
 from airsift.sources import csv_files, store
 
 T0 = datetime.datetime(2026, 7, 1, 10, 0)
@@ -59,3 +60,49 @@ def test_dashboard_csvs_have_headers_plain_times_and_empty_nulls(spark, small_di
     assert all(",," in line for line in insufficient)
     again = {r.report: r.rows for r in export.export_job(spark, read_readings(spark, small_dir), scratch).collect()}
     assert again == counts
+
+
+def registry(spark, *cities):
+    return spark.createDataFrame([(i + 1, c, 0.0, 0.0) for i, c in enumerate(cities)], "site_order int, city string, lat double, lon double")
+
+
+def test_extraction_stages_the_latest_poll_and_reports_failures(spark, scratch, capsys):
+    polls = responses(spark, {1: {"a": 20.0, "b": None}, 2: {"a": 7.0, "b": 8.0}})
+    live = extract_live_job(spark, polls, registry(spark, "a", "b", "c"), scratch)
+    assert sorted((r.poll_id, r.city, r.pm2_5) for r in live.collect()) == [(1, "a", "20.0"), (2, "a", "7.0"), (2, "b", "8.0")]
+    staged = csv_files.read_written_csv(spark, f"{scratch}/snapshot", schemas.LIVE_STAGED)
+    assert sorted((r.city, r.pm2_5) for r in staged.collect()) == [("a", "7.0"), ("b", "8.0")]
+    report = store.read_table(spark, f"{scratch}/report", schemas.FETCH_SUMMARY)
+    assert sorted(tuple(r) for r in report.collect()) == [(1, 1, 2, "b, c"), (2, 2, 1, "c")]
+    assert "2 polls: 3 readings, 3 failures; snapshot written" in capsys.readouterr().out
+
+
+def test_monitor_cycle_appends_its_events_and_echoes_them(spark, scratch, capsys):
+    polls = responses(spark, {1: {"a": 20.0}, 2: {"a": 40.0}})
+    for _ in range(2):
+        events = monitor_once_job(spark, polls, registry(spark, "a", "b"), log_root=scratch)
+        assert sorted((r.poll_id, r.level, r.city) for r in events.collect()) == [(2, "ALERT", "a"), (2, "WARNING", "b")]
+    assert store.read_table(spark, scratch, schemas.MONITOR_EVENTS).count() == 4
+    assert "could not fetch a reading for b this poll" in capsys.readouterr().out
+
+
+def test_log_lines_are_kept_as_text_and_echoed(spark, scratch, capsys):
+    lines = monitor_log_lines_job(spark, responses(spark, {1: {"a": 20.0}, 2: {"a": 4.0}}), registry(spark, "a", "b"), scratch)
+    expected = [
+        "WARNING — could not fetch a reading for b this poll",
+        "ALERT — a PM2.5 = 20.0 exceeds 15.0 µg/m³ threshold",
+        "WARNING — could not fetch a reading for b this poll",
+        "OK — no city exceeded 15.0 µg/m³ this poll",
+    ]
+    assert [r.line for r in lines.collect()] == expected
+    assert capsys.readouterr().out.splitlines()[-4:] == expected
+    written = store.read_table(spark, scratch, spark.createDataFrame([], "value string").schema)
+    assert sorted(r.value for r in written.collect()) == sorted(expected)
+
+
+def test_cleaned_rows_are_written_as_csv(spark, scratch):
+    # Made-up raw lines.
+    raw = spark.createDataFrame([(1, 7, " pune", "2024-02-03 04:00:00", "10.0"), (2, 7, "pune", None, "1")], schemas.RAW_READINGS)
+    cleaned = write_cleaned(spark, raw, scratch).collect()
+    assert [(r.reading_id, r.city, r.pm2_5) for r in cleaned] == [(7, "Pune", 10.0)]
+    assert csv_files.read_written_csv(spark, scratch, schemas.CLEANED_READINGS).collect() == cleaned

@@ -45,6 +45,7 @@ def test_payload_cases(spark):
         response(1, "l", 1, ""),
         response(1, "m", 1, json.dumps({"hourly": {"time": ["t1"]}})),
         response(1, "n", 1, "null"),
+        response(1, "o", 1, body(["t1"], [1]) + " done"),
     ]
     live = {r.city: (r.reading_time, r.pm2_5) for r in feed.extract_live(frame(spark, rows)).collect()}
     assert live == {"a": ("t2", "2.5"), "b": ("t1", "0"), "c": ("t3", "2"), "e": ("t2", "x")}
@@ -59,6 +60,7 @@ def test_payload_cases(spark):
     assert got[("l", 1)] == ("malformed", False)
     assert got[("m", 1)] == ("no_data", False)
     assert got[("n", 1)] == ("malformed", False)
+    assert got[("o", 1)] == ("malformed", False)
 
 
 def test_quoted_value_is_text_not_number(spark):

@@ -74,13 +74,18 @@ def test_monitor_stream_equals_batch_and_replays_add_nothing(spark, scratch):
 
 
 def test_new_breach_history_judges_late_polls_in_poll_order(spark, scratch):
-    landing, sites = f"{scratch}/landing", sites_frame(spark)
+    landing = f"{scratch}/landing"
     for poll in (1, 2, 3, 5, 4):
         land(spark, landing, f"poll-{poll}", poll_rows(poll, POLLS[poll]))
-        jobs.site_values_stream(spark, f"{landing}/*", f"{scratch}/history", f"{scratch}/cp", trigger=None).awaitTermination()
-    got = sorted((r.poll_id, r.city) for r in jobs.new_breaches_from_history(spark, f"{scratch}/history", sites).collect())
+        jobs.site_values_stream(
+            spark, f"{landing}/*", f"{scratch}/history", f"{scratch}/cp", trigger=None, alerts_root=f"{scratch}/alerts"
+        ).awaitTermination()
+    got = sorted((r.poll_id, r.city) for r in jobs.new_breaches_from_history(spark, f"{scratch}/history").collect())
     # a breaches in 1 and 2 (2 is not new), fails in 3, is below in 4, breaches anew in 5.
     assert got == [(1, "a"), (2, "b"), (5, "a"), (5, "b"), (5, "c")]
+    # The log holds each alert once, whichever batch showed it.
+    logged = store.read_table(spark, f"{scratch}/alerts", schemas.BREACH_ALERTS)
+    assert sorted((r.poll_id, r.city) for r in logged.collect()) == got
 
 
 def test_live_stream_and_poll_history(spark, scratch):
