@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from itertools import chain
 
@@ -12,6 +13,9 @@ from airsift.llm.common import worker_cache
 
 # Words whose ids a worker keeps.
 CACHE_WORDS = 600_000
+# White space to Python, but not to the tokenizer, and what makes a word in a text that holds it.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def tokenizer_json(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -39,7 +43,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text, closed with ``end_id``; a null text is empty."""
-        words = [(text or "").split() for text in texts]
+        words = [WORD.findall(text) if SEPARATORS.search(text) else text.split() for text in (t or "" for t in texts)]
         cache = worker_cache(self.name, CACHE_WORDS)
         new = list(set(chain.from_iterable(words)).difference(cache))
         for i in range(0, len(new), 10_000):

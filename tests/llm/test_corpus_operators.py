@@ -14,7 +14,7 @@ from airsift.llm import extraction, fingerprints, mixing, packing, quality, secr
 from airsift.llm.tokens import tokenizer_json
 
 SCHEMA = "doc_id long, text string, source string, length int, copies string"
-TEXTS = ["Hello, World! it's 42 <|endoftext|> déjà VU", None, "", " \n\t", "naïve ﬁ Ⅷ İstanbul ΣΑΣ", "word " * 9000, "tie", "tie", "x" * 3000]
+TEXTS = ["Hello, World! it's 42 <|endoftext|> déjà VU", None, "", " \n\t", "naïve ﬁ Ⅷ İstanbul ΣΑΣ", "word " * 9000, "tie", "tie", "x" * 3000, "a\x1cb \x1f."]
 
 
 @pytest.fixture
