@@ -55,22 +55,29 @@ def weekly_averages(
 
     Both means come from one aggregate pass with conditional inputs; a week with no values is null.
     """
+    sums = valid_readings(readings).groupBy("city").agg(*_week_sums(F.col("pm2_5"), anchor, period_days))
+    return sums.select("city", *_week_means())
+
+
+def _week_sums(value: Column, anchor: datetime.datetime, period_days: int = settings.TREND_PERIOD_DAYS) -> list[Column]:
     this_start = _ts(anchor - datetime.timedelta(days=period_days))
     last_start = _ts(anchor - datetime.timedelta(days=2 * period_days))
     t = F.col("reading_time")
-    this_week = F.when(t >= this_start, F.col("pm2_5"))
-    last_week = F.when((t >= last_start) & (t < this_start), F.col("pm2_5"))
-    sums = valid_readings(readings).groupBy("city").agg(
+    this_week = F.when(t >= this_start, value)
+    last_week = F.when((t >= last_start) & (t < this_start), value)
+    return [
         means.exact_sum(this_week).alias("s_this"),
         means.exact_count(this_week).alias("n_this"),
         means.exact_sum(last_week).alias("s_last"),
         means.exact_count(last_week).alias("n_last"),
-    )
-    return sums.select(
-        "city",
+    ]
+
+
+def _week_means() -> list[Column]:
+    return [
         means.rounded_mean(F.col("s_this"), F.col("n_this")).alias("avg_this_week"),
         means.rounded_mean(F.col("s_last"), F.col("n_last")).alias("avg_last_week"),
-    )
+    ]
 
 
 def worsening_sites(readings: DataFrame, anchor: datetime.datetime | None = None) -> DataFrame:
@@ -86,14 +93,16 @@ def worsening_sites(readings: DataFrame, anchor: datetime.datetime | None = None
 
 def trend_labels(readings: DataFrame, anchor: datetime.datetime = settings.TREND_ANCHOR) -> DataFrame:
     """Every city's week-over-week trend: Worse, Better or same, or Insufficient data."""
-    weeks = weekly_averages(readings, anchor)
+    return weekly_averages(readings, anchor).withColumn("trend", _trend())
+
+
+def _trend() -> Column:
     this_week, last_week = F.col("avg_this_week"), F.col("avg_last_week")
-    label = (
+    return (
         F.when(this_week.isNull() | last_week.isNull(), F.lit("Insufficient data"))
         .when(this_week > last_week, F.lit("Worse"))
         .otherwise(F.lit("Better or same"))
     )
-    return weeks.withColumn("trend", label)
 
 
 def _site_sums(readings: DataFrame) -> DataFrame:
@@ -115,10 +124,6 @@ def site_ranking(readings: DataFrame) -> DataFrame:
     Ranks compare the unrounded mean, so equal displayed means can rank apart; a city whose mean
     is null ranks last. The window runs over one row per city.
     """
-    return _ranked(readings).orderBy(F.col("avg_pm2_5").desc_nulls_last(), F.col("rank_byavg"), F.col("city"))
-
-
-def _ranked(readings: DataFrame) -> DataFrame:
     sums = _site_sums(readings)
     key = means.mean_rank_key(F.col("total"), F.col("n"))
     order = Window.orderBy(F.col("_key").desc_nulls_last())
@@ -127,7 +132,8 @@ def _ranked(readings: DataFrame) -> DataFrame:
         .withColumn("rank_byavg", F.rank().over(order))
         .withColumn("denserank_byavg", F.dense_rank().over(order))
     )
-    return ranked.select("city", "avg_pm2_5", "rank_byavg", "denserank_byavg")
+    ranked = ranked.select("city", "avg_pm2_5", "rank_byavg", "denserank_byavg")
+    return ranked.orderBy(F.col("avg_pm2_5").desc_nulls_last(), F.col("rank_byavg"), F.col("city"))
 
 
 def site_ranking_export(readings: DataFrame) -> DataFrame:
@@ -137,11 +143,15 @@ def site_ranking_export(readings: DataFrame) -> DataFrame:
 
 def quality_counts(readings: DataFrame, keys: tuple[str, ...] = ("city", "source")) -> DataFrame:
     """Row, missing and outlier counts per key, over every row."""
-    return readings.groupBy(*keys).agg(
+    return readings.groupBy(*keys).agg(*_quality_sums())
+
+
+def _quality_sums() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("total_readings"),
         F.sum("is_missing").cast("long").alias("missing_count"),
         F.sum("is_outlier").cast("long").alias("outlier_count"),
-    )
+    ]
 
 
 def with_quality_percentages(counts: DataFrame) -> DataFrame:
@@ -244,18 +254,24 @@ def weekly_means_series(readings: DataFrame, anchor: datetime.datetime = setting
 def site_scorecard(readings: DataFrame, sites: DataFrame, anchor: datetime.datetime = settings.TREND_ANCHOR) -> DataFrame:
     """One dashboard line per registry site: ranking, trend label and data quality.
 
-    Each part is aggregated to one row per city before the joins, so the joins are between
-    per-city tables; cities outside the registry drop out.
+    All parts come from one pass over the readings, aggregated to one row per city before ranks
+    are given. Cities outside the registry count in the ranking, then drop out; a city without
+    valid readings has neither rank nor trend.
     """
-    ranking = _ranked(readings).select("city", "avg_pm2_5", F.col("rank_byavg").alias("rank_by_avg"))
-    trend = trend_labels(readings, anchor)
-    quality = quality_counts(readings, keys=("city",))
-    card = (
-        sites.select("site_order", "city")
-        .join(ranking, "city", "left")
-        .join(trend, "city", "left")
-        .join(quality, "city", "left")
+    value = F.when(is_valid(), F.col("pm2_5"))
+    sums = readings.groupBy("city").agg(
+        means.exact_sum(value).alias("total"),
+        means.exact_count(value).alias("n"),
+        F.count_if(is_valid()).alias("valid_rows"),
+        *_week_sums(value, anchor),
+        *_quality_sums(),
     )
+    # Cities without valid readings have no mean, so they come last and move no other rank.
+    rank = F.rank().over(Window.orderBy(means.mean_rank_key(F.col("total"), F.col("n")).desc_nulls_last()))
+    cities = sums.select("*", means.rounded_mean(F.col("total"), F.col("n")).alias("avg_pm2_5"), rank.alias("_rank"), *_week_means())
+    has_valid = F.col("valid_rows") > 0
+    cities = cities.withColumns({"rank_by_avg": F.when(has_valid, F.col("_rank")), "trend": F.when(has_valid, _trend())})
+    card = sites.select("site_order", "city").join(cities, "city", "left")
     total = F.coalesce(F.col("total_readings"), F.lit(0).cast("long"))
     missing = F.coalesce(F.col("missing_count"), F.lit(0).cast("long"))
     return card.select(

@@ -57,3 +57,8 @@ def test_windows_run_over_aggregates(spark, small_dir, job):
 def test_aggregates_are_partial_before_the_shuffle(spark, small_dir):
     text = plan_text(reports.data_quality(spark, small_dir))
     assert "partial_count" in text and "partial_sum" in text
+
+
+def test_scorecard_reads_the_readings_once(spark, small_dir):
+    text = plan_text(reports.site_scorecard(spark, small_dir))
+    assert text.count("/readings.parquet") == 1

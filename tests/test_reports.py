@@ -105,3 +105,41 @@ def test_percentiles_are_within_their_rank_bound(spark, medium_dir):
             assert got in vs
             assert sum(1 for v in vs if v <= got) >= rank - err
             assert sum(1 for v in vs if v < got) <= rank + err - 1
+
+
+def test_scorecard_lines(spark):
+    """Ranks count cities outside the registry; a city without valid readings has no rank or trend."""
+    df = readings(spark, [
+        ("a", day(20), 10.0, 0, 0), ("a", day(25), 20.0, 0, 0), ("a", day(25), 5000.0, 0, 1),
+        ("b", day(25), 12.0, 0, 0), ("b", day(26), None, 1, 0),
+        ("c", day(25), None, 1, 0), ("elsewhere", day(25), 99.0, 0, 0), ("e", day(25), None, 0, 0),
+    ])
+    sites = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e")], "site_order int, city string")
+    assert [tuple(r) for r in reports.site_scorecard(df, sites, ANCHOR).collect()] == [
+        (1, "a", 15.0, 2, 20.0, 10.0, "Worse", 3, 0, 1, 0.0),
+        (2, "b", 12.0, 3, 12.0, None, "Insufficient data", 2, 1, 0, 50.0),
+        (3, "c", None, None, None, None, None, 1, 1, 0, 100.0),
+        (4, "d", None, None, None, None, None, 0, 0, 0, None),
+        (5, "e", None, 4, None, None, "Insufficient data", 1, 0, 0, 0.0),
+    ]
+
+
+def test_breach_summary_lines(spark):
+    df = readings(spark, [
+        ("a", day(1), 15.0, 0, 0), ("a", day(2), 15.1, 0, 0), ("a", day(3), 600.0, 0, 1),
+        ("a", day(4), 20.0, 0, 0, "live"), ("b", day(5), None, 1, 0),
+    ])
+    assert sorted(tuple(r) for r in reports.breach_summary_by_site(df).collect()) == [
+        ("a", "dirty", 2, 1, 600.0, day(3)),
+        ("a", "live", 1, 0, 20.0, day(4)),
+    ]
+
+
+def test_hourly_profile_and_gaps(spark):
+    df = readings(spark, [
+        ("a", day(1, 5), 10.0, 0, 0), ("a", day(2, 5, 30), 11.0, 0, 0), ("a", day(2, 6), 7.0, 0, 0),
+        ("a", day(2, 7), 900.0, 0, 1), ("a", None, 3.0, 0, 0),
+    ])
+    assert sorted(tuple(r) for r in reports.site_hourly_profile(df).collect()) == [("a", 5, 10.5, 2), ("a", 6, 7.0, 1)]
+    assert [tuple(r) for r in reports.site_data_gaps(df, 23).collect()] == [("a", day(1, 6), day(2, 4), 23)]
+    assert reports.site_data_gaps(df).isEmpty()
