@@ -26,11 +26,6 @@ RETRYABLE = ("timeout", "connection_error", "http_error")
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def distinct_attempts(responses: DataFrame) -> DataFrame:
-    """One row per (poll, site, attempt); repeated landings of a poll file are identical copies."""
-    return responses.dropDuplicates(["poll_id", "city", "attempt"])
-
-
 def parse_payload(body: Column) -> tuple[Column, Column]:
     """The body's two parses: as an object whose ``hourly`` is a variant (with a corrupt-record
     field set for anything that is not a JSON object), and as the hourly arrays in text form.
@@ -120,9 +115,13 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
 
 def attempt_outcomes(responses: DataFrame) -> DataFrame:
-    """Audit view: one row per distinct (poll, site, attempt) with its outcome."""
-    classified = classify_responses(distinct_attempts(responses))
-    return classified.select("poll_id", "city", "attempt", "outcome", "retryable")
+    """Audit view: one row per distinct (poll, site, attempt) with its outcome.
+
+    Repeated landings of a poll file are identical copies. They are dropped after the bodies were
+    classified where they lie, so that no body is shuffled.
+    """
+    classified = classify_responses(responses).select("poll_id", "city", "attempt", "outcome", "retryable")
+    return classified.dropDuplicates(["poll_id", "city", "attempt"])
 
 
 def resolve_attempts(responses: DataFrame, max_attempts: int = settings.MAX_ATTEMPTS) -> DataFrame:

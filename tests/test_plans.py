@@ -62,3 +62,9 @@ def test_aggregates_are_partial_before_the_shuffle(spark, small_dir):
 def test_scorecard_reads_the_readings_once(spark, small_dir):
     text = plan_text(reports.site_scorecard(spark, small_dir))
     assert text.count("/readings.parquet") == 1
+
+
+def test_response_bodies_are_not_shuffled(spark, small_dir):
+    lines = plan_text(feed.classify_responses(spark, small_dir)).splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert not any("body" in line for line in lines[: exchange + 2])
