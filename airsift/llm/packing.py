@@ -9,7 +9,6 @@ length, not by the number of documents; Spark deals the pieces of each length ou
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,14 +23,14 @@ SEQUENCE_TOKENS = 4096
 # Pieces of one length are numbered in this many groups, so that no length is ranked by a single task.
 RANK_GROUPS = 64
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(docs: DataFrame, content: str, end_id: int = 1, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut each document's ids into pieces of at most ``sequence_tokens``; a null text is empty.
 
-    Returns doc_id, piece, start, length and ids_crc32 per piece. Every row of ``docs`` gives pieces of
-    its own, rows with null or repeated ids too.
+    Returns doc_id, piece, start, length and ids per piece; ``ids`` holds the token ids as little-endian unsigned
+    32-bit numbers. Every row of ``docs`` gives pieces of its own, rows with null or repeated ids too.
     """
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
@@ -42,9 +41,9 @@ def token_pieces(docs: DataFrame, content: str, end_id: int = 1, sequence_tokens
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist(), end_id)):
                 for k, start in enumerate(range(0, len(ids), sequence_tokens)):
                     part = ids[start : start + sequence_tokens]
-                    rows.append((doc_id, k, start, len(part), zlib.crc32(part)))
+                    rows.append((doc_id, k, start, len(part), part.tobytes()))
             columns = list(zip(*rows)) or [()] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
             names = [x.split()[0] for x in PIECE_SCHEMA.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
@@ -144,11 +143,12 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def packed_documents(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Cut ``docs`` into token pieces and pack them."""
+    """Cut ``docs`` into token pieces and pack them: each piece with its ids, its sequence and its offset there."""
     bound_batches(docs.sparkSession)
     return pack(stage(token_pieces(docs, tokenizer_json(), sequence_tokens=sequence_tokens), "pieces"), sequence_tokens)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences of at most 4096 tokens: one row per piece with its place."""
-    return packed_documents(read_table(spark, tables_dir, "documents"))
+    """Pack all documents into sequences of at most 4096 tokens: one row per piece with its place and its ids' checksum."""
+    packed = packed_documents(read_table(spark, tables_dir, "documents"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -67,6 +67,15 @@ def test_packing_places_every_piece_once(docs):
     assert len(sequences) == -(-sum(expected) // 4096)
 
 
+def test_packed_pieces_hold_the_ids_of_their_texts(docs):
+    pieces = {}
+    for r in packing.packed_documents(docs.where("doc_id < 9")).collect():
+        ids = np.frombuffer(r["ids"], dtype="<u4").tolist()
+        assert len(ids) == r["length"]
+        pieces.setdefault(r["doc_id"], []).append((r["start"], ids))
+    assert {i: [x for _, ids in sorted(p) for x in ids] for i, p in pieces.items()} == {i: whole_ids(t) for i, t in enumerate(TEXTS[:9])}
+
+
 def test_plans_fill_sequences():
     rng = random.Random(1)
     counts = {n: rng.randrange(1, 9) for n in rng.sample(range(1, 101), 60)}
