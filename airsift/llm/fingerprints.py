@@ -1,10 +1,10 @@
 """Document fingerprints by winnowing: a small, position-keeping sample of a text's k-gram hashes.
 
 Of every window of consecutive k-gram hashes the smallest is kept, the rightmost of equal ones. Two texts that
-share a passage of at least ``window + k - 1`` characters therefore share a kept hash. Windows grow with the
-text, in powers of two, so that a fingerprint holds some 64 to 128 hashes however long the text is. What a
-wider window keeps is part of what a narrower one keeps, so fingerprints of unlike windows are compared at the
-wider one.
+share a passage of at least ``window + k - 1`` characters therefore share a kept hash. No window is wider than
+32 hashes, so a shared passage of 39 characters is found in texts of any length, and fingerprints grow with the
+text. Short texts have narrower windows, in powers of two, to keep enough hashes. What a wider window keeps is part
+of what a narrower one keeps, so fingerprints of unlike windows are compared at the wider one.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from airsift.llm.common import id_order, order_buckets, partitions, read_table
 
 K = 8
+# Texts too short for this many of the widest windows side by side have narrower ones.
 KEPT = 32
+WIDEST = 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(2**64 - 1)
 
@@ -76,7 +78,7 @@ class Fingerprint:
     @classmethod
     def of(cls, text: str | None, k: int = K, kept: int = KEPT) -> Fingerprint:
         keys = gram_hashes(text or "", k)
-        window = 1 << max(1, (len(keys) // kept).bit_length() - 1)
+        window = min(WIDEST, 1 << max(1, (len(keys) // kept).bit_length() - 1))
         places = winnow(keys, window)
         return cls(len(keys), window, places, keys[places])
 

@@ -125,11 +125,27 @@ def test_edits_are_compared_with_the_next_document(docs):
     assert sorted((r["n_chars"], r["edited_sha256"]) for r in rows) == sorted(expected)
     assert all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in rows)
     assert len({r["fingerprint"] for r in rows if r["doc_id"] in (6, 7)}) == 1
-    # Fingerprints of unlike windows are compared at the wider one.
     long = "".join(random.Random(1).choices("abcdefgh ", k=9000))
     assert fingerprints.Fingerprint.of(long).likeness(fingerprints.Fingerprint.of(long[:4000])) > 0.4
 
 
+@pytest.mark.parametrize("sizes", [(20_000, 20_000), (130_000, 300), (130_000, 1500), (300, 300)])
+def test_a_shared_passage_is_found_in_texts_of_any_length(sizes):
+    rng = random.Random(6)
+    fresh = lambda letters, n: "".join(rng.choices(letters, k=n))
+    a, b = fresh("abcdefgh ", sizes[0]), fresh("stuvwxyz ", sizes[1])
+    for _ in range(20):
+        passage = fresh("klmnopqr", 39)
+        one, other = (fingerprints.Fingerprint.of(t[:i] + passage + t[i:]) for t in (a, b) for i in [rng.randrange(len(t))])
+        assert one.likeness(other) > 0
+
+
+def test_fingerprints_of_unlike_windows_are_compared_at_the_wider_one():
+    text = "".join(random.Random(1).choices("abcdefgh ", k=1500))
+    whole, part = fingerprints.Fingerprint.of(text), fingerprints.Fingerprint.of(text[:700])
+    assert whole.window > part.window and whole.likeness(part) > 0.4
+
+
 def plain_spans(text):
     """The three base kinds by regular expressions over the whole text."""
     found = [(m.start(), 0, m.end()) for m in secrets.ASSIGN.finditer(text) if len(m[2]) >= 6]
