@@ -3,7 +3,8 @@
 Equal strings must meet to be found, without sorting the whole corpus in one place. In every string of the length
 looked for, one position is marked by content alone: the smallest hash of a short gram. Equal strings have equal
 marks, so the texts around marks that occur twice are dealt out by mark, and each task builds a suffix array of what
-it gets. The sort has two stages: only suffixes not greater than their successor are sorted directly; all others are
+it gets. Where one mark has too much distinct text around it, such as a common line, its strings are dealt out again by
+more of the bytes that they share. The sort has two stages: only suffixes not greater than their successor are sorted directly; all others are
 put in order by one scan over the buckets of first bytes. Common prefixes of neighbours then show the repeats.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -150,10 +152,66 @@ def cut_spans(text: str | None, spans: list | None, length: int = LENGTH) -> tup
     return b"".join([*out, data[at:]]), n
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def halves(segment: bytes, at: int, width: int, length: int = LENGTH) -> Iterator[tuple[int, int, int, bytes]]:
+    """Part the strings of ``segment`` by whether they reach further to the left or to the right of their common bytes.
+
+    All its strings of ``length`` bytes hold the ``width`` bytes from ``at`` on. Each half holds half of the missing bytes
+    more. Yields per half its key, where it begins in ``segment``, where its common bytes begin in it, and the half.
+    """
+    more = (length - width + 1) // 2
+    cut = at - more + 1
+    last = len(segment) - length
+    for side, low, high, begin in ((b"l", 0, min(last, cut - 1), at - more), (b"r", max(0, cut), last, at)):
+        if low <= high:
+            key = hashlib.blake2b(side + segment[begin : begin + width + more], digest_size=8).digest()
+            yield int.from_bytes(key, "little", signed=True), low, begin - low, segment[low : high + length]
+
+
+def bounded_groups(segments: DataFrame, length: int = LENGTH, most: int = CHUNK) -> tuple[DataFrame, list[DataFrame]]:
+    """Distinct segments (mark, code, n, segment), with at most ``most`` bytes of them to a mark, or a single one.
+
+    Marks with more are parted into halves with marks of their own, again and again; in the end a half is one string.
+    Also returns, per time, which half (code) begins where (start) in which segment (parent).
+    """
+    rows = segments.select("mark", "code", "segment", F.lit(1).cast("long").alias("n"), F.lit(None).cast("long").alias("at"), (F.col("last") - F.col("first") + length).alias("size"))
+    ready, links, width = [], [], GRAM
+    while True:
+        distinct = rows.groupBy("mark", "code").agg(F.sum("n").alias("n"), F.max("segment").alias("segment"), F.max("at").alias("at"))
+        sizes = rows.groupBy("mark", "code").agg(F.max("size").alias("size")).groupBy("mark").agg(F.sum("size").alias("size"))
+        crowded = stage(sizes.where(F.col("size") > most).select("mark"), "crowded-marks") if width < length else None
+        if crowded is None or crowded.isEmpty():
+            ready.append(distinct.drop("at"))
+            break
+        crowded = small_side(crowded)
+        ready.append(distinct.join(crowded, "mark", "left_anti").drop("at"))
+
+        def part(batches: Iterator[pa.RecordBatch], width: int = width) -> Iterator[pa.RecordBatch]:
+            names = ["parent", "start", "mark", "code", "segment", "n", "at", "size"]
+            types = [pa.binary(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+            for batch in batches:
+                out = []
+                for mark, parent, n, segment, at in zip(*(batch.column(c).to_pylist() for c in ("mark", "code", "n", "segment", "at"))):
+                    if at is None:  # the mark is the rightmost of equal grams in the first string
+                        hashes = gram_hashes(np.frombuffer(segment[:length], np.uint8)).view(np.int64)
+                        at = int(np.flatnonzero(hashes == mark)[-1])
+                    for key, start, begin, half in halves(segment, at, width, length):
+                        # Salted, so that a half never has the code of a segment that it was parted from.
+                        code = hashlib.blake2b(half, digest_size=16, salt=width.to_bytes(16, "little")).digest()
+                        out.append((parent, start, key, code, half, n, begin, len(half)))
+                columns = list(zip(*out)) or [()] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+        schema = "parent binary, start long, mark long, code binary, segment binary, n long, at long, size long"
+        rows = stage(distinct.join(crowded, "mark", "left_semi").mapInArrow(part, schema), "segment-halves")
+        links.append(rows.select("parent", "start", "code"))
+        width += (length - width + 1) // 2
+    return reduce(DataFrame.unionByName, ready), links
+
+
+def repeated_spans(texts: DataFrame, length: int = LENGTH, most: int = CHUNK) -> DataFrame:
     """Where strings of ``length`` bytes begin that begin elsewhere too: (u, v, first, last) per run of starts.
 
-    ``texts`` holds distinct texts with their keys u and v.
+    ``texts`` holds distinct texts with their keys u and v. No mark has more than ``most`` bytes sorted at a time.
     """
 
     def find_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,10 +248,10 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     segments = stage(texts.join(wanted, ["u", "v"]).mapInArrow(cut_segments, schema), "repeated-segments")
 
     # Equal segments are sorted once; of these every start is repeated.
-    distinct = segments.groupBy("mark", "code").agg(F.count("*").alias("n"), F.max("segment").alias("segment"))
+    distinct, links = bounded_groups(segments, length, most)
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
+        held, size, last, alone = [], 0, None, False
 
         def repeats() -> pa.RecordBatch:
             out = []
@@ -207,20 +265,28 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
         for batch in batches:
             for mark, code, n, segment in zip(*(batch.column(c).to_pylist() for c in ("mark", "code", "n", "segment"))):
+                if mark != last and alone:  # nothing equals what has a mark of its own
+                    size -= len(held.pop()[2])
                 if size >= CHUNK and mark != last:
                     yield repeats()
                     held, size = [], 0
                 held.append((code, n, segment))
-                size, last = size + len(segment), mark
+                size, last, alone = size + len(segment), mark, mark != last and n == 1
+        if alone:
+            held.pop()
         if held:
             yield repeats()
 
     dealt = distinct.repartition(partitions(texts.sparkSession), "mark").sortWithinPartitions("mark")
     found = dealt.mapInArrow(sort_suffixes, "code binary, low long, high long")
+    for link in reversed(links):
+        found = stage(found, "repeats-in-halves")
+        whole = link.join(small_side(found), "code").select(F.col("parent").alias("code"), (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))
+        found = found.unionAll(whole)
     return segments.drop("segment", "mark").join(found, "code").select("u", "v", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last"))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, most: int = CHUNK) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, ``kept`` (the bytes left), n_removed and n_spans.
 
     Strings are judged on the input texts as UTF-8; matches never cross documents. A null text is empty. A text that
@@ -233,7 +299,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = stage(long.groupBy("u", "v").agg(F.count("*").alias("n"), F.min("doc_id").alias("rep")).where("n > 1").drop("n"), "text-copies")
     marked = texts.join(small_side(copies.withColumn("copy", F.lit(True))), ["u", "v"], "left")
     pool = marked.where((F.col("n_bytes") >= length) & (F.col("copy").isNull() | F.col("doc_id").eqNullSafe(F.col("rep"))))
-    spans = stage(repeated_spans(pool.select("u", "v", "text"), length), "repeated-spans")
+    spans = stage(repeated_spans(pool.select("u", "v", "text"), length, most), "repeated-spans")
     spans = spans.groupBy("u", "v").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     @F.pandas_udf("kept binary, n_spans long")

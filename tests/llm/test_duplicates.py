@@ -72,13 +72,15 @@ def test_one_document_of_each_group_stays(spark):
     assert ids.count(None) == 1
 
 
-@pytest.mark.parametrize("length", [400, 300])
-def test_repeated_passages_match_brute_force(spark, length):
+@pytest.mark.parametrize("length, most", [(400, repeats.CHUNK), (300, repeats.CHUNK), (400, 3000), (300, 1)])
+def test_repeated_passages_match_brute_force(spark, length, most):
     rng = random.Random(length)
     fresh = lambda n: "".join(rng.choices("abcdé \n", k=n))
     passage = fresh(500)
     made = [fresh(900), fresh(50) + passage + fresh(70), passage[20:] + fresh(300), "a" * 950, "zyx" * 200, None, "", "short", "short"]
     made += [made[0], fresh(200) + passage[:250] + "!" + passage[250:], passage[:310] + fresh(9)]
+    # A line and a passage that stand amid different text in many documents.
+    made += [fresh(400) + part + fresh(400) for part in (passage[100:320], passage[:450]) for _ in range(12)]
     data = [(t or "").encode() for t in made]
     seen: dict[bytes, int] = {}
     for d in data:
@@ -93,10 +95,22 @@ def test_repeated_passages_match_brute_force(spark, length):
         spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         expected.append((n, len(d), bytes(b for b, g in zip(d, gone) if not g), spans, sum(gone)))
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(made)], "doc_id long, text string, mark int")
-    found = repeats.without_repeats(docs, length).select("doc_id", "n_bytes", "kept", "n_spans", "n_removed")
+    found = repeats.without_repeats(docs, length, most).select("doc_id", "n_bytes", "kept", "n_spans", "n_removed")
     assert sorted((a, b, bytes(c), d, e) for a, b, c, d, e in found.collect()) == expected
 
 
+def test_no_mark_has_more_text_than_is_sorted_at_a_time(spark):
+    rng = random.Random(8)
+    fresh = lambda n: bytes(rng.choices(b"abcdefgh", k=n))
+    line = fresh(300)
+    mark = int(repeats.gram_hashes(np.frombuffer(line[134:166], np.uint8)).view(np.int64)[0])
+    rows = [(mark, 0, 368, bytes([i]) * 16, fresh(234) + line + fresh(234)) for i in range(40)]
+    segments = spark.createDataFrame(rows, "mark long, first long, last long, code binary, segment binary")
+    groups, links = repeats.bounded_groups(segments, 400, 5000)
+    found = groups.groupBy("mark").agg({"segment": "count"}).collect()
+    assert links and max(r[1] for r in found) * 400 <= 5000
+
+
 def test_two_stage_sort_orders_suffixes():
     rng = random.Random(5)
     for letters in ("ab", "abcdefgh", "a"):
