@@ -74,6 +74,26 @@ def clean_readings(
     return standardize_readings(keep_first_per_id(raw), outlier_threshold, keep_order)
 
 
+def conflicting_lines(raw: DataFrame) -> DataFrame:
+    """Repeated lines that contradict the line kept for their reading id, once both are cleaned.
+
+    Columns: ingest_seq, reading_id, kept_ingest_seq, the line's own cleaned city, reading_time and pm2_5, and
+    ``value_lost``: the kept line has no usable value, but this one has. Only ids with more than one line are kept from
+    the counting pass, so all other lines leave at the join.
+    """
+    line = F.struct("ingest_seq", "city", "reading_time", "pm2_5")
+    repeated = raw.groupBy("reading_id").agg(F.min_by(line, "ingest_seq").alias("_kept"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    kept = standardize_readings(repeated.select("reading_id", "_kept.*"), keep_order=True)
+    kept = kept.select("reading_id", *[F.col(c).alias(f"kept_{c}") for c in ("ingest_seq", "city", "reading_time", "pm2_5")])
+    others = raw.join(kept.select("reading_id", "kept_ingest_seq"), "reading_id").filter(F.col("ingest_seq") != F.col("kept_ingest_seq"))
+    pairs = standardize_readings(others.drop("kept_ingest_seq"), keep_order=True).join(kept, "reading_id")
+    agrees = [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in ("city", "reading_time", "pm2_5")]
+    lost = (F.col("kept_pm2_5").isNull() & F.col("pm2_5").isNotNull()).alias("value_lost")
+    return pairs.filter(~(agrees[0] & agrees[1] & agrees[2])).select(
+        "ingest_seq", "reading_id", "kept_ingest_seq", "city", "reading_time", "pm2_5", lost
+    )
+
+
 def cleaning_summary(
     raw: DataFrame, outlier_threshold: float = settings.OUTLIER_THRESHOLD, cleaned: DataFrame | None = None
 ) -> DataFrame:

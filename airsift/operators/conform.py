@@ -112,13 +112,10 @@ def validate_required(table: DataFrame, required: tuple[str, ...] = ("city", "so
 
 
 def enforce_schema(df: DataFrame) -> DataFrame:
-    """Columns in table order and types; absent flag columns default to 0."""
-    columns = []
-    for field in schemas.READINGS.fields:
-        if field.name in df.columns:
-            columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in ("is_missing", "is_outlier"):
-            columns.append(F.lit(0).cast(field.dataType).alias(field.name))
-        else:
-            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*columns)
+    """Columns in table order and types; absent flag columns default to 0, any other absent column is an error."""
+    flags = ("is_missing", "is_outlier")
+    absent = [c for c in schemas.READINGS_COLUMNS if c not in df.columns and c not in flags]
+    if absent:
+        raise ValueError(f"required columns are absent: {absent}")
+    column = lambda f: F.col(f.name) if f.name in df.columns else F.lit(0)
+    return df.select(*[column(f).cast(f.dataType).alias(f.name) for f in schemas.READINGS.fields])

@@ -8,30 +8,43 @@ small attempt records, so nothing scales with the length of a body or the number
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airsift import settings
 from airsift.functions.times import micros_between
+from airsift.operators.ids import rank_in_order
 
 # The body as an object whose ``hourly`` member is kept as a variant; parsing fails (and the
 # corrupt-record field is set) for anything that is not a JSON object.
 OBJECT_SCHEMA = "struct<hourly: variant, _corrupt: string>"
 
-# The two hourly arrays as text. Numbers keep their JSON spelling, strings are unquoted and
-# JSON null becomes SQL null.
+# The two hourly arrays as text: strings are unquoted and JSON null becomes SQL null.
 ARRAYS_SCHEMA = "struct<hourly: struct<time: array<string>, pm2_5: array<string>>>"
 
+# A JSON string, or a number that stands outside of strings.
+STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9][0-9.eE+-]*)'
+
 RETRYABLE = ("timeout", "connection_error", "http_error")
 NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
+def quote_numbers(body: Column) -> Column:
+    """The body with its numbers as strings, so that parsing leaves their spelling (12.50, 1e2) alone.
+
+    Numbers and strings are matched together, so digits within strings stay as they are. Each match is followed by the
+    number between two control characters, which valid JSON never holds as such: empty pairs go, the others become quotes.
+    """
+    marked = F.regexp_replace(body, STRING_OR_NUMBER, "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+
+
 def parse_payload(body: Column) -> tuple[Column, Column]:
     """The body's two parses: as an object whose ``hourly`` is a variant (with a corrupt-record
-    field set for anything that is not a JSON object), and as the hourly arrays in text form.
-    A missing key gives a null array; other keys are ignored."""
+    field set for anything that is not a JSON object), and as the hourly arrays in text form, numbers as
+    they are written. A missing key gives a null array; other keys are ignored."""
     obj = F.from_json(body, OBJECT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
-    return obj, F.from_json(body, ARRAYS_SCHEMA, {"allowSingleQuotes": "false"})
+    return obj, F.from_json(quote_numbers(body), ARRAYS_SCHEMA, {"allowSingleQuotes": "false"})
 
 
 def _is_one_value(body: Column) -> Column:
@@ -43,7 +56,8 @@ def latest_non_null(df: DataFrame, times: Column, texts: Column, types: Column)
     """Add ``_latest``: the last position holding a non-null value, arrays aligned at their ends.
 
     ``_latest`` is a struct (t, v, ty) or null; positions present in only one array are ignored.
-    The reversed, equal-length arrays are materialized first and zipped in one pass.
+    The reversed, equal-length arrays are materialized first and zipped in one pass; those of times and
+    values stay as ``t`` and ``v``.
     """
     k = F.least(F.size(times), F.size(texts))
     staged = df.select(
@@ -54,7 +68,7 @@ def latest_non_null(df: DataFrame, times: Column, texts: Column, types: Column)
     )
     zipped = F.arrays_zip(F.col("t"), F.col("v"), F.col("ty"))
     latest = F.get(F.filter(zipped, lambda x: x["v"].isNotNull()), 0)
-    return staged.select("*", latest.alias("_latest")).drop("t", "v", "ty")
+    return staged.select("*", latest.alias("_latest")).drop("ty")
 
 
 def _empty(arr: Column) -> Column:
@@ -62,13 +76,14 @@ def _empty(arr: Column) -> Column:
     return F.coalesce(F.size(arr), F.lit(-1)) <= 0
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame, hours: bool = False) -> DataFrame:
     """Name the outcome of every attempt and carry the latest value of successful ones.
 
     Outcome, first rule that applies: the transport error; ``http_error`` for status 400 or
     above; ``malformed`` if the body is not a JSON object; ``no_data`` if either hourly array is
     absent, null or empty; ``all_null`` if no aligned position holds a value; else ``ok``.
-    Adds ``reading_time``, ``pm2_5`` (the value's JSON text) and ``value_is_number``.
+    Adds ``reading_time``, ``pm2_5`` (the value's JSON text) and ``value_is_number``; with ``hours`` also
+    the ``hours`` themselves, an array of (t, v) texts from the last to the first.
     """
     obj, arrays = parse_payload(F.col("body"))
     # Each step is its own column so the parsed body and the array scan are computed once per
@@ -111,6 +126,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         F.when(ok, latest["t"]).alias("reading_time"),
         F.when(ok, latest["v"]).alias("pm2_5"),
         F.when(ok, F.coalesce(latest["ty"].rlike(NUMBER_TYPES), F.lit(False))).alias("value_is_number"),
+        *([F.when(ok, F.arrays_zip("t", "v")).alias("hours")] if hours else []),
     )
 
 
@@ -124,16 +140,18 @@ def attempt_outcomes(responses: DataFrame) -> DataFrame:
     return classified.dropDuplicates(["poll_id", "city", "attempt"])
 
 
-def resolve_attempts(responses: DataFrame, max_attempts: int = settings.MAX_ATTEMPTS) -> DataFrame:
+def resolve_attempts(responses: DataFrame, max_attempts: int = settings.MAX_ATTEMPTS, hours: bool = False) -> DataFrame:
     """Per (poll, site): the first final outcome within ``max_attempts``, else ``exhausted``.
 
     Each group holds at most ``max_attempts`` distinct attempts, so the per-group list is bounded
     and the decision is made with array functions on it. Columns: poll_id, city, outcome,
-    attempt (null when exhausted), attempts, fetched_at, reading_time, pm2_5, value_is_number.
+    attempt (null when exhausted), attempts, fetched_at, reading_time, pm2_5, value_is_number and, with ``hours``,
+    all hours of the deciding response.
     """
-    classified = classify_responses(responses)
+    classified = classify_responses(responses, hours)
+    extra = ["hours"] if hours else []
     record = F.struct(
-        "attempt", "retryable", "outcome", "fetched_at", "reading_time", "pm2_5", "value_is_number"
+        "attempt", "retryable", "outcome", "fetched_at", "reading_time", "pm2_5", "value_is_number", *extra
     )
     # Only the first attempts enter the set (collect_set skips the nulls), so a group holds at
     # most max_attempts records however often a site was retried or its poll file re-landed;
@@ -158,6 +176,7 @@ def resolve_attempts(responses: DataFrame, max_attempts: int = settings.MAX_ATTE
         decided["reading_time"].alias("reading_time"),
         decided["pm2_5"].alias("pm2_5"),
         decided["value_is_number"].alias("value_is_number"),
+        *[decided[name].alias(name) for name in extra],
     )
 
 
@@ -188,12 +207,11 @@ def extract_live(responses: DataFrame) -> DataFrame:
 def poll_order(responses: DataFrame) -> DataFrame:
     """Every poll with its position: by earliest fetch time, then poll id.
 
-    Columns: poll_id, first_fetch, poll_rank (1..n, dense). The ranking window runs over one row
-    per poll, not per response.
+    Columns: poll_id, first_fetch, poll_rank (1..n, dense).
     """
     polls = responses.groupBy("poll_id").agg(F.min("fetched_at").alias("first_fetch"))
-    order = Window.orderBy("first_fetch", "poll_id")
-    return polls.withColumn("poll_rank", F.row_number().over(order).cast("long"))
+    age = micros_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("first_fetch"))
+    return rank_in_order(polls, age, ["first_fetch", "poll_id"], "poll_rank")
 
 
 def poll_places(responses: DataFrame) -> DataFrame:

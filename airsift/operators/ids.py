@@ -98,6 +98,26 @@ def _ranged_ids(df, order, id_column, start, partitions, required):
     return out, sum(r["_n"] for r in counts)
 
 
+def rank_in_order(df: DataFrame, key: Column, order: list[Column | str], rank_column: str) -> DataFrame:
+    """Add ``rank_column`` numbering rows 1, 2, ... in ``order`` (unique), for keys with gaps of any size.
+
+    ``key`` is a whole number that never falls in this order. Buckets are cut at its approximate quantiles, so they
+    hold about equally many rows however the keys are spread, and are a pure function of the key. Each row's rank is its
+    place in its bucket after the rows of the buckets before.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = df.agg(F.percentile_approx(key, [i / n for i in range(1, n)], 100 * n)).first()[0] if n > 1 else None
+    bucket = F.lit(0)
+    if cuts:
+        bounds = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts))])
+        bucket = F.size(F.filter(bounds, lambda c: c <= F.coalesce(key, F.lit(-(2**63)))))
+    bucketed = df.withColumn("_bucket", bucket.cast("long"))
+    offsets = F.broadcast(_offsets(df.sparkSession, _count_buckets(bucketed, (), F.lit(0).cast("long")), 0))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    ranked = bucketed.withColumn("_pos", place).join(offsets, "_bucket")
+    return ranked.withColumn(rank_column, F.col("_offset") + F.col("_pos")).drop("_bucket", "_pos", "_offset", "_first")
+
+
 def number_in_order(
     df: DataFrame,
     order: list[Column | str],

@@ -10,6 +10,7 @@ week), never over reading-level data.
 from __future__ import annotations
 
 import datetime
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -308,12 +309,16 @@ _EPOCH = datetime.datetime(1970, 1, 1)
 _HOUR_MICROS = 3600 * 1_000_000
 
 
+def _hour_index() -> Column:
+    """Number of the reading's clock hour since 1970."""
+    micros = micros_between(_ts(_EPOCH), F.col("reading_time"))
+    return ((micros - F.pmod(micros, F.lit(_HOUR_MICROS))) / F.lit(_HOUR_MICROS)).cast("long")
+
+
 def _hourly_means(readings: DataFrame) -> DataFrame:
     """One row per city and clock hour with a valid value: hour index, hour start, mean in tenths."""
     rows = valid_readings(readings).filter(F.col("reading_time").isNotNull() & F.col("pm2_5").isNotNull())
-    micros = micros_between(_ts(_EPOCH), F.col("reading_time"))
-    hour_index = ((micros - F.pmod(micros, F.lit(_HOUR_MICROS))) / F.lit(_HOUR_MICROS)).cast("long")
-    hourly = rows.groupBy("city", hour_index.alias("hour_index")).agg(
+    hourly = rows.groupBy("city", _hour_index().alias("hour_index")).agg(
         means.exact_sum(F.col("pm2_5")).alias("total"),
         means.exact_count(F.col("pm2_5")).alias("n"),
     )
@@ -359,3 +364,75 @@ def site_data_gaps(readings: DataFrame, min_hours: int = 24) -> DataFrame:
         (_ts(_EPOCH) + F.make_dt_interval(F.lit(0), (F.col("hour_index") - 1).cast("int"))).alias("gap_end"),
         F.col("missing_hours").cast("long").alias("missing_hours"),
     )
+
+
+def compare_sources(readings: DataFrame) -> DataFrame:
+    """Per city, live against cleaned readings over the clock hours that have both.
+
+    Hourly means are rounded before they are averaged or compared, so that each hour weighs the same. One aggregate per
+    city and hour holds the sums of both sources.
+    """
+    rows = valid_readings(readings).filter(F.col("reading_time").isNotNull())
+    sources = {"live": settings.SOURCE_LIVE, "dirty": settings.SOURCE_DIRTY}
+    sums = []
+    for name, source in sources.items():
+        value = F.when(F.col("source") == source, F.col("pm2_5"))
+        sums += [means.exact_sum(value).alias(f"_{name}"), means.exact_count(value).alias(f"_n_{name}")]
+    hourly = rows.groupBy("city", _hour_index().alias("_hour")).agg(*sums)
+    hourly = hourly.filter((F.col("_n_live") > 0) & (F.col("_n_dirty") > 0))
+    live, dirty = (means.mean_tenths(F.col(f"_{name}"), F.col(f"_n_{name}")) for name in sources)
+    shared = hourly.select("city", live.alias("_live"), dirty.alias("_dirty")).groupBy("city").agg(
+        F.count(F.lit(1)).alias("shared_hours"), F.sum("_live").alias("_live"), F.sum("_dirty").alias("_dirty"), F.sum(F.abs(F.col("_live") - F.col("_dirty"))).alias("_apart")
+    )
+    mean = lambda total: means.tenths_to_double(means.half_up_quotient(F.col(total), F.col("shared_hours")))
+    return shared.select(
+        "city", "shared_hours", mean("_live").alias("live_mean"), mean("_dirty").alias("dirty_mean"), mean("_apart").alias("mean_abs_diff")
+    )
+
+
+EARTH_RADIUS_KM = 6371.0
+# Neighbours are sought at most this far apart.
+RADIUS_KM = 1000.0
+
+
+def neighbours(sites: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Pairs of sites at most ``radius_km`` apart on a sphere: order and city of both, and the distance in km.
+
+    Sites meet those of their own and the next two belts of latitude, which are as high as the radius.
+    """
+    belt = F.floor((F.col("lat") + 90) * (math.pi / 180 * EARTH_RADIUS_KM / radius_km))
+    here = sites.select("site_order", "city", F.radians("lat").alias("lat"), F.radians("lon").alias("lon"), belt.alias("belt"))
+    a = here.withColumn("belt", F.explode(F.array(*[F.col("belt") + i for i in (-1, 0, 1)]))).alias("a")
+    b = here.alias("b")
+    pairs = a.join(b, (F.col("a.belt") == F.col("b.belt")) & (F.col("a.site_order") < F.col("b.site_order")))
+    north, east = (F.sin((F.col(f"b.{c}") - F.col(f"a.{c}")) / 2) for c in ("lat", "lon"))
+    chord = north * north + F.cos("a.lat") * F.cos("b.lat") * east * east
+    distance = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    names = [F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in ("site_order", "city") for side in "ab"]
+    return pairs.select(*names, distance.alias("distance_km")).filter(F.col("distance_km") <= radius_km)
+
+
+def site_correlation(readings: DataFrame, sites: DataFrame, radius_km: float = RADIUS_KM) -> DataFrame:
+    """Pearson correlation of the hourly means of neighbouring sites, over the hours that both have.
+
+    All sums are whole numbers of tenths, so equal means are told from nearly equal ones. The correlation is null with
+    fewer than two shared hours or if a site's means don't vary.
+    """
+    hourly = _hourly_means(readings).filter(F.col("tenths").isNotNull()).select("city", "hour_index", "tenths")
+    pairs = neighbours(sites, radius_km)
+    ends = pairs.select("city_a", "city_b")
+    x = hourly.toDF("city_a", "hour", "x")
+    y = hourly.toDF("city_b", "hour", "y")
+    number = lambda c: F.col(c).cast("decimal(19,0)")
+    products = {"xx": number("x") * number("x"), "yy": number("y") * number("y"), "xy": number("x") * number("y")}
+    sums = ends.join(x, "city_a").join(y, ["city_b", "hour"]).groupBy("city_a", "city_b").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("x"), F.sum("y").alias("y"), *[F.sum(v).cast("decimal(25,0)").alias(k) for k, v in products.items()]
+    )
+    n, wide = F.col("n").cast("decimal(12,0)"), lambda c: F.col(c).cast("decimal(18,0)")
+    spread = lambda both, one, other: (n * F.col(both) - wide(one) * wide(other)).cast("double")
+    over_x, over_y = spread("xx", "x", "x"), spread("yy", "y", "y")
+    correlation = F.when((F.col("n") > 1) & (over_x > 0) & (over_y > 0), F.round(spread("xy", "x", "y") / (F.sqrt(over_x) * F.sqrt(over_y)), 6))
+    found = sums.select("city_a", "city_b", "n", correlation.alias("correlation"))
+    return pairs.join(found, ["city_a", "city_b"], "left").select(
+        "site_order_a", "site_order_b", "city_a", "city_b", F.round("distance_km", 1).alias("distance_km"), F.coalesce("n", F.lit(0)).alias("shared_hours"), "correlation"
+    )

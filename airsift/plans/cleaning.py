@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airsift import schemas
 from airsift.operators import cleaning
 from airsift.session import scratch_path, stage
-from airsift.sources import csv_files
+from airsift.sources import csv_files, store
 from airsift.sources.tables import read_raw_readings
 
 
@@ -32,6 +33,17 @@ def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_summary(read_raw_readings(spark, tables_dir))
 
 
+def quarantine_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the messy readings that contradict the line kept for their id, as the quarantine table holds them."""
+    return quarantine_job(spark, read_raw_readings(spark, tables_dir), scratch_path(spark, "quarantine"))
+
+
+def quarantine_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Replace the quarantine table at ``root`` with the conflicting lines of ``raw`` and return it."""
+    store.commit(spark, root, cleaning.conflicting_lines(raw))
+    return store.read_table(spark, root, schemas.CONFLICTING_LINES)
+
+
 def clean_file(spark: SparkSession, raw_csv_path: str, output_root: str) -> DataFrame:
     """Clean a landed CSV of raw readings and replace the cleaned CSV output at ``output_root``.
 

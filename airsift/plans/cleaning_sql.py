@@ -54,3 +54,14 @@ SELECT (SELECT count(*) FROM raw_readings) - count(*) AS duplicates_removed,
        count(*) FILTER (WHERE is_missing) AS missing_count,
        count(*) FILTER (WHERE is_outlier) AS outlier_count
 FROM flagged"""
+
+QUARANTINE_CONFLICTS = f"""WITH lines AS (
+  SELECT reading_id, ingest_seq, {CLEAN_CITY} AS city, {PARSE_TIME} AS reading_time, {parse_value("pm2_5")} AS pm2_5
+  FROM raw_readings
+), kept AS (
+  SELECT * FROM lines QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY ingest_seq) = 1
+)
+SELECT l.ingest_seq, l.reading_id, k.ingest_seq AS kept_ingest_seq, l.city, l.reading_time, l.pm2_5,
+       k.pm2_5 IS NULL AND l.pm2_5 IS NOT NULL AS value_lost
+FROM lines l JOIN kept k ON k.reading_id = l.reading_id AND k.ingest_seq <> l.ingest_seq
+WHERE (l.city, l.reading_time, l.pm2_5) IS DISTINCT FROM (k.city, k.reading_time, k.pm2_5)"""

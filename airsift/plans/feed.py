@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from airsift import schemas, settings
 from airsift.functions.times import micros_between, parse_feed_hour
-from airsift.operators import feed, monitor, polls
-from airsift.session import scratch_path
+from airsift.operators import feed, history, monitor, polls
+from airsift.session import scratch_path, stage
 from airsift.sources import csv_files, store
 from airsift.sources.tables import read_responses, read_sites
 
@@ -96,6 +96,13 @@ def stale_live_readings(spark: SparkSession, tables_dir: str, max_hours_behind:
     )
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the feed's forecasts lie from the values it later reported, by hours ahead."""
+    responses = read_responses(spark, tables_dir)
+    values = stage(history.hourly_values(responses), "hourly-values")
+    return history.forecast_accuracy(values, history.reported_hours(values, responses))
+
+
 def poll_landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late each poll's file landed after its last fetch, and how many copies landed."""
     return feed.poll_landing_delays(read_responses(spark, tables_dir))

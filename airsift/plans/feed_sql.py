@@ -5,6 +5,9 @@ JSON of type OBJECT; the hourly arrays are aligned at their ends and scanned fro
 the first non-null value.
 """
 
+from airsift.plans.cleaning_sql import parse_value
+from airsift.plans.reports_sql import half_up_mean
+
 _BODY_OK = "json_valid(body) AND json_type(body) = 'OBJECT'"
 
 ATTEMPTS_CTE = f"""attempts AS (
@@ -180,6 +183,40 @@ SELECT poll_id, city, hour AS reading_time, fetched_at,
        date_diff('microsecond', hour, fetched_at) / 3600000000.0 AS hours_behind, pm2_5
 FROM hours WHERE date_diff('microsecond', hour, fetched_at) / 3600000000.0 > 3.0"""
 
+HOURS_CTE = f"""{RESOLVED_CTE}, {POLLS_CTE}, texts AS (
+  SELECT r.poll_id, r.city, r.fetched_at, u.i AS back, l.rt[u.i] AS reading_time,
+         CASE WHEN json_type(l.rv[u.i]) = 'VARCHAR' THEN json_extract_string(l.rv[u.i], '$') ELSE CAST(l.rv[u.i] AS VARCHAR) END AS pm2_5
+  FROM resolved r JOIN located l ON l.poll_id = r.poll_id AND l.city = r.city AND l.attempt = r.attempt,
+       unnest(range(1, len(l.rv) + 1)) AS u(i)
+  WHERE r.outcome = 'ok'
+), hours AS (
+  SELECT poll_id, city, fetched_at, back,
+         CASE WHEN regexp_matches(reading_time, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}$')
+              THEN try_strptime(reading_time, '%Y-%m-%dT%H:%M') END AS reading_time,
+         {parse_value("pm2_5")} AS pm2_5
+  FROM texts
+), usable AS (
+  SELECT * FROM hours WHERE reading_time IS NOT NULL AND pm2_5 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY poll_id, city, reading_time ORDER BY back) = 1
+), history AS (
+  SELECT u.city, u.reading_time, arg_max(u.pm2_5, p.poll_rank) AS pm2_5, arg_max(u.poll_id, p.poll_rank) AS poll_id, count(*) AS polls
+  FROM usable u JOIN polls p ON p.poll_id = u.poll_id
+  WHERE u.reading_time <= u.fetched_at GROUP BY u.city, u.reading_time
+)"""
+
+FEED_HOURLY_HISTORY = f"""WITH {HOURS_CTE}
+SELECT city, reading_time, pm2_5, CAST(pm2_5 > 500 AS INTEGER) AS is_outlier, poll_id, polls FROM history"""
+
+FORECAST_ACCURACY = f"""WITH {HOURS_CTE}, pairs AS (
+  SELECT CAST(ceil(date_diff('microsecond', u.fetched_at, u.reading_time) / 3600000000.0) AS INTEGER) AS hours_ahead,
+         CAST(u.pm2_5 AS DECIMAL(18, 6)) - CAST(h.pm2_5 AS DECIMAL(18, 6)) AS error
+  FROM usable u JOIN history h ON h.city = u.city AND h.reading_time = u.reading_time
+  WHERE u.reading_time > u.fetched_at AND u.pm2_5 <= 500 AND h.pm2_5 <= 500
+)
+SELECT hours_ahead, count(*) AS forecasts, {half_up_mean("sum(abs(error))", "count(*)")} AS mean_abs_error,
+       {half_up_mean("sum(error)", "count(*)")} AS bias
+FROM pairs GROUP BY hours_ahead"""
+
 POLL_LANDING_DELAYS = """WITH per_key AS (
   SELECT poll_id, city, attempt, count(*) AS copies, min(fetched_at) AS fetched, max(landed_at) AS landed
   FROM responses GROUP BY poll_id, city, attempt

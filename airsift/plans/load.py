@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift import schemas
-from airsift.operators import cleaning, conform, feed, reports
+from airsift.operators import cleaning, conform, feed, names, reports
 from airsift.session import scratch_path, stage
 from airsift.sources import store
 from airsift.sources.tables import (
@@ -69,7 +69,7 @@ def replace_table(spark: SparkSession, table: DataFrame, root: str) -> DataFrame
     ``table`` comes from :func:`conform.assign_ids`, which has already failed the job if a
     required column holds a null, so nothing is written for a bad input.
     """
-    store.commit(spark, root, table.select(*schemas.READINGS_COLUMNS), mode=store.REPLACE)
+    store.commit(spark, root, conform.enforce_schema(table), mode=store.REPLACE)
     return read_stored(spark, root)
 
 
@@ -94,7 +94,7 @@ def append_cleaned_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
     current = read_stored(spark, root)
     rows = _cleaned_rows(raw)
     new = conform.assign_ids(None, rows, start=_next_id(current), dirty_bounds=_line_bounds(raw))
-    store.commit(spark, root, new, mode=store.APPEND)
+    store.commit(spark, root, conform.enforce_schema(new), mode=store.APPEND)
     return read_stored(spark, root)
 
 
@@ -133,10 +133,23 @@ def upsert_dirty_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     existing_dirty = current.filter(is_dirty).select(F.col("source_reading_id").alias("_rid"))
     inserts = batch.join(existing_dirty, batch["source_reading_id"] == existing_dirty["_rid"], "left_anti")
     inserted = conform.assign_ids(None, inserts, start=_next_id(current), dirty_bounds=_line_bounds(raw))
-    store.commit(spark, root, merged.unionByName(others).unionByName(inserted), mode=store.REPLACE)
+    table = conform.enforce_schema(merged.unionByName(others).unionByName(inserted))
+    store.commit(spark, root, table, mode=store.REPLACE)
     return read_stored(spark, root)
 
 
+def repair_names_job(spark: SparkSession, sites: DataFrame, root: str, max_distance: int = names.MAX_DISTANCE) -> DataFrame:
+    """Correct misspelt site names in the stored table; returns the rows concerned, with the text before.
+
+    Rows without a single near registry name are returned too, but stay as they are.
+    """
+    current = read_stored(spark, root)
+    matches = stage(names.match_names(current, sites, max_distance), "matched-names")
+    if not matches.filter(F.col("matched_city").isNotNull()).isEmpty():
+        store.commit(spark, root, conform.enforce_schema(names.with_matched_names(current, matches)), mode=store.REPLACE)
+    return names.misspelt_readings(current, matches)
+
+
 def adopt_readings(spark: SparkSession, tables_dir: str, root: str) -> None:
     """Make the given readings table the first version of the store at ``root``, without copying."""
     store.adopt(spark, root, [table_path(tables_dir, "readings")])
@@ -153,6 +166,13 @@ def load_readings_job(spark: SparkSession, tables_dir: str, root: str) -> DataFr
     )
 
 
+def repair_city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings under names that no registry site has, and the site each is reassigned to."""
+    root = scratch_path(spark, "readings")
+    adopt_readings(spark, tables_dir, root)
+    return repair_names_job(spark, read_sites(spark, tables_dir), root)
+
+
 def _report_load(table: DataFrame) -> DataFrame:
     n = reports.load_summary(table).first()
     print(f"loaded {n['live_rows']} live and {n['dirty_rows']} dirty rows, {n['total_rows']} in total")

@@ -79,3 +79,13 @@ def breach_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.site_data_gaps(read_readings(spark, tables_dir))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live against cleaned readings of the same city and hour."""
+    return reports.compare_sources(read_readings(spark, tables_dir))
+
+
+def site_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the hourly means of nearby sites agree."""
+    return reports.site_correlation(read_readings(spark, tables_dir), read_sites(spark, tables_dir))

@@ -168,3 +168,26 @@ SITE_DATA_GAPS = f"""WITH {HOURLY_CTE}, stepped AS (
 SELECT city, previous + INTERVAL 1 HOUR AS gap_start, hour - INTERVAL 1 HOUR AS gap_end,
        date_diff('hour', previous, hour) - 1 AS missing_hours
 FROM stepped WHERE date_diff('hour', previous, hour) - 1 >= 24"""
+
+COMPARE_SOURCES = f"""WITH hourly AS (
+  SELECT city, source, date_trunc('hour', reading_time) AS hour, {half_up_mean(f"sum({exact('pm2_5')})", "count(*)")} AS mean
+  FROM readings WHERE {VALID} AND reading_time IS NOT NULL AND isfinite(pm2_5)
+  GROUP BY city, source, date_trunc('hour', reading_time)
+), shared AS (
+  SELECT l.city, {exact('l.mean')} AS live, {exact('d.mean')} AS dirty
+  FROM hourly l JOIN hourly d ON d.city = l.city AND d.hour = l.hour AND l.source = 'live' AND d.source = 'dirty'
+)
+SELECT city, count(*) AS shared_hours, {half_up_mean("sum(live)", "count(*)")} AS live_mean,
+       {half_up_mean("sum(dirty)", "count(*)")} AS dirty_mean, {half_up_mean("sum(abs(live - dirty))", "count(*)")} AS mean_abs_diff
+FROM shared GROUP BY city"""
+
+SITE_CORRELATION = f"""WITH {HOURLY_CTE}, pairs AS (
+  SELECT a.site_order AS site_order_a, b.site_order AS site_order_b, a.city AS city_a, b.city AS city_b,
+         2 * 6371 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS km
+  FROM sites a JOIN sites b ON a.site_order < b.site_order
+)
+SELECT site_order_a, site_order_b, city_a, city_b, round(km, 1) AS distance_km, count(x.mean) AS shared_hours,
+       CASE WHEN count(x.mean) > 1 AND min(x.mean) < max(x.mean) AND min(y.mean) < max(y.mean) THEN round(corr(x.mean, y.mean), 6) END AS correlation
+FROM pairs LEFT JOIN (hourly x JOIN hourly y ON y.hour = x.hour) ON x.city = city_a AND y.city = city_b
+WHERE km <= 1000 GROUP BY ALL"""

@@ -76,6 +76,14 @@ def new_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.new_breaches_from_history(spark, f"{run}/history")
 
 
+def feed_hourly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly history per site that all landed polls report, as the history stream stored it."""
+    run = scratch_path(spark, "hourly")
+    query = jobs.hourly_history_stream(spark, landed_glob(tables_dir, "responses"), f"{run}/history", f"{run}/checkpoint", trigger=None)
+    _drain(query)
+    return jobs.read_hourly_history(spark, f"{run}/history")
+
+
 def stream_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows as the cleaning stream appended them."""
     run = scratch_path(spark, "cleaned")
@@ -94,6 +102,7 @@ def stream_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "append_poll_history",
+    "feed_hourly_history",
     "monitor_polls",
     "new_breach_alerts",
     "stream_clean_readings",

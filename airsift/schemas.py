@@ -61,21 +61,6 @@ RESPONSES = T.StructType(
     ]
 )
 
-# The hourly part of a feed body. Values are read as JSON text so quoted or odd values survive.
-PAYLOAD = T.StructType(
-    [
-        T.StructField(
-            "hourly",
-            T.StructType(
-                [
-                    T.StructField("time", T.ArrayType(T.StringType())),
-                    T.StructField("pm2_5", T.ArrayType(T.StringType())),
-                ]
-            ),
-        ),
-    ]
-)
-
 LIVE_SNAPSHOT = T.StructType(
     [
         T.StructField("poll_id", T.LongType()),
@@ -136,6 +121,30 @@ SITE_POLL_VALUES = T.StructType(
 
 LIVE_READINGS = LIVE_SNAPSHOT
 
+# What one set of polls adds to the hourly history: the last value in poll order and how many polls had one.
+HOURLY_VALUES = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("reading_time", T.TimestampNTZType()),
+        T.StructField("pm2_5", T.DoubleType()),
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("first_fetch", T.TimestampNTZType()),
+        T.StructField("polls", T.LongType()),
+    ]
+)
+
+CONFLICTING_LINES = T.StructType(
+    [
+        T.StructField("ingest_seq", T.LongType()),
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("kept_ingest_seq", T.LongType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("reading_time", T.TimestampNTZType()),
+        T.StructField("pm2_5", T.DoubleType()),
+        T.StructField("value_lost", T.BooleanType()),
+    ]
+)
+
 DATA_QUALITY = T.StructType(
     [
         T.StructField("city", T.StringType()),

@@ -6,6 +6,8 @@ writes timestamps with a ``T`` and milliseconds. These options keep text exactly
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ CSV_OPTIONS = {
 }
 
 
+# Words that mean "no value" in spreadsheets and data tools.
+NA_WORDS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
 def with_line_order(df: DataFrame) -> DataFrame:
     """Add ``ingest_seq``, an orderable position of each line in the landed files.
 
@@ -38,25 +46,18 @@ def with_line_order(df: DataFrame) -> DataFrame:
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, na_tokens: list[str] | None = None) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, na_words: Sequence[str] = NA_WORDS) -> DataFrame:
     """Read landed messy readings with every field as text, plus their line order.
 
-    Blank fields become null. ``na_tokens`` optionally lists further placeholder words (such as
-    ``N/A``) that should also read as null in every text column.
+    Blank fields become null, and so do ``na_words`` in every text column.
     """
     raw = spark.read.schema(schemas.RAW_READINGS_CSV).options(**CSV_OPTIONS).csv(path)
     raw = with_line_order(raw).withColumn("reading_id", F.col("reading_id").try_cast("long"))
-    if na_tokens:
-        for name in ("city", "reading_time", "pm2_5"):
-            raw = raw.withColumn(name, F.when(~F.col(name).isin(list(na_tokens)), F.col(name)))
+    for name in ("city", "reading_time", "pm2_5"):
+        raw = raw.withColumn(name, F.when(~F.col(name).isin(*na_words), F.col(name)))
     return raw.select("ingest_seq", "reading_id", "city", "reading_time", "pm2_5")
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headered CSV with a fixed schema; a reordered header is an error."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
-
-
 def write_csv(
     spark: SparkSession, df: DataFrame, root: str, single_file: bool = False, version: int | None = None
 ) -> int:

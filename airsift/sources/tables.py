@@ -6,7 +6,6 @@ column an error at the scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airsift import schemas
 
@@ -32,11 +31,6 @@ def read_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sites", schemas.SITES)
 
 
-def site_request_params(sites: DataFrame) -> DataFrame:
-    """What a poll asks each site for: its coordinates and the hourly PM2.5 measure."""
-    return sites.select("site_order", "city", "lat", "lon", F.lit("pm2_5").alias("hourly"))
-
-
 def read_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_readings", schemas.RAW_READINGS)
 

@@ -9,14 +9,15 @@ operators as the batch jobs, and commits each batch exactly once to a store tabl
 from __future__ import annotations
 
 import contextlib
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from airsift import schemas, settings
-from airsift.operators import cleaning, conform, feed, monitor, reports
+from airsift.operators import cleaning, conform, feed, history, monitor, reports
 from airsift.sources import store
 from airsift.streaming.sinks import commit_each_batch, is_committed
 from airsift.streaming.sources import landed_files, landed_responses
@@ -156,6 +157,23 @@ def poll_history_stream(
     return _start(landed_responses(spark, landed), run, checkpoint, trigger, "poll_history")
 
 
+# Reading ids are kept in ranges of this many; ranges beyond the number of folders share them in turn.
+ID_RANGE, ID_FOLDERS = 1 << 20, 1 << 12
+
+
+def id_range() -> Column:
+    """The folder that keeps a reading id; ids near each other share one."""
+    return F.coalesce(F.pmod(F.floor(F.col("reading_id") / ID_RANGE), F.lit(ID_FOLDERS)), F.lit(0)).cast("int")
+
+
+def seen_ids(rows: DataFrame, infos: list[dict]) -> DataFrame:
+    """The reading ids that earlier commits kept in the ranges of ``rows``, and no others."""
+    wanted = {r["id_range"] for r in rows.select(id_range().alias("id_range")).distinct().collect()}
+    folders = [f"{i['ids']}/id_range={r}" for i in infos if i.get("ids") for r in wanted.intersection(i["id_ranges"])]
+    spark = rows.sparkSession
+    return spark.read.schema("reading_id long").parquet(*folders) if folders else spark.createDataFrame([], "reading_id long")
+
+
 def clean_readings_stream(
     spark: SparkSession,
     landed: str,
@@ -167,17 +185,23 @@ def clean_readings_stream(
     """Clean raw reading lines as their files land, keeping the first line per reading id.
 
     Lines land in line order. Within a batch the first line per id wins; an id already kept
-    by an earlier batch (it is in the cleaned output) is dropped, even with a better value.
-    Only the id column of the output is read for that check.
+    by an earlier batch is dropped, even with a better value. The ids of each commit are kept apart by
+    ranges, and a batch reads those of its own ranges only, so it takes no longer as the output grows.
     """
 
     def cleaned(batch: DataFrame, batch_id: int) -> DataFrame:
         first = cleaning.keep_first_per_id(batch)
-        seen = store.read_table(spark, out_root, schemas.CLEANED_READINGS).select("reading_id")
-        fresh = first.join(seen, "reading_id", "left_anti")
+        seen = seen_ids(first, store.commit_infos(spark, out_root)).withColumnRenamed("reading_id", "_seen")
+        fresh = first.join(seen, F.col("reading_id").eqNullSafe(F.col("_seen")), "left_anti")
         return cleaning.standardize_readings(fresh)
 
-    run = commit_each_batch(out_root, checkpoint, cleaned)
+    def keep_ids(result: DataFrame, batch_id: int) -> dict:
+        folder = f"{out_root}/ids/{uuid.uuid4().hex}"
+        ids = result.select("reading_id", id_range().alias("id_range")).repartition("id_range")
+        ids.write.partitionBy("id_range").parquet(folder)
+        return {"ids": folder, "id_ranges": [r["id_range"] for r in ids.select("id_range").distinct().collect()]}
+
+    run = commit_each_batch(out_root, checkpoint, cleaned, info=keep_ids)
     stream = landed_files(spark, landed, schemas.RAW_READINGS, max_files=max_files)
     return _start(stream, run, checkpoint, trigger, "clean_readings")
 
@@ -267,3 +291,29 @@ def new_breaches_from_history(spark: SparkSession, history_root: str, threshold:
     history = store.read_table(spark, history_root, schemas.SITE_POLL_VALUES)
     ranked = history.withColumn("poll_rank", F.struct("first_fetch", "poll_id"))
     return monitor.new_breach_alerts(ranked, threshold)
+
+
+def hourly_history_stream(
+    spark: SparkSession, landed: str, history_root: str, checkpoint: str, trigger: str | None = settings.POLL_INTERVAL
+) -> StreamingQuery:
+    """Keep every hour that landed polls report; :func:`read_hourly_history` gives the history.
+
+    Each batch appends what its polls add, so nothing that is stored is read or written again. The last poll in poll
+    order decides an hour, however late it lands, and a repeated landing adds nothing.
+    """
+
+    def reported(batch: DataFrame, batch_id: int) -> DataFrame:
+        return history.reported_hours(history.hourly_values(batch), batch)
+
+    run = commit_each_batch(history_root, checkpoint, reported, polls=True)
+    return _start(landed_responses(spark, landed), run, checkpoint, trigger, "hourly_history")
+
+
+def read_hourly_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """The hourly history per site, for reports: city, reading_time, pm2_5, is_outlier, poll_id and polls."""
+    return history.hourly_history(store.read_table(spark, history_root, schemas.HOURLY_VALUES))
+
+
+def compact_hourly_history(spark: SparkSession, history_root: str) -> None:
+    """Replace the parts that polls added by one row per city and hour; the history stays the same."""
+    store.commit(spark, history_root, history.add_up(store.read_table(spark, history_root, schemas.HOURLY_VALUES)))

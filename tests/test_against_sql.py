@@ -39,6 +39,11 @@ CASES = {
     "breach_episodes": (reports.breach_episodes, reports_sql.BREACH_EPISODES),
     "site_data_gaps": (reports.site_data_gaps, reports_sql.SITE_DATA_GAPS),
     "stale_live_readings": (feed.stale_live_readings, feed_sql.STALE_LIVE_READINGS),
+    "feed_hourly_history": (streams.feed_hourly_history, feed_sql.FEED_HOURLY_HISTORY),
+    "forecast_accuracy": (feed.forecast_accuracy, feed_sql.FORECAST_ACCURACY),
+    "quarantine_conflicts": (cleaning.quarantine_conflicts, cleaning_sql.QUARANTINE_CONFLICTS),
+    "compare_sources": (reports.compare_sources, reports_sql.COMPARE_SOURCES),
+    "site_correlation": (reports.site_correlation, reports_sql.SITE_CORRELATION),
     "poll_landing_delays": (feed.poll_landing_delays, feed_sql.POLL_LANDING_DELAYS),
     "classify_responses": (feed.classify_responses, feed_sql.CLASSIFY_RESPONSES),
     "resolve_attempts": (feed.resolve_attempts, feed_sql.RESOLVE_ATTEMPTS),

@@ -90,3 +90,23 @@ def test_csv_round_trip_keeps_padding_order_and_nulls(spark, scratch, tmp_path):
     assert sorted(back.collect()) == sorted(cleaned.collect())
     kept = {r.reading_id: r for r in back.collect()}
     assert kept[1].is_missing and kept[1].city == "Pune"
+
+
+def test_conflicting_lines_are_told_from_rewritten_ones(spark):
+    # Made-up lines: kept ones first, then repeats that agree once cleaned, and repeats that don't.
+    rows = [
+        (1, 7, "pune", "2024-02-03 04:00:00", "N/A"), (2, 8, "Agra", "03/02/2024 04:00", "15.0"), (3, 9, "Agra", None, "1"),
+        (4, 7, " PUNE ", "03/02/2024 04:00", "--"), (5, 8, "agra", "2024-2-3 4:0:0", "1.5e1"), (6, 9, "agra", "unknown", "1.0"),
+        (7, 7, "Pune", "2024-02-03 04:00:00", "12.0"), (8, 7, "Pune", "2024-02-03 04:00:00", "12.0"), (9, 8, "Agra", "03/02/2024 05:00", "-1"), (10, 9, None, None, "1"),
+    ]
+    found = cleaning.conflicting_lines(spark.createDataFrame(rows, schemas.RAW_READINGS)).collect()
+    four, five = datetime.datetime(2024, 2, 3, 4), datetime.datetime(2024, 2, 3, 5)
+    assert sorted(map(tuple, found)) == [
+        (7, 7, 1, "Pune", four, 12.0, True), (8, 7, 1, "Pune", four, 12.0, True), (9, 8, 2, "Agra", five, None, False), (10, 9, 3, None, None, 1.0, False),
+    ]
+
+
+def test_placeholder_words_in_csv_files_are_no_values(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("reading_id,city,reading_time,pm2_5\n1,Pune,n/a,NULL\n2,Nan,,nan\n3,NA,None, NA\n")
+    rows = csv_files.read_raw_csv(spark, str(tmp_path)).drop("ingest_seq").collect()
+    assert [tuple(r) for r in rows] == [(1, "Pune", None, None), (2, "Nan", None, None), (3, None, None, " NA")]

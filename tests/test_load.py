@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airsift import schemas
 from airsift.operators import conform
-from airsift.operators.ids import dense_ids
+from airsift.operators.ids import dense_ids, rank_in_order
 from airsift.plans import load
 from airsift.sources import store
 from airsift.sources.tables import read_live_staged, read_raw_readings, read_readings, read_sites, table_path
@@ -76,3 +76,20 @@ def test_enforce_schema_defaults_absent_flags(spark):
     df = spark.createDataFrame([(1, 1, "a", None, 1.0, "dirty")], "id long, source_reading_id long, city string, reading_time timestamp_ntz, pm2_5 double, source string")
     row = conform.enforce_schema(df).first()
     assert (row.is_missing, row.is_outlier) == (0, 0)
+
+
+def test_an_absent_required_column_fails_the_load(spark, small_dir, scratch):
+    table = read_readings(spark, small_dir).limit(5)
+    load.replace_table(spark, table.drop("is_outlier"), scratch)
+    with pytest.raises(ValueError, match="city"):
+        load.replace_table(spark, table.drop("city"), scratch)
+    assert load.read_stored(spark, scratch).count() == 5
+
+
+def test_ranks_follow_sparse_keys(spark):
+    keys = [i**5 for i in range(300)] + [7] * 20 + [None]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long")
+    found = rank_in_order(rows.repartition(7), F.col("k"), ["k", "i"], "place").collect()
+    expected = sorted(range(len(keys)), key=lambda i: (keys[i] is not None, keys[i] or 0, i))
+    assert [r.i for r in sorted(found, key=lambda r: r.place)] == expected and {r.place for r in found} == set(range(1, len(keys) + 1))
+    assert rank_in_order(rows.limit(0), F.col("k"), ["k", "i"], "place").collect() == []

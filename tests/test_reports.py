@@ -143,3 +143,28 @@ def test_hourly_profile_and_gaps(spark):
     assert sorted(tuple(r) for r in reports.site_hourly_profile(df).collect()) == [("a", 5, 10.5, 2), ("a", 6, 7.0, 1)]
     assert [tuple(r) for r in reports.site_data_gaps(df, 23).collect()] == [("a", day(1, 6), day(2, 4), 23)]
     assert reports.site_data_gaps(df).isEmpty()
+
+
+def test_sources_are_compared_by_shared_hour(spark):
+    df = readings(spark, [
+        # Live 10.05 rounds to 10.1 and cleaned 10.25 to 10.3; two cleaned values make one hourly mean.
+        ("a", day(1, 1, 10), 10.05, 0, 0, "live"), ("a", day(1, 1), 10.2, 0, 0), ("a", day(1, 1, 59), 10.3, 0, 0),
+        ("a", day(1, 2), 20.0, 0, 0, "live"), ("a", day(1, 2), 19.9, 0, 0),
+        # Hours of one source, unusable values and other cities' hours don't count.
+        ("a", day(1, 3), 50.0, 0, 0, "live"), ("a", day(1, 3), 50.0, 0, 1), ("a", day(1, 4), 50.0, 0, 0), ("a", day(1, 3), float("inf"), 0, 0),
+        ("b", day(1, 3), 50.0, 0, 0), ("b", None, 50.0, 0, 0, "live"), ("b", day(1, 5), None, 1, 0, "live"), ("b", day(1, 5), 1.0, 0, 0),
+    ])
+    # Means of the rounded means: 15.05 and 15.1; the difference is 0.15.
+    assert [tuple(r) for r in reports.compare_sources(df).collect()] == [("a", 2, 15.1, 15.1, 0.2)]
+
+
+def test_neighbours_and_their_correlation(spark):
+    sites = spark.createDataFrame(
+        [(1, "a", 0.0, 179.9), (2, "b", 0.0, -179.9), (3, "c", 8.9, 179.9), (4, "d", 10.0, 0.0), (5, "e", 89.9, 0.0), (6, "f", 89.9, 180.0)], schemas.SITES
+    )
+    values = {"a": [1.0, 2.0, 3.0, 9.0], "b": [2.0, 4.0, 6.0], "c": [5.0, 5.0, 5.0], "e": [1.0]}
+    df = readings(spark, [(city, day(1, h), v, 0, 0, "live" if h % 2 else "dirty") for city, series in values.items() for h, v in enumerate(series)])
+    found = {(r.city_a, r.city_b): (r.distance_km, r.shared_hours, r.correlation) for r in reports.site_correlation(df, sites).collect()}
+    # Pairs across the date line and the pole are near; a site whose means never change has no correlation.
+    assert found == {("a", "b"): (22.2, 3, 1.0), ("a", "c"): (989.6, 3, None), ("b", "c"): (989.9, 3, None), ("e", "f"): (22.2, 0, None)}
+    assert {(r.city_a, r.city_b) for r in reports.neighbours(sites, radius_km=30).collect()} == {("a", "b"), ("e", "f")}

@@ -193,3 +193,17 @@ def test_poll_history_survives_outage_crash_and_other_writers(spark, scratch, mo
     run()
     rows = store.read_table(spark, table, schemas.READINGS).orderBy("id").collect()
     assert [(r.id, r.city) for r in rows] == [(41, "a"), (42, "a"), (43, "b"), (44, "c"), (99, "b"), (100, "a"), (101, "b")]
+
+
+def test_clean_stream_reads_only_the_ids_of_its_ranges(spark, scratch):
+    line = lambda seq, i: (seq, i, "pune", "2024-02-03 04:00:00", "1.0")
+    far = 5 * jobs.ID_RANGE
+    for name, ids in enumerate([[1, 2, far], [3, 4], [far + 1, 2, 2]]):
+        spark.createDataFrame([line(10 * name + i, x) for i, x in enumerate(ids)], schemas.RAW_READINGS).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+        jobs.clean_readings_stream(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/checkpoint", trigger=None).awaitTermination()
+    kept = store.read_table(spark, f"{scratch}/out", schemas.CLEANED_READINGS).collect()
+    assert sorted(r.reading_id for r in kept) == [1, 2, 3, 4, far, far + 1]
+    infos = store.commit_infos(spark, f"{scratch}/out")
+    assert [sorted(i["id_ranges"]) for i in infos] == [[0, 5], [0], [5]]
+    near = spark.createDataFrame([(far + 9,)], "reading_id long")
+    assert sorted(r.reading_id for r in jobs.seen_ids(near, infos).collect()) == [far, far + 1]
