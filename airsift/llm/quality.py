@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airsift.llm.common import bound_batches, read_table
+from airsift.llm.common import bound_batches, read_table, small_side
 from airsift.session import stage
 
 FEATURES = 256
@@ -189,7 +189,7 @@ def with_score(df: DataFrame, model: QualityModel, stats: Column | str = "stats"
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, with the columns of ``docs``."""
     bound_batches(docs.sparkSession)
-    known = labels.select("doc_id").distinct()
+    known = small_side(labels.where("quality IS NOT NULL").select("doc_id").distinct())
     stats = stage(docs.select("doc_id", "text").join(known, "doc_id", "left_semi").select("doc_id", statistics().alias("stats")), "statistics")
     scored = with_score(docs.select(F.struct(*docs.columns).alias("_row"), statistics("text").alias("_stats")), fit_to_labels(stats, labels), "_stats")
     return scored.where(F.col("score") >= threshold).select("_row.*")

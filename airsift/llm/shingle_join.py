@@ -26,7 +26,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airsift.llm.common import bound_batches, read_table, small_side, worker_cache
+from airsift.llm.common import bound_batches, read_table, small_side
 from airsift.llm.components import components
 from airsift.session import stage
 
@@ -36,31 +36,58 @@ MIN_PERCENT = 75
 MEETINGS = 4
 # The sketch has this many slices of this many counts, whatever the size of the corpus.
 SLICES, SLICE = 32, 1 << 16
-CACHE_WORDS = 300_000
+# Bytes of a text that are hashed at once.
+SPAN = 1 << 18
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 _SHIFT = np.uint64(29)
 
 
 class Shingler:
-    """Turns texts into sorted arrays of distinct 64-bit shingle hashes."""
+    """Turns texts into sorted arrays of distinct 64-bit shingle hashes.
+
+    Words are hashed all at once: each byte has a random number, times a power of an odd base by its place, and running
+    sums give each word's part, shifted back to its start. A word longer than a span of ``SPAN`` bytes is hashed alone.
+    """
 
     def __init__(self, words: int = WORDS):
+        rng = np.random.default_rng(7)
         self.words = words
+        self.letters = rng.integers(0, 1 << 64, 256, dtype=np.uint64)
+        self.space = np.zeros(256, bool)
+        self.space[[9, 10, 11, 12, 13, 32]] = True
+        base = int(_MIX[1])
+        self.shift, self.back = (np.cumprod(np.array([1] + [b % 2**64] * (SPAN - 1), np.uint64)) for b in (base, pow(base, -1, 2**64)))
+
+    def word_hashes(self, data: bytes) -> np.ndarray:
+        """One hash per word, in order."""
+        import xxhash
+
+        cells = np.frombuffer(data, np.uint8)
+        edges = np.flatnonzero(np.diff(self.space[cells], prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        out, i = np.zeros(len(starts), np.uint64), 0
+        while i < len(starts):
+            first = starts[i]
+            j = int(np.searchsorted(ends, first + SPAN, "right"))
+            if j == i:
+                out[i] = xxhash.xxh64_intdigest(data[first : ends[i]])
+                i += 1
+                continue
+            part = self.letters[cells[first : ends[j - 1]]]
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part * self.shift[: len(part)], out=sums[1:])
+            out[i:j] = (sums[ends[i:j] - first] - sums[starts[i:j] - first]) * self.back[starts[i:j] - first]
+            i = j
+        return out
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Shingles of lower-cased words; a text with fewer words is one shingle, one without words has none."""
-        import xxhash
-
-        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        if not words:
-            return np.zeros(0, dtype=np.uint64)
-        cache = worker_cache("word-hashes", CACHE_WORDS)
-        for word in set(words).difference(cache):
-            cache[word] = xxhash.xxh64_intdigest(word)
-        hashes = np.fromiter(map(cache.__getitem__, words), dtype=np.uint64, count=len(words))
-        k = min(self.words, len(words))
-        n = len(words) - k + 1
+        hashes = self.word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
+        if not len(hashes):
+            return hashes
+        k = min(self.words, len(hashes))
+        n = len(hashes) - k + 1
         out = np.full(n, k, dtype=np.uint64)
         for i in range(k):
             out ^= out >> _SHIFT
@@ -188,10 +215,12 @@ def linked_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, words: int
     def linked(measured: DataFrame) -> DataFrame:
         return measured.where(100 * F.col("common") >= min_percent * F.col("union"))
 
-    # Regions around pivots.
-    met = nodes.select("rep", F.posexplode("meets").alias("i", "low"))
-    pivots = met.groupBy("i", "low").agg(F.min("rep").alias("b"), F.count("*").alias("m")).where("m > 1").drop("m")
-    meetings = stage(met.join(pivots, ["i", "low"]).where("rep != b").select(F.col("rep").alias("a"), "b").distinct(), "pivot-meetings")
+    # Regions around pivots. Sets of too unlike sizes can't be linked, so they need no measuring.
+    met = nodes.select("rep", "n", F.posexplode("meets").alias("i", "low"))
+    pivots = met.groupBy("i", "low").agg(F.min_by(F.struct("rep", "n"), "rep").alias("p"), F.count("*").alias("m")).where("m > 1")
+    likes = 100 * F.least("n", "p.n") >= min_percent * F.greatest("n", "p.n")
+    meetings = met.join(pivots, ["i", "low"]).where((F.col("rep") != F.col("p.rep")) & likes)
+    meetings = stage(meetings.select(F.col("rep").alias("a"), F.col("p.rep").alias("b")).distinct(), "pivot-meetings")
     first = stage(linked(distances(docs, meetings, words)), "pivot-links")
     away = 1 - F.col("common") / F.col("union")
     centres = first.join(first.select(F.col("a").alias("b")).distinct(), "b", "left_anti")
