@@ -62,10 +62,12 @@ def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE, seed: int = 17) -> DataFrame:
-    """The mixed corpus: the columns of ``docs``, each row as often as the mix takes it."""
-    taken = with_copies(docs, stage(source_rates(docs, weights, max_rate), "source-rates"), seed)
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"), F.lit(1))))
-    return taken.where("copies = 1").select(docs.columns).unionAll(repeated.where("copies > 1").select(docs.columns))
+    """The mixed corpus: the columns of ``docs``, whatever their names, each row as often as the mix takes it."""
+    own = {c: f"_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source")}
+    taken = with_copies(docs.withColumnsRenamed(own), stage(source_rates(docs, weights, max_rate), "source-rates"), seed)
+    columns = [F.col(own.get(c, c)).alias(c) for c in docs.columns]
+    repeated = taken.where("copies > 1").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"), F.lit(1))))
+    return taken.where("copies = 1").select(columns).unionAll(repeated.select(columns))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,6 +106,14 @@ def test_mixing_meets_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixing_keeps_columns_and_agrees_with_itself(spark):
+    rows = [(i, "w " * (i % 7), "s", f"c{i}", i, -1.0, "r") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string, source_size int, target double, _source string")
+    mixed = sorted(map(tuple, mixing.mix(docs).collect()))
+    assert set(mixed) <= set(rows) and len(mixed) > 100
+    assert sorted(map(tuple, mixing.mix(docs.repartition(5)).collect())) == mixed
+
+
 def test_winnowing_keeps_the_smallest_hash_of_each_window():
     rng = np.random.default_rng(3)
     keys = rng.integers(0, 9, 500).astype(np.uint64)
