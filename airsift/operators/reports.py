@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from airsift import settings
 from airsift.functions import means
-from airsift.functions.times import micros_between
+from airsift.functions.times import micros_between, parse_feed_hour
+from airsift.functions.values import coerce_pm25
 
 
 def is_valid() -> Column:
@@ -436,3 +437,17 @@ def site_correlation(readings: DataFrame, sites: DataFrame, radius_km: float = R
     return pairs.join(found, ["city_a", "city_b"], "left").select(
         "site_order_a", "site_order_b", "city_a", "city_b", F.round("distance_km", 1).alias("distance_km"), F.coalesce("n", F.lit(0)).alias("shared_hours"), "correlation"
     )
+
+
+def risk_briefing(live: DataFrame, readings: DataFrame, sites: DataFrame, threshold: float = settings.BREACH_THRESHOLD, anchor: datetime.datetime = settings.TREND_ANCHOR) -> DataFrame:
+    """One line per registry site on the latest pull, the worst first: breach or not, how far, how reliable, which trend."""
+    value = coerce_pm25(F.col("pm2_5"))
+    pulled = live.select("city", parse_feed_hour(F.col("reading_time")).alias("reading_time"), value.alias("pm2_5"))
+    lines = sites.select("site_order", "city").join(pulled, "city", "left").join(trend_labels(readings, anchor).select("city", "trend"), "city", "left")
+    v = F.col("pm2_5")
+    status = F.when(v.isNull(), "no reading").when(v > threshold, "breach").otherwise("ok")
+    micro = lambda c: (means.exact_value(c) * 1_000_000).cast("decimal(30,0)")
+    times = means.tenths_to_double(means.half_up_quotient(micro(v) * 10, micro(F.lit(threshold))))
+    return lines.select(
+        "site_order", "city", status.alias("status"), "reading_time", "pm2_5", times.alias("times_guideline"), (v > settings.OUTLIER_THRESHOLD).alias("unreliable"), "trend"
+    ).orderBy(v.desc_nulls_last(), "site_order")

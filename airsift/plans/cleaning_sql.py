@@ -5,10 +5,10 @@ with DuckDB's own functions, so it checks the Spark jobs rather than mirroring t
 """
 
 # Outer white space: ASCII blanks and vertical tab, next-line, and every Unicode space separator.
-_STRIP = r"'^[\s\x0B\p{Z}\x{85}]+|[\s\x0B\p{Z}\x{85}]+$'"
+STRIP = r"'^[\s\x0B\p{Z}\x{85}]+|[\s\x0B\p{Z}\x{85}]+$'"
 
 CLEAN_CITY = (
-    r"array_to_string(list_transform(regexp_extract_all(regexp_replace(city, " + _STRIP + r", '', 'g'), "
+    r"array_to_string(list_transform(regexp_extract_all(regexp_replace(city, " + STRIP + r", '', 'g'), "
     r"'(\p{L}+|\P{L}+)', 1), lambda x: CASE WHEN regexp_matches(x, '^\p{L}') "
     r"THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')"
 )
@@ -22,7 +22,7 @@ PARSE_TIME = r"""coalesce(
 
 def parse_value(column: str) -> str:
     """The PM2.5 rule: a decimal literal or infinity after stripping, else null; negatives null."""
-    text = f"regexp_replace({column}, {_STRIP}, '', 'g')"
+    text = f"regexp_replace({column}, {STRIP}, '', 'g')"
     number = (
         f"CASE WHEN regexp_matches({text}, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
         f"OR regexp_matches(lower({text}), '^[+-]?(inf|infinity)$') THEN try_cast({text} AS DOUBLE) END"

@@ -81,7 +81,8 @@ def ingest_job(spark: SparkSession, responses: DataFrame, raw: DataFrame, sites:
     return replace_table(spark, build_from_responses(responses, raw, sites), root)
 
 
-def _next_id(current: DataFrame) -> int:
+def next_id(current: DataFrame) -> int:
+    """One more than the table's largest id; 1 for an empty table."""
     return (current.agg(F.max("id")).first()[0] or 0) + 1
 
 
@@ -93,7 +94,7 @@ def append_cleaned_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFr
     """
     current = read_stored(spark, root)
     rows = _cleaned_rows(raw)
-    new = conform.assign_ids(None, rows, start=_next_id(current), dirty_bounds=_line_bounds(raw))
+    new = conform.assign_ids(None, rows, start=next_id(current), dirty_bounds=_line_bounds(raw))
     store.commit(spark, root, conform.enforce_schema(new), mode=store.APPEND)
     return read_stored(spark, root)
 
@@ -132,7 +133,7 @@ def upsert_dirty_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     )
     existing_dirty = current.filter(is_dirty).select(F.col("source_reading_id").alias("_rid"))
     inserts = batch.join(existing_dirty, batch["source_reading_id"] == existing_dirty["_rid"], "left_anti")
-    inserted = conform.assign_ids(None, inserts, start=_next_id(current), dirty_bounds=_line_bounds(raw))
+    inserted = conform.assign_ids(None, inserts, start=next_id(current), dirty_bounds=_line_bounds(raw))
     table = conform.enforce_schema(merged.unionByName(others).unionByName(inserted))
     store.commit(spark, root, table, mode=store.REPLACE)
     return read_stored(spark, root)

@@ -4,12 +4,12 @@ from airsift.plans.cleaning_sql import CLEANED_CTE, parse_value
 from airsift.plans.feed_sql import POLLS_CTE, RESOLVED_CTE
 from airsift.plans.reports_sql import BREACHES, DATA_QUALITY, SITE_RANKING_EXPORT, TREND_LABELS
 
-_FEED_HOUR = (
+FEED_HOUR = (
     "CASE WHEN regexp_matches(reading_time, '^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}$') "
     "THEN try_strptime(reading_time, '%Y-%m-%dT%H:%M') END"
 )
 
-_LIVE_VALUE = parse_value("CAST(pm2_5 AS VARCHAR)")
+LIVE_VALUE = parse_value("CAST(pm2_5 AS VARCHAR)")
 
 _DIRTY_ROWS = """dirty AS (
   SELECT reading_id AS source_reading_id, city, reading_time, pm2_5,
@@ -21,7 +21,7 @@ _DIRTY_ROWS = """dirty AS (
 
 def _conformed_live(source: str, numbering: str) -> str:
     return f"""live_rows AS (
-  SELECT *, {_LIVE_VALUE} AS value, {_FEED_HOUR} AS hour,
+  SELECT *, {LIVE_VALUE} AS value, {FEED_HOUR} AS hour,
          row_number() OVER ({numbering}) AS source_reading_id
   FROM {source}
 ), live_conformed AS (

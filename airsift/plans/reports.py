@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airsift.operators import reports
-from airsift.sources.tables import read_readings, read_sites
+from airsift.sources.tables import read_live_staged, read_readings, read_sites
 
 
 def breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,3 +89,11 @@ def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the hourly means of nearby sites agree."""
     return reports.site_correlation(read_readings(spark, tables_dir), read_sites(spark, tables_dir))
+
+
+def risk_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest pull for stakeholders, one line per site; prints how many sites are in breach, ok and silent."""
+    briefing = reports.risk_briefing(read_live_staged(spark, tables_dir), read_readings(spark, tables_dir), read_sites(spark, tables_dir))
+    counts = {r["status"]: r["count"] for r in briefing.groupBy("status").count().collect()}
+    print(f"{counts.get('breach', 0)} sites in breach, {counts.get('ok', 0)} ok, {counts.get('no reading', 0)} without a reading")
+    return briefing

@@ -1,8 +1,8 @@
 """Readers of the input tables, with fixed schemas.
 
 Each table is one Parquet dataset named ``<name>.parquet`` inside a tables folder. Reading with
-an explicit schema keeps column pruning and filter pushdown, and makes a missing or retyped
-column an error at the scan.
+an explicit schema keeps column pruning and filter pushdown, and makes a retyped column an error at
+the scan.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +26,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataF
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def read_whole_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """:func:`read_table` for loads: a column that the files lack is an error, where the scan alone would read nulls."""
+    absent = set(schema.fieldNames()) - set(spark.read.parquet(table_path(tables_dir, name)).columns)
+    if absent:
+        raise ValueError(f"{name} lacks required columns: {sorted(absent)}")
+    return read_table(spark, tables_dir, name, schema)
+
+
 def read_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The site registry: the sites every poll asks, in registry order."""
     return read_table(spark, tables_dir, "sites", schemas.SITES)
 
 
 def read_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_readings", schemas.RAW_READINGS)
+    return read_whole_table(spark, tables_dir, "raw_readings", schemas.RAW_READINGS)
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +48,7 @@ def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_live_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "live_staged", schemas.LIVE_STAGED)
+    return read_whole_table(spark, tables_dir, "live_staged", schemas.LIVE_STAGED)
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

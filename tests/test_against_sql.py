@@ -16,6 +16,8 @@ from airsift.plans import (
     reports,
     reports_sql,
     streams,
+    upkeep,
+    upkeep_sql,
 )
 
 CASES = {
@@ -44,6 +46,11 @@ CASES = {
     "quarantine_conflicts": (cleaning.quarantine_conflicts, cleaning_sql.QUARANTINE_CONFLICTS),
     "compare_sources": (reports.compare_sources, reports_sql.COMPARE_SOURCES),
     "site_correlation": (reports.site_correlation, reports_sql.SITE_CORRELATION),
+    "reflag_readings": (upkeep.reflag_readings, upkeep_sql.REFLAG_READINGS),
+    "reconcile_readings": (upkeep.reconcile_readings, upkeep_sql.RECONCILE_READINGS),
+    "load_with_quarantine": (upkeep.load_with_quarantine, upkeep_sql.LOAD_WITH_QUARANTINE),
+    "sync_live_readings": (upkeep.sync_live_readings, upkeep_sql.SYNC_LIVE_READINGS),
+    "risk_briefing": (reports.risk_briefing, upkeep_sql.RISK_BRIEFING),
     "poll_landing_delays": (feed.poll_landing_delays, feed_sql.POLL_LANDING_DELAYS),
     "classify_responses": (feed.classify_responses, feed_sql.CLASSIFY_RESPONSES),
     "resolve_attempts": (feed.resolve_attempts, feed_sql.RESOLVE_ATTEMPTS),
@@ -68,7 +75,7 @@ CASES = {
     "stream_data_quality": (streams.stream_data_quality, reports_sql.STREAM_DATA_QUALITY),
 }
 
-ORDERED = {"breaches", "site_ranking", "site_ranking_export", "data_quality", "site_scorecard", "monitor_log_lines"}
+ORDERED = {"breaches", "site_ranking", "site_ranking_export", "data_quality", "site_scorecard", "monitor_log_lines", "risk_briefing"}
 
 
 @pytest.fixture(scope="module")
