@@ -257,7 +257,8 @@ def linked_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, words: int
     group_of = groups.select(F.col("id").alias("a"), F.col("component_id").alias("_a"))
     apart = second.join(group_of, "a", "left").join(group_of.toDF("b", "_b"), "b", "left").where("NOT coalesce(_a, a) <=> coalesce(_b, b)")
     touching = apart.where((F.col("radii") > 0) & (away <= near + 1e-9 + F.col("radii"))).select("a", "b", away.alias("gap"))
-    x, y = shared.alias("x"), shared.alias("y")
+    touching = stage(touching, "touching-regions")
+    x, y = (shared.join(touching.select(F.col(side).alias("region")).distinct(), "region", "left_semi").alias(name) for name, side in (("x", "a"), ("y", "b")))
     apart = (F.col("x.region") > F.col("y.region")) & (F.col("x.joined") != F.col("y.joined")) & (F.col("x.away") + F.col("y.away") > 0)
     meet = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart)
     meet = meet.select(F.col("x.region").alias("a"), F.col("y.region").alias("b"), F.col("x.member").alias("x"), F.col("y.member").alias("y"), (F.col("x.away") + F.col("y.away")).alias("inside"))
