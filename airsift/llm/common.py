@@ -74,3 +74,10 @@ def worker_cache(name: str, max_entries: int) -> dict:
         for key in list(islice(kept.cache, len(kept.cache) // 2)):
             del kept.cache[key]
     return kept.cache
+
+
+def free_worker_cache() -> None:
+    """Give up what a former operator's tasks left in this Python worker; for operators that keep nothing themselves."""
+    kept = sys.modules.get("airsift_worker_cache")
+    if kept is not None and getattr(kept, "cache", None):
+        kept.owner, kept.cache = None, {}

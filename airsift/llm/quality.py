@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airsift.llm.common import bound_batches, read_table, small_side
+from airsift.llm.common import bound_batches, free_worker_cache, read_table, small_side
 from airsift.session import stage
 
 FEATURES = 256
@@ -75,6 +75,7 @@ def statistics(text: str = "text") -> Column:
 
     @F.pandas_udf("array<double>")
     def compute(texts: pd.Series) -> pd.Series:
+        free_worker_cache()
         return pd.Series([text_statistics(t) for t in texts], dtype=object)
 
     return compute(text)

@@ -26,7 +26,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airsift.llm.common import bound_batches, read_table, small_side
+from airsift.llm.common import bound_batches, free_worker_cache, read_table, small_side
 from airsift.llm.components import components
 from airsift.session import stage
 
@@ -51,6 +51,7 @@ class Shingler:
     """
 
     def __init__(self, words: int = WORDS):
+        free_worker_cache()
         rng = np.random.default_rng(7)
         self.words = words
         self.letters = rng.integers(0, 1 << 64, 256, dtype=np.uint64)
