@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from itertools import islice
 from types import ModuleType
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,3 +83,7 @@ def free_worker_cache() -> None:
     kept = sys.modules.get("airsift_worker_cache")
     if kept is not None and getattr(kept, "cache", None):
         kept.owner, kept.cache = None, {}
+        # Freed memory goes back to the system only when asked for.
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)

@@ -192,7 +192,8 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     bound_batches(docs.sparkSession)
     known = small_side(labels.where("quality IS NOT NULL").select("doc_id").distinct())
     stats = stage(docs.select("doc_id", "text").join(known, "doc_id", "left_semi").select("doc_id", statistics().alias("stats")), "statistics")
-    scored = with_score(docs.select(F.struct(*docs.columns).alias("_row"), statistics("text").alias("_stats")), fit_to_labels(stats, labels), "_stats")
+    # Statistics and score are computed by one Python worker per task.
+    scored = with_score(docs.select(F.struct(*docs.columns).alias("_row")), fit_to_labels(stats, labels), statistics("_row.text"))
     return scored.where(F.col("score") >= threshold).select("_row.*")
 
 
