@@ -19,12 +19,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airsift.llm.common import bound_batches, free_worker_cache, read_table, small_side
 from airsift.llm.components import components
@@ -150,22 +150,25 @@ def distances(docs: DataFrame, pairs: DataFrame, words: int = WORDS) -> DataFram
     ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "measured-ids")
     texts = docs.select("doc_id", "text").join(small_side(ids), "doc_id", "left_semi")
 
-    @F.pandas_udf("common long, union long")
-    def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    names = pairs.columns
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, last, kept = Shingler(words), None, None
-        for left, right in batches:
-            rows = []
-            for a, b in zip(left, right):
-                if b != last:
-                    last, kept = b, shingler(b)
-                found = shingler(a)
-                common = len(np.intersect1d(found, kept, assume_unique=True))
-                rows.append((common, len(found) + len(kept) - common))
-            yield pd.DataFrame(rows, columns=["common", "union"])
+        for batch in batches:
+            common, union = [], []
+            for a, b in zip(batch.column("_a"), batch.column("_b")):
+                if (text := b.as_py()) != last:
+                    last, kept = text, shingler(text)
+                found = shingler(a.as_py())
+                common.append(len(np.intersect1d(found, kept, assume_unique=True)))
+                union.append(len(found) + len(kept) - common[-1])
+            columns = [*(batch.column(c) for c in names), pa.array(common, pa.int64()), pa.array(union, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "common", "union"])
 
     left = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("_a")), "a")
     both = left.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("_b")), "b")
-    return both.withColumn("_m", measure("_a", "_b")).select(*pairs.columns, "_m.common", "_m.union")
+    schema = T.StructType([*pairs.schema.fields, T.StructField("common", T.LongType()), T.StructField("union", T.LongType())])
+    return both.select(*names, "_a", "_b").mapInArrow(measure, schema)
 
 
 def rare_shingles(docs: DataFrame, roles: DataFrame, counts: np.ndarray, min_percent: int, words: int = WORDS) -> DataFrame:
