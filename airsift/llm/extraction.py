@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -39,10 +39,13 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 IN_PARAGRAPH = {"table", "td", "th", "button", "object"}
+# Elements that introduce or close whatever holds them: an article's own speak otherwise than those of the page.
+FRAMING = {"header", "footer"}
+BLOCK = "#block"
 
 
 class Element:
-    __slots__ = ("tag", "parent", "words", "label", "linked", "shown")
+    __slots__ = ("tag", "parent", "words", "label", "linked", "shown", "within")
 
     def __init__(self, tag: str, parent: int, attributes: dict[str, str | None]):
         self.tag, self.parent = tag, parent
@@ -50,6 +53,7 @@ class Element:
         self.words = {x.rstrip("s") for x in re.split(r"[^a-z]+", names) if x}
         self.label = attributes.get("data-main")
         self.linked = self.shown = 0
+        self.within = False
 
 
 class PageTree(HTMLParser):
@@ -59,6 +63,8 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("#page", -1, {})]
         self.open, self.text = [0], []
+        # Places in ``open`` by tag, and those of all blocks, so that no tag has to search the open elements.
+        self.places = defaultdict(list)
         self.feed(html)
         self.close()
 
@@ -71,30 +77,41 @@ class PageTree(HTMLParser):
         if tag in CLOSES:
             self._end_implied(*CLOSES[tag])
         if tag not in VOID:
-            self.elements.append(Element(tag, self.open[-1], dict(attrs)))
+            above = self.open[-1]
+            self.elements.append(Element(tag, above, dict(attrs)))
+            self.elements[-1].within = self.elements[above].within or self.elements[above].tag in ("article", "main")
+            for key in self._keys(tag):
+                self.places[key].append(len(self.open))
             self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
+    @staticmethod
+    def _keys(tag: str) -> tuple[str, ...]:
+        return (tag,) if tag in INLINE else (tag, BLOCK)
+
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of ``tags``; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def _end(self, place: int) -> None:
+        while len(self.open) > place:
+            for key in self._keys(self.elements[self.open.pop()].tag):
+                self.places[key].pop()
+
     def _end_implied(self, tags: set[str], limits: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            tag = self.elements[self.open[i]].tag
-            if tag in tags:
-                del self.open[i:]
-                return
-            if tag in limits:
-                return
+        place = self._nearest(tags)
+        if place > self._nearest(limits - tags):
+            self._end(place)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.text.append((0, None))
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.elements[self.open[i]].tag == tag:
-                del self.open[i:]
-                return
-            if tag in INLINE and self.elements[self.open[i]].tag not in INLINE:
-                return
+        place = self._nearest((tag,))
+        # The end of an element within a line doesn't reach beyond its block.
+        if place and (tag not in INLINE or place > self._nearest((BLOCK,))):
+            self._end(place)
 
     def handle_data(self, data: str) -> None:
         self.text.append((self.open[-1], data))
@@ -117,7 +134,7 @@ def measure_links(tree: PageTree) -> None:
 
 def evidence(e: Element) -> Iterator[str]:
     # A tag without names stands for itself; with names, mostly they speak.
-    yield f"tag {e.tag}{' named' if e.words else ''}"
+    yield f"tag {e.tag}{' named' if e.words else ''}{' within' if e.within and e.tag in FRAMING else ''}"
     for word in e.words:
         yield f"word {word}"
     if e.shown and e.tag not in INLINE:
@@ -143,6 +160,7 @@ class PageModel:
                 for x in evidence(e):
                     seen[x, label] += weight
         names = {x for x, _ in seen}
+        self.words = {x.removeprefix("word ") for x in names if x.startswith("word ")}
         share = totals[1] / totals[0]
         self.evidence = {x: math.log((seen[x, 1] + 0.1 * share) / (seen[x, 0] + 0.1) / share) for x in names}
         # What stands outside the article never leads back into it, but for the smoothing.
@@ -152,6 +170,9 @@ class PageModel:
         """The probability of every element to be part of the article."""
         measure_links(tree)
         elements, edge = tree.elements, self.edge
+        for e in elements:
+            # Names that no labelled page has, such as generated ones, say nothing.
+            e.words &= self.words
         own = [[0.0, sum(self.evidence.get(x, 0.0) for x in evidence(e))] for e in elements]
         own[0] = [-20.0, 0.0]
         up = [[0.0, 0.0] for _ in elements]
@@ -181,10 +202,11 @@ def main_text(html: str | None, model: PageModel) -> str:
         return ""
     tree = PageTree(html)
     chances = model.marginals(tree)
-    kept = [True]
+    kept, shown = [True], [True]
     for i, e in enumerate(tree.elements[1:], 1):
+        shown.append(shown[e.parent] and e.tag not in HIDDEN)
         # Text in a line follows the block that holds it.
-        kept.append(e.tag not in HIDDEN and (kept[e.parent] if e.tag in INLINE and not e.words else chances[i] >= 0.5 and _shown(tree, i)))
+        kept.append(shown[i] and (kept[e.parent] if e.tag in INLINE and not e.words else chances[i] >= 0.5))
     blocks, line = [], []
     for i, text in [*tree.text, (0, None)]:
         if text is None:
@@ -196,14 +218,6 @@ def main_text(html: str | None, model: PageModel) -> str:
     return "\n".join(blocks)
 
 
-def _shown(tree: PageTree, i: int) -> bool:
-    while i > 0:
-        if tree.elements[i].tag in HIDDEN:
-            return False
-        i = tree.elements[i].parent
-    return True
-
-
 def article_text(html: str = "html", pages: tuple[str, ...] = PAGES) -> Column:
     """Column with the main text of a page; an empty text for null or empty pages and those without an article."""
     model = PageModel(pages)

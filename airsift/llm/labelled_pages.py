@@ -31,4 +31,10 @@ PAGES = (
     <p><span>Long</span> <a>spans</a></p><p>Another <a>link</a> follows.</p></div><div class="pagination pager" data-main=0><a>Next</a></div></body></html>""",
     """<html data-main=1><body><div><div><h1>Clouds</h1><div><p>They form <a>above</a> the sea.</p><p>Rain <a>falls</a>.</p></div><section><h3>Kinds</h3><ul><li>high</li>
     <li><a>low</a></li></ul><p>Wind moves them.</p></section><div><p>Some <a>glow</a> at night.</p><div>Few know why.</div></div></div></div></body></html>""",
+    """<html data-main=1><body><header data-main=0><h2>The Valley Post</h2><p>News since long ago</p></header><nav data-main=0><p>Sections of today</p><ul><li>Local</li></ul></nav>
+    <main><h1>A new well</h1><p>The village dug for a month.</p><p>Now there is water.</p></main><aside data-main=0><h3>The author</h3><p>I write about villages.</p></aside>
+    <footer data-main=0><p>Printed in the valley</p></footer></body></html>""",
+    """<html data-main=1><body><header data-main=0><h1>Hill Radio</h1><p>On air all day</p></header><div><article><header><h1>Snow</h1><p>It fell early.</p></header><p>Roads were closed.</p>
+    <aside data-main=0><p>Listen live at noon.</p></aside><p>Schools stayed open.</p></article><aside data-main=0><p>Our studio is on the hill.</p></aside></div>
+    <nav data-main=0><p>More from the hill</p><a>Archive</a></nav><footer data-main=0><p>Call the studio</p></footer></body></html>""",
 )
