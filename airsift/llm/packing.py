@@ -5,6 +5,7 @@ still available, held as the bits of one integer, finds the fullest combination
 Lengths are few (at most the sequence length), so the packing works on their counts: a combination is
 taken as many times as the counts allow. What the driver handles is thus bounded by the sequence
 length, not by the number of documents; Spark deals the pieces of each length out to the places found.
+Pieces that fill a sequence alone need no partner: they get their places where they are read.
 """
 
 from __future__ import annotations
@@ -106,6 +107,7 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     from 1 to ``sequence_tokens``; an empty table gives an empty result.
     """
     spark = pieces.sparkSession
+    full, pieces = pieces.where(F.col("length") == sequence_tokens), pieces.where(F.col("length") < sequence_tokens)
     group = F.pmod(F.xxhash64(*[c for c in pieces.columns if c != "length"]), F.lit(RANK_GROUPS)).cast("int")
     rows = pieces.withColumn("_group", group)
     sizes = rows.groupBy("length", "_group").count().collect()
@@ -139,7 +141,10 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
     placed = ranked.withColumn("_place", place("length", "_rank"))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    placed = placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    # Sequences of mixed pieces count up from 0, those of a full piece down from -1.
+    alone = full.select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return placed.unionAll(alone)
 
 
 def packed_documents(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
