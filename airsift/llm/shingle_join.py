@@ -247,8 +247,7 @@ def linked_documents(docs: DataFrame, min_percent: int = MIN_PERCENT, words: int
     by_region = shared.drop("member", "away").distinct()
     p, q = by_region.alias("p"), by_region.alias("q")
     reach = F.lit(near + 1e-9) + F.col("p.radius") + F.col("q.radius")
-    fits = (F.col("p.least") >= (1 - reach) * F.col("q.most")) | (F.col("p.least") >= F.col("q.least"))
-    fits = fits & ((F.col("q.least") >= (1 - reach) * F.col("p.most")) | (F.col("q.least") >= F.col("p.least")))
+    fits = (F.col("p.most") >= (1 - reach) * F.col("q.least")) & (F.col("q.most") >= (1 - reach) * F.col("p.least"))
     pairs = p.join(q, (F.col("p.shingle") == F.col("q.shingle")) & (F.col("p.region") < F.col("q.region")) & (F.col("p.joined") != F.col("q.joined")) & fits)
     pairs = pairs.select(F.col("q.region").alias("a"), F.col("p.region").alias("b"), (F.col("p.radius") + F.col("q.radius")).alias("radii")).distinct()
     second = stage(distances(docs, stage(pairs, "region-pairs"), words), "region-distances")

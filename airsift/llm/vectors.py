@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airsift.llm.common import order_buckets, read_table, small_side
@@ -28,17 +28,22 @@ LEAF = 512
 SLACK = 1e-6
 
 
+def is_sound(vector: Column) -> Column:
+    """Whether a vector has a direction: not null, empty or zero, and without null or non-finite components."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
+    return F.coalesce((F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
 def unit_vectors(vectors: DataFrame) -> DataFrame:
     """Sound rows of ``vectors`` with ``unit``, the vector scaled to length one, and ``same``, equal for equal units.
 
-    Vectors that are null, empty, zero or hold null or non-finite components are left out.
+    Vectors that are not sound are left out.
     """
     v = F.col("embedding").cast("array<double>")
-    finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf))
-    sound = vectors.where((F.size(v) > 0) & finite).select("vec_id", v.alias("v"))
+    sound = vectors.where(is_sound(v)).select("vec_id", v.alias("v"))
     # Divided by the largest component first, squares neither overflow nor vanish.
     peak = F.array_max(F.transform("v", F.abs))
-    scaled = sound.withColumn("peak", peak).where("peak > 0").select("vec_id", F.transform("v", lambda x: x / F.col("peak")).alias("v"))
+    scaled = sound.withColumn("peak", peak).select("vec_id", F.transform("v", lambda x: x / F.col("peak")).alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     units = scaled.withColumn("norm", norm).select("vec_id", F.transform("v", lambda x: x / F.col("norm") + 0.0).alias("unit"))
     return units.withColumn("same", F.struct(F.xxhash64("unit").alias("h"), F.xxhash64(F.lit(1), "unit").alias("g")))
@@ -197,7 +202,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
     """One row per row of ``vectors``: vec_id, n_links, component_id and kept.
 
     Equal vectors are joined once and counted as often as they occur: they are linked with each other and with all
-    that any of them is linked with. Rows left out by :func:`unit_vectors` have no links and are their own component;
+    that any of them is linked with. Rows whose vector is not sound have no links and are their own component;
     so are rows with a null vec_id, which are never linked.
     """
     vectors = vectors.select("vec_id", "embedding")
@@ -210,8 +215,8 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFr
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     reps = stage(reps.select("same", n_links.alias("n_links"), F.coalesce("component_id", "rep").alias("component_id")), "vector-groups")
     linked = sound.select("vec_id", "same").join(reps, "same").select("vec_id", "n_links", "component_id")
-    known = sound.select("vec_id")
-    alone = vectors.join(known, "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    left_out = F.col("vec_id").isNull() | ~is_sound(F.col("embedding").cast("array<double>"))
+    alone = vectors.where(left_out).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionAll(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
