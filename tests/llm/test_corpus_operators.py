@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 import re
 import zlib
@@ -106,6 +108,29 @@ def test_mixing_meets_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_small_sources_miss_their_targets_by_less_than_a_document(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join("w" * rng.randrange(1, 90)), f"s{i % 12}" if i % 12 else None, 1, "x") for i in range(240)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for seed in (17, 18):
+        rates = mixing.source_rates(docs, seed=seed)
+        taken = mixing.with_copies(docs, rates, seed).withColumn("n", mixing.n_words() * mixing.F.col("copies"))
+        found = taken.groupBy("source").agg(mixing.F.sum("n").alias("n"), mixing.F.first("target").alias("target")).collect()
+        # Two documents may fall into one bin of draws.
+        assert len(found) == 12 and all(abs(r["n"] - r["target"]) < 2 * 90 for r in found)
+        assert sum(abs(r["n"] - r["target"]) < 90 for r in found) >= 11
+
+
+def test_a_document_is_taken_with_the_probability_of_the_fraction(spark):
+    # Equal sources of one document each, and a large one: every source's target is 10,000 / 4,001 words.
+    one = spark.range(4000).selectExpr("id AS doc_id", "'w w' AS text", "string(id) AS source")
+    docs = one.unionAll(spark.createDataFrame([(-1, "w " * 2000, "z")], one.schema))
+    rates = mixing.source_rates(docs, (1,))
+    assert [r[0] for r in rates.select("target").distinct().collect()] == pytest.approx([10_000 / 4001])
+    copies = {r["copies"]: r["count"] for r in mixing.with_copies(docs, rates).where("source != 'z'").groupBy("copies").count().collect()}
+    assert set(copies) == {1, 2} and copies[2] / 4000 == pytest.approx(0.25, abs=0.03)
+
+
 def test_mixing_keeps_columns_and_agrees_with_itself(spark):
     rows = [(i, "w " * (i % 7), "s", f"c{i}", i, -1.0, "r") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string, source_size int, target double, _source string")
@@ -191,6 +216,45 @@ def test_main_text_of_pages(spark):
     assert [r[0] for r in found] == [r[1] for r in rows]
 
 
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ("<header><h2>Daily Site</h2><p>All the news</p></header>", "<aside><p>I write here.</p></aside>"),
+        ("<nav><p>Where to go</p></nav>", "<footer><p>Printed at home</p></footer>"),
+    ],
+)
+def test_plain_elements_around_the_article_are_left_out(before, after):
+    html = f"<body>{before}<main><header><h1>Title</h1></header><p>Some text.</p><p>More of it.</p></main>{after}</body>"
+    assert extraction.main_text(html, extraction.PageModel()) == "Title\nSome text.\nMore of it."
+
+
+def test_generated_class_names_say_nothing():
+    html = """<div class="css-1x2y"><div class="sc-bdVaJa kQzP"><h1>Title</h1><p class="x9f">One <a href=x>link</a> more</p>
+    <p class="jss12"><a>three</a> words <span class="q7">follow</span></p></div></div>"""
+    assert extraction.main_text(html, extraction.PageModel()) == "Title\nOne link more\nthree words follow"
+
+
+def test_marginals_equal_the_sum_over_all_labellings():
+    html = "<nav><a>Menu</a></nav><div class=content><h1>Title</h1><p>Text <b>in</b> a line</p><aside>x</aside></div>"
+    model, tree = extraction.PageModel(), extraction.PageTree(html)
+    found = model.marginals(tree)
+    own = [sum(model.evidence.get(x, 0.0) for x in extraction.evidence(e)) for e in tree.elements]
+    total, article = 0.0, np.zeros(len(own))
+    for labels in itertools.product((0, 1), repeat=len(own)):
+        score = 0.0 if labels[0] else -20.0
+        for e, label, speaks in list(zip(tree.elements, labels, own))[1:]:
+            score += model.edge[labels[e.parent]][label] + speaks * label
+        total += math.exp(score)
+        article += math.exp(score) * np.array(labels)
+    assert found == pytest.approx(article / total)
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    # Climbing or searching the open elements for each of these would take hours.
+    n = 100_000
+    assert extraction.main_text("<div>" * n + "<p>deep</b></i>" + "<dt>a" * n, extraction.PageModel()).startswith("deep\na\na")
+
+
 def test_quality_on_held_out_documents(spark, medium_dir):
     scores = quality.quality_scores(spark, medium_dir)
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")

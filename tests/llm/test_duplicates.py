@@ -137,6 +137,19 @@ def test_near_vectors_match_brute_force(spark):
     assert rows_of(found) == sorted(expected, key=repr)
 
 
+def test_an_unsound_vector_stays_beside_a_sound_one_of_its_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, None), (1, [0.0, 0.0]), (2, [1.0, 0.01]), (2, [float("nan"), 1.0]), (None, [1.0, 0.0])]
+    found = vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r["vec_id"] or 0, r["n_links"]) for r in found) == [(0, 0), (1, 0), (1, 0), (1, 1), (2, 0), (2, 1)]
+
+
+def test_a_document_with_several_texts_keeps_the_links_of_each(spark):
+    words = [f"w{i}" for i in range(120)]
+    rows = [(1, " ".join(f"v{i}" for i in range(14))), (1, " ".join(words[:104])), (2, " ".join(words[:103])), (3, "some other text of six words")]
+    found = shingle_join.linked_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 3)]
+
+
 def test_intervals_and_halves_lose_no_link():
     rng = np.random.default_rng(4)
     x = rng.normal(size=(1500, 3))
