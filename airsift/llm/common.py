@@ -72,6 +72,7 @@ def worker_cache(name: str, max_entries: int) -> dict:
     kept = sys.modules.setdefault("airsift_worker_cache", ModuleType("airsift_worker_cache"))
     if getattr(kept, "owner", None) != name:
         kept.owner, kept.cache = name, {}
+        release_memory()
     if len(kept.cache) >= max_entries:
         for key in list(islice(kept.cache, len(kept.cache) // 2)):
             del kept.cache[key]
@@ -83,7 +84,11 @@ def free_worker_cache() -> None:
     kept = sys.modules.get("airsift_worker_cache")
     if kept is not None and getattr(kept, "cache", None):
         kept.owner, kept.cache = None, {}
-        # Freed memory goes back to the system only when asked for.
-        pa.default_memory_pool().release_unused()
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return memory that this process has freed to the system, which otherwise happens late or never."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from itertools import chain
 
 import numpy as np
 
@@ -43,12 +42,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """The unsigned 32-bit ids of each text, closed with ``end_id``; a null text is empty."""
-        words = [WORD.findall(text) if SEPARATORS.search(text) else text.split() for text in (t or "" for t in texts)]
+        end = np.array([end_id], dtype="<u4").tobytes()
+        return [np.frombuffer(self._encode(text or "") + end, dtype="<u4") for text in texts]
+
+    def _encode(self, text: str) -> bytes:
+        # One text at a time: the words of a whole batch take ten times the memory of its texts.
+        words = WORD.findall(text) if SEPARATORS.search(text) else text.split()
         cache = worker_cache(self.name, CACHE_WORDS)
-        new = list(set(chain.from_iterable(words)).difference(cache))
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
+        new = list(set(words).difference(cache))
+        for i in range(0, len(new), 2_000):
+            part = new[i : i + 2_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 cache[word] = np.array(found.ids, dtype="<u4").tobytes()
-        end = np.array([end_id], dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(cache.__getitem__, w)) + end, dtype="<u4") for w in words]
+        return b"".join(map(cache.__getitem__, words))
