@@ -82,3 +82,8 @@ def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from one zone-less time to another, whatever clock changes the session's zone has."""
     seconds = (end - start).cast("interval second").cast("decimal(20,6)")
     return (seconds * F.lit(1_000_000)).cast("long")
+
+
+def clock_hour(c: Column) -> Column:
+    """The start of the clock hour of a zone-less time."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), F.lit(0), F.lit(0))

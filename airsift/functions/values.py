@@ -42,3 +42,8 @@ def is_missing(v: Column) -> Column:
 def is_outlier(v: Column, limit: float = settings.OUTLIER_THRESHOLD) -> Column:
     """Above the plausibility limit; false, never null, when the value is missing."""
     return F.coalesce(v > F.lit(limit), F.lit(False))
+
+
+def is_finite(v: Column) -> Column:
+    """Neither missing, NaN nor infinite."""
+    return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airsift.operators import reports
+from airsift.operators import forecast, reports, suspects
+from airsift.session import stage
 from airsift.sources.tables import read_live_staged, read_readings, read_sites
 
 
@@ -97,3 +98,18 @@ def risk_briefing(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = {r["status"]: r["count"] for r in briefing.groupBy("status").count().collect()}
     print(f"{counts.get('breach', 0)} sites in breach, {counts.get('ok', 0)} ok, {counts.get('no reading', 0)} without a reading")
     return briefing
+
+
+def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid readings far out of line with the same site's readings around them."""
+    return suspects.suspect_readings(read_readings(spark, tables_dir))
+
+
+def forecast_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly forecasts per site for the week after the anchor; prints how far off they are where readings exist already."""
+    readings, sites = read_readings(spark, tables_dir), read_sites(spark, tables_dir)
+    forecasts = stage(forecast.forecast_readings(readings, sites), "forecasts")
+    error = forecast.forecast_error(forecasts, readings, sites).first()
+    if error.readings:
+        print(f"mean absolute error {error.mean_abs_error:.2f} µg/m³ over {error.readings} readings")
+    return forecasts

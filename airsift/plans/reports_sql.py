@@ -191,3 +191,21 @@ SELECT site_order_a, site_order_b, city_a, city_b, round(km, 1) AS distance_km,
        CASE WHEN count(x.mean) > 1 AND min(x.mean) < max(x.mean) AND min(y.mean) < max(y.mean) THEN round(corr(x.mean, y.mean), 6) END AS correlation
 FROM pairs LEFT JOIN (hourly x JOIN hourly y ON y.hour = x.hour) ON x.city = city_a AND y.city = city_b
 WHERE km <= 1000 GROUP BY ALL"""
+
+SUSPECT_READINGS = """WITH valid AS (
+  SELECT id, city, reading_time, pm2_5, CAST(round(pm2_5 * 1000000) AS BIGINT) AS v
+  FROM readings WHERE is_missing = 0 AND is_outlier = 0 AND reading_time IS NOT NULL AND isfinite(pm2_5)
+), surroundings AS (
+  SELECT *, list(v) OVER (PARTITION BY city ORDER BY reading_time RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 7 DAYS FOLLOWING) AS vs
+  FROM valid
+), sorted AS (
+  SELECT * EXCLUDE vs, list_sort(vs) AS vs, len(vs) AS n FROM surroundings WHERE len(vs) >= 10
+), centred AS (
+  SELECT *, vs[(n + 1) // 2] + vs[n // 2 + 1] AS twice_median FROM sorted
+), spread AS (
+  SELECT *, list_sort(list_transform(vs, lambda x: abs(2 * x - twice_median))) AS ds FROM centred
+), judged AS (
+  SELECT *, ds[(n + 1) // 2] + ds[n // 2 + 1] AS four_spreads FROM spread
+)
+SELECT id, city, reading_time, pm2_5, twice_median / 2000000.0::DOUBLE AS local_median, four_spreads / 4000000.0::DOUBLE AS spread, n AS readings
+FROM judged WHERE 2 * abs(2 * v - twice_median) > 5 * four_spreads"""

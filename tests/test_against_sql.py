@@ -50,6 +50,7 @@ CASES = {
     "reconcile_readings": (upkeep.reconcile_readings, upkeep_sql.RECONCILE_READINGS),
     "load_with_quarantine": (upkeep.load_with_quarantine, upkeep_sql.LOAD_WITH_QUARANTINE),
     "sync_live_readings": (upkeep.sync_live_readings, upkeep_sql.SYNC_LIVE_READINGS),
+    "suspect_readings": (reports.suspect_readings, reports_sql.SUSPECT_READINGS),
     "risk_briefing": (reports.risk_briefing, upkeep_sql.RISK_BRIEFING),
     "poll_landing_delays": (feed.poll_landing_delays, feed_sql.POLL_LANDING_DELAYS),
     "classify_responses": (feed.classify_responses, feed_sql.CLASSIFY_RESPONSES),
