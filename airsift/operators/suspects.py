@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +20,8 @@ from airsift.functions.values import is_finite
 # Values are compared as whole millionths, which doubles hold exactly.
 _UNITS = 10.0**settings.MEAN_INPUT_SCALE
 _DAY = 86_400_000_000
+# Readings are judged in blocks of so many times the reach of their surroundings; readings near an edge go to both blocks.
+BLOCK = 4
 
 
 def _middle(values: np.ndarray, counts: np.ndarray) -> float:
@@ -67,26 +69,29 @@ def suspect_readings(readings: DataFrame, days: int = 7, factor: float = 5.0, mi
     repeated rows included; the spread is the median distance from their median. Readings with fewer than ``min_readings``
     around them are not judged. Rows that are missing, outliers, without a time or not finite take no part.
 
-    Equal values of one city and time are counted first, so what a task holds (one city for three times ``days``) grows
+    Equal values of one city and time are counted first, so what a task holds (one city for six times ``days``) grows
     with the distinct values and times there, not with repeated rows, and a busy city is spread over many tasks.
     """
     valid = readings.where((F.col("is_missing") == 0) & (F.col("is_outlier") == 0) & F.col("reading_time").isNotNull() & is_finite(F.col("pm2_5")))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     keyed = valid.select("id", "city", "reading_time", "pm2_5", micros_between(epoch, F.col("reading_time")).alias("_at"), _units("pm2_5").alias("_units"))
-    block = F.floor(F.col("_at") / F.lit(days * _DAY))
-    counted = keyed.groupBy("city", "_at", "_units").agg(F.count("*").alias("n")).withColumn("home", block)
-    dealt = counted.withColumn("block", F.explode(F.array(*[F.col("home") + F.lit(i) for i in (-1, 0, 1)])))
-
-    def judge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("_at", kind="stable")
-        own = (group["home"] == group["block"]).to_numpy()
-        found = out_of_line(group["_at"].to_numpy(), group["_units"].to_numpy(), group["n"].to_numpy(), own, days * _DAY, factor, min_readings) if own.any() else ()
-        rows = pd.DataFrame(list(found), columns=["_at", "_units", "local_median", "spread", "readings"])
-        rows.insert(0, "city", key[0])
-        return rows
+    counted = keyed.groupBy("city", "_at", "_units").agg(F.count("*").alias("n"))
+    reach, length = days * _DAY, BLOCK * days * _DAY
+    first, last = (F.floor((F.col("_at") + F.lit(step)) / F.lit(length)) for step in (-reach, reach))
+    dealt = counted.withColumn("block", F.explode(F.sequence(first, last)))
+
+    def judge(key: tuple, group: pa.Table) -> pa.Table:
+        at, units, n = (group[name].to_numpy() for name in ("_at", "_units", "n"))
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        own = at // length == key[1].as_py()
+        found = list(out_of_line(at, units[order], n[order], own, reach, factor, min_readings)) if own.any() else []
+        columns = [[key[0].as_py()] * len(found), *(list(zip(*found)) or [()] * 5)]
+        types = [pa.string(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()]
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["city", "_at", "_units", "local_median", "spread", "readings"])
 
     schema = "city string, _at long, _units double, local_median double, spread double, readings long"
-    suspects = dealt.groupBy("city", "block").applyInPandas(judge, schema).withColumnRenamed("city", "_city")
+    suspects = dealt.groupBy("city", "block").applyInArrow(judge, schema).withColumnRenamed("city", "_city")
     same = F.col("city").eqNullSafe(F.col("_city"))
     joined = keyed.join(suspects, [same, keyed["_at"] == suspects["_at"], keyed["_units"] == suspects["_units"]])
     return joined.select("id", "city", "reading_time", "pm2_5", "local_median", "spread", "readings")
