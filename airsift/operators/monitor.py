@@ -206,3 +206,23 @@ def new_breach_alerts(values: DataFrame, threshold: float = settings.BREACH_THRE
     flagged = values.withColumn("_before", before)
     new = flagged.filter(F.col("breached") & ~F.coalesce(F.col("_before"), F.lit(False)))
     return new.select("poll_id", "city", "pm2_5", F.lit(float(threshold)).alias("threshold"))
+
+
+def breach_notifications(values: DataFrame) -> DataFrame:
+    """One message per poll in which sites newly breach the threshold or recover from a breach.
+
+    ``values`` is as for :func:`new_breach_alerts`. A site recovers when it no longer breaches but did in its latest
+    earlier poll with a numeric reading. Names are listed in code-point order, or null if there are none; polls without
+    any change get no message.
+    """
+    before = F.coalesce(F.lag("breached").over(Window.partitionBy("city").orderBy("poll_rank")), F.lit(False))
+    changed = values.withColumn("_before", before).filter(F.col("breached") != F.col("_before"))
+
+    def listed(which: Column) -> list[Column]:
+        names = F.array_join(F.array_sort(F.collect_list(F.when(which, F.col("city")))), ", ")
+        return [F.count_if(which), F.when(F.count_if(which) > 0, names)]
+
+    breaches, breached, recoveries, recovered = [*listed(F.col("breached")), *listed(~F.col("breached"))]
+    return changed.groupBy("poll_id").agg(
+        breaches.alias("new_breaches"), breached.alias("breached_sites"), recoveries.alias("recoveries"), recovered.alias("recovered_sites")
+    )

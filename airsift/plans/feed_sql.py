@@ -161,15 +161,22 @@ SELECT s.site_order, s.city,
        (SELECT arg_max(e.poll_id, e.poll_rank) FROM ranked e WHERE e.city = s.city AND e.level = 'ALERT') AS last_alert_poll_id
 FROM sites s ORDER BY s.site_order"""
 
-NEW_BREACH_ALERTS = f"""WITH {RESOLVED_CTE}, {POLLS_CTE}, vals AS (
+CHANGES_CTE = f"""{RESOLVED_CTE}, {POLLS_CTE}, vals AS (
   SELECT r.poll_id, r.city, p.poll_rank, CAST(r.pm2_5 AS DOUBLE) AS pm2_5, CAST(r.pm2_5 AS DOUBLE) > 15.0 AS breached
   FROM resolved r JOIN polls p ON p.poll_id = r.poll_id
   WHERE r.outcome = 'ok' AND r.value_is_number
 ), judged AS (
   SELECT *, lag(breached) OVER (PARTITION BY city ORDER BY poll_rank) AS before FROM vals
-)
+)"""
+
+NEW_BREACH_ALERTS = f"""WITH {CHANGES_CTE}
 SELECT poll_id, city, pm2_5, 15.0::DOUBLE AS threshold FROM judged WHERE breached AND NOT coalesce(before, false)"""
 
+BREACH_NOTIFICATIONS = f"""WITH {CHANGES_CTE}
+SELECT poll_id, count(*) FILTER (breached) AS new_breaches, string_agg(city, ', ' ORDER BY city) FILTER (breached) AS breached_sites,
+       count(*) FILTER (NOT breached) AS recoveries, string_agg(city, ', ' ORDER BY city) FILTER (NOT breached) AS recovered_sites
+FROM judged WHERE breached <> coalesce(before, false) GROUP BY poll_id"""
+
 STREAM_LIVE_READINGS = EXTRACT_LIVE
 
 STALE_LIVE_READINGS = f"""WITH {RESOLVED_CTE}, hours AS (

@@ -76,6 +76,14 @@ def new_breach_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.new_breaches_from_history(spark, f"{run}/history")
 
 
+def breach_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One message per poll that names the sites newly in breach and those that recovered; the stream also sends each to an outbox."""
+    run = scratch_path(spark, "notifications")
+    query = jobs.site_values_stream(spark, landed_glob(tables_dir, "responses"), f"{run}/history", f"{run}/checkpoint", trigger=None, outbox_root=f"{run}/outbox")
+    _drain(query)
+    return jobs.notifications_from_history(spark, f"{run}/history")
+
+
 def feed_hourly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly history per site that all landed polls report, as the history stream stored it."""
     run = scratch_path(spark, "hourly")
@@ -102,6 +110,7 @@ def stream_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 __all__ = [
     "append_poll_history",
+    "breach_notifications",
     "feed_hourly_history",
     "monitor_polls",
     "new_breach_alerts",

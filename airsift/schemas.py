@@ -174,3 +174,13 @@ BREACH_ALERTS = T.StructType(
         T.StructField("threshold", T.DoubleType()),
     ]
 )
+
+BREACH_NOTIFICATIONS = T.StructType(
+    [
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("new_breaches", T.LongType()),
+        T.StructField("breached_sites", T.StringType()),
+        T.StructField("recoveries", T.LongType()),
+        T.StructField("recovered_sites", T.StringType()),
+    ]
+)

@@ -246,12 +246,14 @@ def site_values_stream(
     threshold: float = settings.BREACH_THRESHOLD,
     trigger: str | None = settings.POLL_INTERVAL,
     alerts_root: str | None = None,
+    outbox_root: str | None = None,
 ) -> StreamingQuery:
     """Keep the per-site history of numeric readings across polls (the state of new-breach alerts).
 
     Each landed poll adds, per site decided ok with a numeric value, its value, whether it
     breached, and the poll's earliest fetch time (its place in poll order). With ``alerts_root`` the
-    new breaches that it shows are appended to that event log.
+    new breaches that it shows are appended to that event log; with ``outbox_root`` the messages to on-call staff are
+    appended to that outbox.
     """
 
     def values(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -262,13 +264,15 @@ def site_values_stream(
             "poll_id", "city", "first_fetch", value.alias("pm2_5"), (value > F.lit(threshold)).alias("breached")
         )
 
-    def log(_: DataFrame) -> None:
-        log_new_breaches(spark, history_root, alerts_root, threshold)
+    def log(_: DataFrame | None = None) -> None:
+        if alerts_root is not None:
+            log_new_breaches(spark, history_root, alerts_root, threshold)
+        if outbox_root is not None:
+            send_notifications(spark, history_root, outbox_root)
 
-    if alerts_root is not None:
-        # A run that ended between its last history commit and the log left alerts to add.
-        log_new_breaches(spark, history_root, alerts_root, threshold)
-    run = commit_each_batch(history_root, checkpoint, values, polls=True, echo=log if alerts_root is not None else None)
+    # A run that ended between its last history commit and the log left alerts or messages to add.
+    log()
+    run = commit_each_batch(history_root, checkpoint, values, polls=True, echo=log if alerts_root or outbox_root else None)
     return _start(landed_responses(spark, landed), run, checkpoint, trigger, "site_values")
 
 
@@ -288,9 +292,29 @@ def log_new_breaches(
 
 def new_breaches_from_history(spark: SparkSession, history_root: str, threshold: float = settings.BREACH_THRESHOLD) -> DataFrame:
     """New-breach alerts over the kept history, judged in poll order (late polls included)."""
+    return monitor.new_breach_alerts(_ranked_history(spark, history_root), threshold)
+
+
+def send_notifications(spark: SparkSession, history_root: str, outbox_root: str) -> None:
+    """Append the messages that the outbox at ``outbox_root`` doesn't hold yet, each once, restarts included.
+
+    Nothing is taken back: if a late poll changes what a poll's message says, the outbox holds both.
+    """
+    sent = store.read_table(spark, outbox_root, schemas.BREACH_NOTIFICATIONS)
+    messages = notifications_from_history(spark, history_root).subtract(sent).persist()
+    if not messages.isEmpty():
+        store.commit(spark, outbox_root, messages, mode=store.APPEND)
+    messages.unpersist()
+
+
+def notifications_from_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """Messages on new breaches and recoveries over the kept history, judged in poll order (late polls included)."""
+    return monitor.breach_notifications(_ranked_history(spark, history_root))
+
+
+def _ranked_history(spark: SparkSession, history_root: str) -> DataFrame:
     history = store.read_table(spark, history_root, schemas.SITE_POLL_VALUES)
-    ranked = history.withColumn("poll_rank", F.struct("first_fetch", "poll_id"))
-    return monitor.new_breach_alerts(ranked, threshold)
+    return history.withColumn("poll_rank", F.struct("first_fetch", "poll_id"))
 
 
 def hourly_history_stream(

@@ -71,6 +71,7 @@ CASES = {
     "monitor_polls": (streams.monitor_polls, feed_sql.MONITOR_POLLS),
     "stream_live_readings": (streams.stream_live_readings, feed_sql.STREAM_LIVE_READINGS),
     "new_breach_alerts": (streams.new_breach_alerts, feed_sql.NEW_BREACH_ALERTS),
+    "breach_notifications": (streams.breach_notifications, feed_sql.BREACH_NOTIFICATIONS),
     "append_poll_history": (streams.append_poll_history, load_sql.APPEND_POLL_HISTORY),
     "stream_clean_readings": (streams.stream_clean_readings, cleaning_sql.CLEAN_DIRTY_READINGS),
     "stream_data_quality": (streams.stream_data_quality, reports_sql.STREAM_DATA_QUALITY),

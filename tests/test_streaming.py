@@ -88,6 +88,19 @@ def test_new_breach_history_judges_late_polls_in_poll_order(spark, scratch):
     assert sorted((r.poll_id, r.city) for r in logged.collect()) == got
 
 
+def test_messages_name_new_breaches_and_recoveries_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    # Poll 4 lands after poll 5, and poll 2 lands again; every run restarts from the checkpoint.
+    for name, poll in (("1", 1), ("2", 2), ("3", 3), ("5", 5), ("4", 4), ("2-again", 2)):
+        land(spark, landing, f"poll-{name}", poll_rows(poll, POLLS[poll]))
+        jobs.site_values_stream(spark, f"{landing}/*", f"{scratch}/history", f"{scratch}/cp", trigger=None, outbox_root=f"{scratch}/outbox").awaitTermination()
+    got = sorted(tuple(r) for r in jobs.notifications_from_history(spark, f"{scratch}/history").collect())
+    assert got == [(1, 1, "a", 0, None), (2, 1, "b", 0, None), (4, 0, None, 2, "a, b"), (5, 3, "a, b, c", 0, None)]
+    outbox = [tuple(r) for r in store.read_table(spark, f"{scratch}/outbox", schemas.BREACH_NOTIFICATIONS).collect()]
+    # Before poll 4 was known, only c was new in poll 5.
+    assert sorted(outbox, key=str) == sorted([*got, (5, 1, "c", 0, None)], key=str)
+
+
 def test_live_stream_and_poll_history(spark, scratch):
     landing, sites = f"{scratch}/landing", sites_frame(spark)
     for poll in (1, 2):
