@@ -16,7 +16,7 @@ Every pair of documents that is left out is proven to be too far apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,10 @@ MEETINGS = 4
 SLICES, SLICE = 32, 1 << 16
 # Bytes of a text that are hashed at once.
 SPAN = 1 << 18
+# Bytes of short texts that are hashed together; more would not stay in a core's cache.
+TOGETHER = 1 << 15
+# Texts whose shingles are worked on at once.
+GROUP = 32
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63)]
 _SHIFT = np.uint64(29)
@@ -60,12 +64,14 @@ class Shingler:
         base = int(_MIX[1])
         self.shift, self.back = (np.cumprod(np.array([1] + [b % 2**64] * (SPAN - 1), np.uint64)) for b in (base, pow(base, -1, 2**64)))
 
-    def word_hashes(self, data: bytes) -> np.ndarray:
-        """One hash per word, in order."""
+    def word_hashes(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """One hash per word, in order, and where each word starts."""
         import xxhash
 
         cells = np.frombuffer(data, np.uint8)
-        edges = np.flatnonzero(np.diff(self.space[cells], prepend=True, append=True))
+        space = np.ones(len(cells) + 2, bool)
+        np.take(self.space, cells, out=space[1:-1])
+        edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[::2], edges[1::2]
         out, i = np.zeros(len(starts), np.uint64), 0
         while i < len(starts):
@@ -80,21 +86,61 @@ class Shingler:
             np.cumsum(part * self.shift[: len(part)], out=sums[1:])
             out[i:j] = (sums[ends[i:j] - first] - sums[starts[i:j] - first]) * self.back[starts[i:j] - first]
             i = j
-        return out
+        return out, starts
 
     def __call__(self, text: str | None) -> np.ndarray:
         """Shingles of lower-cased words; a text with fewer words is one shingle, one without words has none."""
-        hashes = self.word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
-        if not len(hashes):
-            return hashes
-        k = min(self.words, len(hashes))
+        return self.each([text])[0]
+
+    def each(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """The shingles of each text. Short texts are hashed together, as each step on its own costs more than its words."""
+        out, part, size = [], [], 0
+        for text in texts:
+            data = (text or "").encode("utf-8", "surrogatepass").lower()
+            if part and size + len(data) > TOGETHER:
+                out += self._shingles(part)
+                part, size = [], 0
+            part.append(data)
+            size += len(data) + 1
+        return out + self._shingles(part) if part else out
+
+    def groups(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+        """The shingles of ``texts`` in order, a few texts at a time."""
+        for i in range(0, len(texts), GROUP):
+            yield self.each(texts[i : i + GROUP].to_pylist())
+
+    def _shingles(self, parts: list[bytes]) -> list[np.ndarray]:
+        hashes, starts = self.word_hashes(b" ".join(parts))
+        # The first word of each text, and the end of the last.
+        edges = np.searchsorted(starts, np.cumsum([0, *(len(x) + 1 for x in parts)]))
+        n, k = len(hashes), self.words
+        whole = self._runs(hashes, k) if n >= k else hashes[:0]
+        new = np.ones(len(whole), bool)
+        spans = [(a, b - k + 1) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+        for a, b in spans:
+            if b > a:
+                whole[a:b].sort()
+        np.not_equal(whole[1:], whole[:-1], out=new[1:])
+        out = []
+        for a, b in spans:
+            if b > a:
+                new[a] = True
+                out.append(whole[a:b][new[a:b]])
+            else:
+                words = hashes[a : b + k - 1]
+                out.append(self._runs(words, len(words)) if len(words) else words)
+        return out
+
+    @staticmethod
+    def _runs(hashes: np.ndarray, k: int) -> np.ndarray:
+        """One hash for every ``k`` words in a row."""
         n = len(hashes) - k + 1
         out = np.full(n, k, dtype=np.uint64)
         for i in range(k):
             out ^= out >> _SHIFT
             out *= _MIX[i % len(_MIX)]
             out += hashes[i : i + n]
-        return np.unique(_mixed(out, 0))
+        return _mixed(out, 0)
 
 
 def _mixed(hashes: np.ndarray, seed: int) -> np.ndarray:
@@ -111,26 +157,34 @@ def shingle_sets(docs: DataFrame, words: int = WORDS) -> DataFrame:
     names = ["doc_id", "n", "same", "meets", "slice", "counts"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int32())]
 
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 6, types)], names)
+    def batch_of(columns: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, counts = Shingler(words), np.zeros(SLICES * SLICE, dtype=np.int32)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                found = shingler(text)
-                if not len(found):
-                    rows.append((doc_id, 0, None, None, None, None))
-                    continue
-                # Slots repeat within a text at most by chance; counts only set an order, so that does no harm.
-                counts[_slot(found)] += 1
-                meets = [int(_mixed(found, i + 1).min().view(np.int64)) for i in range(MEETINGS)]
-                rows.append((doc_id, len(found), int(_mixed(found, 1).sum().view(np.int64)), meets, None, None))
-            yield batch_of(rows)
+            sizes, same, meets = [], [], []
+            for sets in shingler.groups(batch.column("text")):
+                sizes += (lengths := [len(x) for x in sets])
+                filled = np.flatnonzero(lengths)
+                sums, lows = np.full(len(sets), None), np.full(len(sets), None)
+                if len(filled):
+                    found = np.concatenate(sets)
+                    starts = np.cumsum([0, *lengths[:-1]])[filled]
+                    # Slots repeat within a text at most by chance; counts only set an order, so that does no harm.
+                    np.add.at(counts, _slot(found), np.int32(1))
+                    mixed = [_mixed(found, i + 1) for i in range(MEETINGS)]
+                    sums[filled] = np.add.reduceat(mixed[0], starts).view(np.int64)
+                    least = np.stack([np.minimum.reduceat(x, starts) for x in mixed], 1).view(np.int64)
+                    for i, low in zip(filled, least):
+                        lows[i] = low
+                same += sums.tolist()
+                meets += lows.tolist()
+            empty = [None] * len(sizes)
+            yield batch_of([batch.column("doc_id"), sizes, same, meets, empty, empty])
         for i, part in enumerate(counts.reshape(SLICES, SLICE)):
             if part.any():
-                yield batch_of([(None, None, None, None, i, part)])
+                yield batch_of([[None], [None], [None], [None], [i], [part]])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return rows.mapInArrow(compute, "doc_id long, n long, same long, meets array<long>, slice int, counts array<int>")
@@ -156,12 +210,13 @@ def distances(docs: DataFrame, pairs: DataFrame, words: int = WORDS) -> DataFram
         shingler, last, kept = Shingler(words), None, None
         for batch in batches:
             common, union = [], []
-            for a, b in zip(batch.column("_a"), batch.column("_b")):
-                if (text := b.as_py()) != last:
-                    last, kept = text, shingler(text)
-                found = shingler(a.as_py())
-                common.append(len(np.intersect1d(found, kept, assume_unique=True)))
-                union.append(len(found) + len(kept) - common[-1])
+            others = iter(batch.column("_b"))
+            for sets in shingler.groups(batch.column("_a")):
+                for found, b in zip(sets, others):
+                    if (text := b.as_py()) != last:
+                        last, kept = text, shingler(text)
+                    common.append(len(np.intersect1d(found, kept, assume_unique=True)))
+                    union.append(len(found) + len(kept) - common[-1])
             columns = [*(batch.column(c) for c in names), pa.array(common, pa.int64()), pa.array(union, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, [*names, "common", "union"])
 
@@ -181,16 +236,17 @@ def rare_shingles(docs: DataFrame, roles: DataFrame, counts: np.ndarray, min_per
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
-            keys, owners, groups = [], [], []
-            for member, joined, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "joined", "text"))):
-                found = shingler(text)
-                # A linked set shares at least this many; of the others and one more, it shares one.
-                least = -(-len(found) * min_percent // 100)
-                rarest = np.lexsort((found, shared.value[_slot(found)]))[: len(found) - least + 1]
-                keys.append(found[rarest].view(np.int64))
-                owners.append(np.full(len(rarest), member))
-                groups.append(np.full(len(rarest), joined))
-            columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (keys, owners, groups)]
+            keys = []
+            for sets in shingler.groups(batch.column("text")):
+                for found in sets:
+                    # A linked set shares at least this many; of the others and one more, it shares one.
+                    least = -(-len(found) * min_percent // 100)
+                    # Sets are in ascending order, so a stable sort leaves equally rare shingles in the same order in all.
+                    rarest = np.argsort(shared.value[_slot(found)], kind="stable")[: len(found) - least + 1]
+                    keys.append(found[rarest].view(np.int64))
+            sizes = [len(x) for x in keys]
+            owners, groups = (np.repeat(batch.column(c).to_numpy(), sizes) for c in ("doc_id", "joined"))
+            columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (keys, [owners], [groups])]
             yield pa.RecordBatch.from_arrays(columns, ["shingle", "member", "joined"])
 
     placed = docs.select("doc_id", "text").join(small_side(roles), "doc_id", "left")

@@ -62,6 +62,19 @@ def test_near_documents_match_brute_force(spark, seed):
     assert rows_of(found) == sorted(((i, len(s), group.get(i)) for i, s in sets), key=repr)
 
 
+def test_short_texts_are_hashed_together_with_the_same_shingles(monkeypatch):
+    rng, calls = random.Random(5), []
+    texts = [" ".join(rng.choices("a bb Ccc \u00e9 d.\te".split(" "), k=rng.randrange(12))) for _ in range(300)]
+    texts[::40] = [None, "", " ", "x" * 40_000 + " a b c d e", "a a a a a a", " a b c d e ", "\x1c", "A"]
+    shingler = shingle_join.Shingler()
+    alone = [shingler(x) for x in texts]
+    assert [len(alone[i]) for i in range(0, 300, 40)] == [0, 0, 0, 2, 1, 1, 1, 1]
+    hashed = shingler.word_hashes
+    monkeypatch.setattr(shingler, "word_hashes", lambda data: calls.append(len(data)) or hashed(data))
+    assert all(np.array_equal(x, y) for x, y in zip(shingler.each(texts), alone, strict=True))
+    assert len(calls) <= 3
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(texts(1), SCHEMA)
     kept = shingle_join.keep_one_of_each(docs)
