@@ -107,32 +107,29 @@ def upsert_dirty_job(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     commit, so a failure leaves the previous version in place; merging twice changes nothing.
     """
     current = read_stored(spark, root)
-    batch = _cleaned_rows(raw)
-    conform.validate_required(batch)
-    incoming = batch.select(
+    incoming = conform.conform_cleaned(cleaning.clean_readings(raw, keep_order=True)).select(
         F.col("source_reading_id").alias("_rid"),
         F.col("city").alias("_city"),
         F.col("reading_time").alias("_time"),
         F.col("pm2_5").alias("_value"),
         F.col("is_missing").alias("_missing"),
         F.col("is_outlier").alias("_outlier"),
+        "ingest_seq",
+        F.lit(True).alias("_new"),
     )
-    is_dirty = F.col("source") == F.lit("dirty")
-    matched = F.col("_rid").isNotNull()
+    is_dirty = F.coalesce(F.col("source") == F.lit("dirty"), F.lit(False))
     # Live rows never match; they pass by the join, as many of them share few ids.
-    others = current.filter(~F.coalesce(is_dirty, F.lit(False)))
-    merged = current.filter(is_dirty).join(incoming, F.col("source_reading_id") == F.col("_rid"), "left").select(
-        "id",
-        "source_reading_id",
-        F.when(matched, F.col("_city")).otherwise(F.col("city")).alias("city"),
-        F.when(matched, F.col("_time")).otherwise(F.col("reading_time")).alias("reading_time"),
-        F.when(matched, F.col("_value")).otherwise(F.col("pm2_5")).alias("pm2_5"),
-        F.when(matched, F.col("_missing")).otherwise(F.col("is_missing")).alias("is_missing"),
-        F.when(matched, F.col("_outlier")).otherwise(F.col("is_outlier")).alias("is_outlier"),
-        "source",
+    others = current.filter(~is_dirty)
+    stored = current.filter(is_dirty).drop("source").withColumn("_stored", F.lit(True))
+    # Cleaning leaves the batch dealt out by reading id, so it meets the stored rows once, without another shuffle.
+    both = stage(stored.join(incoming, F.col("source_reading_id") == F.col("_rid"), "full_outer"), "merged-rows")
+    new = {"city": "_city", "reading_time": "_time", "pm2_5": "_value", "is_missing": "_missing", "is_outlier": "_outlier"}
+    batch = both.filter("_new").select(F.col("_rid").alias("source_reading_id"), *[F.col(v).alias(c) for c, v in new.items()], "ingest_seq", "_stored")
+    conform.validate_required(batch)
+    merged = both.filter("_stored").select(
+        "id", "source_reading_id", *[F.when(F.col("_new"), F.col(v)).otherwise(F.col(c)).alias(c) for c, v in new.items()], F.lit("dirty").alias("source")
     )
-    existing_dirty = current.filter(is_dirty).select(F.col("source_reading_id").alias("_rid"))
-    inserts = batch.join(existing_dirty, batch["source_reading_id"] == existing_dirty["_rid"], "left_anti")
+    inserts = batch.filter("_stored IS NULL").drop("_stored").withColumn("source", F.lit("dirty"))
     inserted = conform.assign_ids(None, inserts, start=next_id(current), dirty_bounds=_line_bounds(raw))
     table = conform.enforce_schema(merged.unionByName(others).unionByName(inserted))
     store.commit(spark, root, table, mode=store.REPLACE)

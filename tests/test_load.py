@@ -72,6 +72,23 @@ def test_upsert_twice_gives_the_same_table(spark, small_dir, scratch):
     assert live_before.exceptAll(spark.createDataFrame(once, schemas.READINGS)).count() == 0
 
 
+def test_upsert_moves_the_batch_and_the_stored_rows_once(spark, scratch, monkeypatch):
+    stored = [(1, 7, "a", None, 1.0, 0, 0, "dirty"), (2, 7, "b", None, 2.0, 0, 0, "dirty"), (3, 8, "c", None, 3.0, 0, 0, "dirty"), (9, 7, "d", None, 4.0, 0, 0, "live")]
+    store.commit(spark, scratch, spark.createDataFrame(stored, schemas.READINGS))
+    lines = [(5, 30, "x", None, "-1"), (2, 20, "y", None, "600"), (3, 7, "z", None, "5"), (4, 7, "w", None, "6")]
+    plans, stage = [], load.stage
+    monkeypatch.setattr(load, "stage", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stage(df, name))
+    merged = load.upsert_dirty_job(spark, spark.createDataFrame(lines, schemas.RAW_READINGS), scratch).orderBy("id").collect()
+    assert [(r.id, r.source_reading_id, r.city, r.pm2_5, r.is_missing, r.is_outlier, r.source) for r in merged] == [
+        (1, 7, "Z", 5.0, 0, 0, "dirty"), (2, 7, "Z", 5.0, 0, 0, "dirty"), (3, 8, "c", 3.0, 0, 0, "dirty"), (9, 7, "d", 4.0, 0, 0, "live"),
+        (10, 20, "Y", 600.0, 0, 1, "dirty"), (11, 30, "X", None, 1, 0, "dirty"),
+    ]
+    assert len(plans) == 1 and "FullOuter" in plans[0] and plans[0].count("Exchange hashpartitioning") == 2
+    with pytest.raises(ValueError, match="city"):
+        load.upsert_dirty_job(spark, spark.createDataFrame([(6, 7, None, None, "1")], schemas.RAW_READINGS), scratch)
+    assert load.read_stored(spark, scratch).orderBy("id").collect() == merged
+
+
 def test_enforce_schema_defaults_absent_flags(spark):
     df = spark.createDataFrame([(1, 1, "a", None, 1.0, "dirty")], "id long, source_reading_id long, city string, reading_time timestamp_ntz, pm2_5 double, source string")
     row = conform.enforce_schema(df).first()
