@@ -159,6 +159,8 @@ def poll_history_stream(
 
 # Reading ids are kept in ranges of this many; ranges beyond the number of folders share them in turn.
 ID_RANGE, ID_FOLDERS = 1 << 20, 1 << 12
+# Raw lines that one task sorts; a batch takes as many tasks as it needs, so their memory does not grow with it.
+TASK_LINES = 500_000
 
 
 def id_range() -> Column:
@@ -190,16 +192,20 @@ def clean_readings_stream(
     """
 
     def cleaned(batch: DataFrame, batch_id: int) -> DataFrame:
-        first = cleaning.keep_first_per_id(batch)
+        # Dealt out by id before anything is sorted: neither large files nor large batches make large tasks.
+        tasks = max(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-batch.count() // TASK_LINES))
+        first = cleaning.keep_first_per_id(batch.repartition(tasks, "reading_id"))
         seen = seen_ids(first, store.commit_infos(spark, out_root)).withColumnRenamed("reading_id", "_seen")
         fresh = first.join(seen, F.col("reading_id").eqNullSafe(F.col("_seen")), "left_anti")
         return cleaning.standardize_readings(fresh)
 
     def keep_ids(result: DataFrame, batch_id: int) -> dict:
         folder = f"{out_root}/ids/{uuid.uuid4().hex}"
-        ids = result.select("reading_id", id_range().alias("id_range")).repartition("id_range")
-        ids.write.partitionBy("id_range").parquet(folder)
-        return {"ids": folder, "id_ranges": [r["id_range"] for r in ids.select("id_range").distinct().collect()]}
+        ids = result.select("reading_id", id_range().alias("id_range"))
+        ranges = [r["id_range"] for r in ids.select("id_range").distinct().collect()]
+        tasks = max(1, len(ranges))
+        ids.repartitionById(tasks, F.col("id_range") % tasks).write.partitionBy("id_range").parquet(folder)
+        return {"ids": folder, "id_ranges": ranges}
 
     run = commit_each_batch(out_root, checkpoint, cleaned, info=keep_ids)
     stream = landed_files(spark, landed, schemas.RAW_READINGS, max_files=max_files)

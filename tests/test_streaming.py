@@ -220,3 +220,15 @@ def test_clean_stream_reads_only_the_ids_of_its_ranges(spark, scratch):
     assert [sorted(i["id_ranges"]) for i in infos] == [[0, 5], [0], [5]]
     near = spark.createDataFrame([(far + 9,)], "reading_id long")
     assert sorted(r.reading_id for r in jobs.seen_ids(near, infos).collect()) == [far, far + 1]
+
+
+def test_clean_stream_takes_more_tasks_for_a_larger_batch(spark, scratch, monkeypatch):
+    lines = [(i, i % 50, "pune", "2024-02-03 04:00:00", str(i)) for i in range(60)]
+    spark.createDataFrame(lines, schemas.RAW_READINGS).coalesce(1).write.parquet(f"{scratch}/landing/0")
+    keep_first, tasks = jobs.cleaning.keep_first_per_id, []
+    monkeypatch.setattr(jobs, "TASK_LINES", 5)
+    monkeypatch.setattr(jobs.cleaning, "keep_first_per_id", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or keep_first(rows))
+    jobs.clean_readings_stream(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/checkpoint", trigger=None).awaitTermination()
+    assert tasks == [12]
+    kept = store.read_table(spark, f"{scratch}/out", schemas.CLEANED_READINGS).collect()
+    assert sorted((r.reading_id, r.pm2_5) for r in kept) == [(i, float(i)) for i in range(50)]
