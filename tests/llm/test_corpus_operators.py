@@ -13,7 +13,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from airsift.llm import extraction, fingerprints, mixing, packing, quality, secrets, token_files
-from airsift.llm.tokens import tokenizer_json
+from airsift.llm.common import worker_cache
+from airsift.llm.tokens import WordEncoder, tokenizer_json
 
 SCHEMA = "doc_id long, text string, source string, length int, copies string"
 TEXTS = ["Hello, World! it's 42 <|endoftext|> déjà VU", None, "", " \n\t", "naïve ﬁ Ⅷ İstanbul ΣΑΣ", "word " * 9000, "tie", "tie", "x" * 3000, "a\x1cb \x1f."]
@@ -30,6 +31,26 @@ def whole_ids(text):
     return [*Tokenizer.from_str(tokenizer_json()).encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_words_have_the_ids_of_their_texts_with_few_words_kept():
+    # Made-up words, with marks that belong to their word and marks that don't.
+    rng = random.Random(3)
+    parts = ["dog", "Dogs'", "it's", "'s.", "é.", "e\u0301,", "İ.", "<|endoftext|>", "<|EndOfText|>.", "\0", "\x1c", "...", "99.", "²,", "»."]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " ", f"{i} "]) for _ in range(30)) for i in range(300)]
+    encoder = WordEncoder(tokenizer_json(), cache_words=50)
+    for i in range(0, len(texts), 10):
+        part = texts[i : i + 10]
+        assert [x.tolist() for x in encoder.encode(part, 1)] == [whole_ids(x) for x in part]
+    assert len(worker_cache(encoder.name, 50)) < 600
+
+
+def test_a_worker_loads_the_tokenizer_once_and_encodes_words_without_their_marks():
+    encoder = WordEncoder(tokenizer_json())
+    encoder.encode(["madeupword madeupword, madeupword. madeupword!!"], 1)
+    again = WordEncoder(tokenizer_json())
+    assert again.tokenizer is encoder.tokenizer
+    assert [x for x in worker_cache(again.name, 1000) if x and "madeup" in x] == ["madeupword"]
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     token_files.write_token_files(docs, scratch, tokenizer_json(), shard_tokens=1000)
     rows = sorted(token_files.read_token_files(spark, scratch).collect(), key=lambda r: r["start"])
