@@ -51,12 +51,13 @@ class WaveletMatrix:
         out = [struct.pack("<4sQI", MAGIC, len(ids), depth)]
         ids = ids.astype(np.uint16) if depth <= 16 else ids
         for level in range(depth - 1, -1, -1):
-            ones = (ids >> ids.dtype.type(level)) & ids.dtype.type(1) != 0
-            counts = np.add.reduceat(ones, np.arange(0, len(ids), BLOCK), dtype=np.uint32) if len(ids) else []
-            ranks = np.zeros(len(ids) // BLOCK + 1, dtype="<u4")
-            ranks[1:] = np.cumsum(counts)[: len(ranks) - 1]
-            out += [np.packbits(ones, bitorder="little").tobytes(), ranks.tobytes()]
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ones = ids & ids.dtype.type(1 << level) != 0
+            plane, blocks = np.packbits(ones, bitorder="little"), len(ids) // BLOCK
+            ranks = np.zeros(blocks + 1, dtype="<u4")
+            ranks[1:] = np.cumsum(np.bitwise_count(plane[: blocks * BLOCK // 8]).reshape(blocks, BLOCK // 8).sum(1, dtype=np.uint32))
+            out += [plane.tobytes(), ranks.tobytes()]
+            # Places are taken faster by number than by a mask that changes at random.
+            ids = ids[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])]
         return b"".join(out)
 
     def decode(self) -> np.ndarray:
