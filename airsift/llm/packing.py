@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airsift.llm.common import bound_batches, read_table
-from airsift.llm.tokens import WordEncoder, tokenizer_json
+from airsift.llm.tokens import CACHE_WORDS, WordEncoder, tokenizer_json
 from airsift.session import stage
 
 SEQUENCE_TOKENS = 4096
@@ -27,16 +27,19 @@ RANK_GROUPS = 64
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def token_pieces(docs: DataFrame, content: str, end_id: int = 1, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, content: str, end_id: int = 1, sequence_tokens: int = SEQUENCE_TOKENS, cache_words: int = CACHE_WORDS
+) -> DataFrame:
     """Cut each document's ids into pieces of at most ``sequence_tokens``; a null text is empty.
 
     Returns doc_id, piece, start, length and ids per piece; ``ids`` holds the token ids as little-endian unsigned
     32-bit numbers. Every row of ``docs`` gives pieces of its own, rows with null or repeated ids too.
+    Each Python worker keeps the ids of up to ``cache_words`` words; fewer take less memory and more time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = WordEncoder(shared.value, cache_words)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist(), end_id)):
@@ -147,10 +150,11 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     return placed.unionAll(alone)
 
 
-def packed_documents(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def packed_documents(docs: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, cache_words: int = CACHE_WORDS) -> DataFrame:
     """Cut ``docs`` into token pieces and pack them: each piece with its ids, its sequence and its offset there."""
     bound_batches(docs.sparkSession)
-    return pack(stage(token_pieces(docs, tokenizer_json(), sequence_tokens=sequence_tokens), "pieces"), sequence_tokens)
+    pieces = token_pieces(docs, tokenizer_json(), sequence_tokens=sequence_tokens, cache_words=cache_words)
+    return pack(stage(pieces, "pieces"), sequence_tokens)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ from airsift.llm import mixing, packing, quality, secrets, shingle_join
 from airsift.llm.common import read_table
 from airsift.session import stage
 
+# Words whose ids a worker keeps while packing: few, as executors still hold memory from the stages before.
+CACHE_WORDS = 100_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a classifier learned from the labelled ones rejects."""
@@ -39,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut documents into token pieces and place them in training sequences."""
-    return packing.packed_documents(docs)
+    return packing.packed_documents(docs, cache_words=CACHE_WORDS)
 
 
 STAGES = [
